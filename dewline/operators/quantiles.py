@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dewline.operators.lookup import Lookup
 from dewline.sources.folders import materialize
 
-MAX_GROUP_CELLS = 500_000
+MAX_GROUP_CELLS = 1_000_000
 BAND_BITS = 16
 
 Merges = Mapping[str, Callable[[str], Column]]
@@ -86,6 +86,8 @@ def _bounded(
     cells: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], merges: Merges | None
 ) -> DataFrame:
     """Cells with the same wanted statistics, of which every group fits one task."""
+    if cells.count() <= MAX_GROUP_CELLS:
+        return cells
     sizes = cells.groupBy(*keys).agg(
         F.count("*").alias("cells"), (F.max("value") - F.min("value")).alias("span")
     )

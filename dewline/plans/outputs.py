@@ -23,7 +23,8 @@ from dewline.sources.topics import FolderTopic, Topic
 def publish_readings(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Publish every archived reading as a JSON message, and return the topic as read back."""
     topic = topic or FolderTopic(work_folder(spark, "readings-topic"))
-    topic.publish(Tables(spark, data_dir).readings().select(reading_payload().alias("payload")))
+    readings = Tables(spark, data_dir).readings(spread=True)
+    topic.publish(readings.select(reading_payload().alias("payload")))
     fields = F.from_json("payload", schemas.READING_PAYLOAD)
     return topic.read(spark).select("payload", F.inline(F.array(fields)))
 

@@ -69,15 +69,15 @@ def time_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = tables.readings().where(aggregates.has_id_and_time())
     names = type_names(tables.device_types())
     keys = ["device_type", "hour_of_day"]
-
-    by_hour = materialize(names.join(aggregates.window_cells(readings, minutes=60)))
-    by_hour = by_hour.withColumn("hour_of_day", F.hour("window_start"))
-    days = by_hour.groupBy(*keys).agg(F.count_distinct("window_start").alias("day_count"))
-    figures = aggregates.summarize(merge_cells(by_hour, keys, aggregates.TEMPERATURE_TOTALS), keys)
-
-    hour_of_day = F.hour("event_time").alias("hour_of_day")
-    temperatures = histogram(readings, ["device_type_id", hour_of_day], to_micros("temperature"))
-    bands = order_statistics(materialize(names.join(temperatures)), keys, percents=(10, 90))
+    by_id = ["device_type_id", "hour_of_day"]
+    readings = readings.withColumn("hour_of_day", F.hour("event_time"))
+
+    dates = readings.select(*by_id, F.to_date("event_time").alias("date")).distinct()
+    days = names.join(dates).groupBy(*keys).agg(F.count_distinct("date").alias("day_count"))
+    humidities = materialize(names.join(aggregates.reading_cells(readings, by_id)))
+    figures = aggregates.summarize(humidities, keys)
+    temperatures = materialize(names.join(histogram(readings, by_id, to_micros("temperature"))))
+    bands = order_statistics(temperatures, keys, percents=(10, 90))
 
     profile = days.join(figures, keys).join(bands, keys)
     return profile.select(

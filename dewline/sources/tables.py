@@ -19,13 +19,12 @@ class Tables:
         return f"{self.data_dir}/{table}.parquet"
 
     def messages(self, spread: bool = True) -> DataFrame:
-        """The retained input topic. Jobs that decode nothing gain nothing from `spread`."""
-        messages = self._read("sensor_messages", schemas.MESSAGES)
-        return on_all_cores(messages, like=messages) if spread else messages
+        """The retained input topic. `spread` shares a small one among the cores for decoding."""
+        return self._read("sensor_messages", schemas.MESSAGES, spread)
 
-    def readings(self) -> DataFrame:
-        """The archive of typed readings."""
-        return self._read("sensor_readings", schemas.READINGS)
+    def readings(self, spread: bool = False) -> DataFrame:
+        """The archive of typed readings. `spread` shares a small one among the cores."""
+        return self._read("sensor_readings", schemas.READINGS, spread)
 
     def device_types(self) -> DataFrame:
         """The type names by id, before any load."""
@@ -37,30 +36,31 @@ class Tables:
 
     def message_stream(self) -> DataFrame:
         """The retained input topic as a stream, all of it waiting at the start."""
-        stream = stream_files(self.spark, self.path("sensor_messages"), schemas.MESSAGES)
-        return on_all_cores(stream, like=self._read("sensor_messages", schemas.MESSAGES))
+        return stream_files(self.spark, self.path("sensor_messages"), schemas.MESSAGES)
 
     def reading_stream(self) -> DataFrame:
         """The reading archive as a stream, all of it waiting at the start."""
         return stream_files(self.spark, self.path("sensor_readings"), schemas.READINGS)
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def _read(self, table: str, schema: str, spread: bool = False) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        return _on_all_cores(rows, like=rows) if spread else rows
 
 
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Stream a single file, or all files that are or will be anywhere under a folder."""
-    if folders.is_file(spark, path):
-        # The file source takes a folder or a pattern, so one file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("recursiveFileLookup", "true").load(path)
+    if not folders.is_file(spark, path):
+        return reader.option("recursiveFileLookup", "true").load(path)
+    # The file source takes a folder or a pattern, so one file is named by a pattern.
+    stream = reader.load(f"{path[:-1]}[{path[-1]}]")
+    return _on_all_cores(stream, like=spark.read.load(path, file_format, schema))
 
 
-def on_all_cores(rows: DataFrame, like: DataFrame) -> DataFrame:
-    """Spread `rows` if the scan `like` has fewer splits than there are cores to decode them.
+def _on_all_cores(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Spread `rows` if the scan `like` has so few splits that it would leave half the cores idle.
 
     A large input has enough splits and is not shuffled.
     """

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline import schemas
@@ -77,11 +77,10 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.file_format).schema(self._schema())
         reader = reader.option("recursiveFileLookup", "true")
-        return self._messages(reader.load(folders.ensure(spark, self.path)))
+        return self._messages(reader.load(self._opened(spark)))
 
     def stream(self, spark: SparkSession, start: Start, state_folder: str) -> DataFrame:
-        folders.ensure(spark, self.path)
-        rows = stream_files(spark, self.path, self._schema(), self.file_format)
+        rows = stream_files(spark, self._opened(spark), self._schema(), self.file_format)
         backlog = VersionedTable(spark, f"{state_folder}/backlog", "file string")
         if start == "latest" and not folders.exists(spark, state_folder):
             backlog.commit(self._present_files(spark))
@@ -95,6 +94,10 @@ class FolderTopic:
         name = delivery or uuid.uuid4().hex
         folders.write_once(messages.sparkSession, self.path, name, writer.save)
 
+    def _opened(self, spark: SparkSession) -> str:
+        """A text topic may be read before its first delivery; retained messages must exist."""
+        return folders.ensure(spark, self.path) if self.file_format == "text" else self.path
+
     def _schema(self) -> str:
         return "payload string" if self.file_format == "text" else schemas.MESSAGES
 
@@ -108,7 +111,7 @@ class FolderTopic:
         return listing.load(self.path).select(F.col("_metadata.file_path").alias("file"))
 
 
-def _on_one_line(payload: str):
+def _on_one_line(payload: str) -> Column:
     """JSON treats a tab like a line break: as white space between tokens, illegal in a string."""
     return F.replace(F.replace(payload, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
 

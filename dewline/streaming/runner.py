@@ -14,6 +14,10 @@ from dewline.sources.replay import Replay
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A batch that is still running after this is cut short, and redone by the next run.
+STOP_GRACE_SECONDS = 60
+_POLL_SECONDS = 0.005
+
 # State is kept off the heap and checkpointed as changes, so its size is not limited by memory.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -85,7 +89,7 @@ def drain_to_table(stream: DataFrame, folder: str) -> DataFrame:
 def await_first_trigger(query: StreamingQuery) -> None:
     """Wait until the query has looked at its source once, or has ended."""
     while query.isActive and query.status["message"].startswith(("Initializing", "Getting offsets")):
-        time.sleep(0.01)
+        time.sleep(_POLL_SECONDS)
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -106,9 +110,12 @@ def drain(query: StreamingQuery, replay: Replay | None = None) -> None:
 
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop the query when the block ends or fails."""
+    """Stop the query when the block fails, or between two micro-batches when it ends."""
     try:
         yield query
+        deadline = time.monotonic() + STOP_GRACE_SECONDS
+        while query.status["isTriggerActive"] and query.isActive and time.monotonic() < deadline:
+            time.sleep(_POLL_SECONDS)
     finally:
         query.stop()
 

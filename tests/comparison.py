@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.builders import without_zones
+
 TABLES = ("sensor_messages", "sensor_readings", "device_types", "device_type_loads")
 
 
@@ -34,10 +36,5 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 
 def _normalised(table: pa.Table) -> pa.Table:
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in exact_first]
-    return pa.table(columns, names=table.column_names).sort_by(order)
+    return without_zones(table).sort_by([(field.name, "ascending") for field in exact_first])
