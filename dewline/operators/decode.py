@@ -41,7 +41,8 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     rows = messages.withColumn("usual", _once(payload.rlike(_USUAL_LAYOUT)))
     rows = rows.withColumn("texts", _once(F.when(usual, _cut(payload)).otherwise(_parsed(payload))))
     readable = F.col("texts").isNotNull() & F.col("texts.unreadable").isNull()
-    rows = rows.withColumn("is_object", readable & (usual | _ends_with_its_object(payload)))
+    standard = readable & _ends_with_its_object(payload) & ~_has_broken_escape(payload)
+    rows = rows.withColumn("is_object", F.when(usual, True).otherwise(standard))
     rows = rows.withColumn("typed", _once(F.struct(*map(_converted, READING_FIELDS))))
 
     fields = {name: F.col("typed")[name] for name in READING_FIELDS}
@@ -98,6 +99,11 @@ def _ends_with_its_object(payload: Column) -> Column:
     return flat | (elements("]").eqNullSafe(1) & elements(",0]").eqNullSafe(2))
 
 
+def _has_broken_escape(payload: Column) -> Column:
+    """Whether a Unicode escape lacks its hex digits; `from_json` takes some letters for them."""
+    return payload.contains(r"\u") & payload.rlike(r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})")
+
+
 def _converted(name: str) -> Column:
     spelling, data_type = _FIELDS[name]
     text = F.col("texts")[name]

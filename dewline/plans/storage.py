@@ -83,7 +83,7 @@ def apply_changes(changes: DataFrame, folder: str) -> None:
     store_aggregates(merged, folder)
 
 
-def compact_archive(spark: SparkSession, folder: str) -> VersionedTable:
+def reading_archive(spark: SparkSession, folder: str) -> VersionedTable:
     """The archive that `archive_compaction` keeps in `folder`."""
     return VersionedTable(
         spark,
@@ -102,7 +102,7 @@ def archive_compaction(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     tables = Tables(spark, data_dir)
     folder = out or work_folder(spark, "archive")
-    archive = compact_archive(spark, folder)
+    archive = reading_archive(spark, folder)
     decoded = materialize(decode(tables.messages()).select(*READING_FIELDS))
     combined = tables.readings().unionByName(decoded)
 

@@ -15,6 +15,7 @@ from dewline.sources.versioned import VersionedTable
 
 Start = Literal["latest", "earliest"]
 
+KAFKA_FORMAT = "kafka"
 MAX_NAMED_FILES = 10_000
 
 
@@ -46,14 +47,14 @@ class KafkaTopic:
         return self._messages(spark.readStream, start)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
+        writer = messages.select(F.col("payload").alias("value")).write.format(KAFKA_FORMAT)
         writer.options(**self._connection(), topic=self.name).mode("append").save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _messages(self, reader, start: Start) -> DataFrame:
-        reader = reader.format("kafka").options(subscribe=self.name, startingOffsets=start)
+        reader = reader.format(KAFKA_FORMAT).options(subscribe=self.name, startingOffsets=start)
         records = reader.options(**self._connection()).load()
         return records.select(
             F.col("partition").cast("long").alias("topic_partition"),
@@ -85,7 +86,7 @@ class FolderTopic:
         if start == "latest" and not folders.exists(spark, state_folder):
             backlog.commit(self._present_files(spark))
         folders.ensure(spark, state_folder)
-        return self._messages(_without_files(rows, backlog.latest()))
+        return _without_files(self._messages(rows), backlog.latest())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         if self.file_format == "text":
@@ -118,7 +119,7 @@ def _on_one_line(payload: str) -> Column:
 
 def _without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Skip files. Those named in a filter are never opened; a long list is joined instead."""
-    file = F.col("_metadata.file_path")
+    file = rows.metadataColumn("_metadata")["file_path"]
     names = [row.file for row in files.take(MAX_NAMED_FILES + 1)]
     if len(names) > MAX_NAMED_FILES:
         return rows.join(files, file == files["file"], "left_anti")

@@ -40,7 +40,7 @@ def watch_silence(
     pauses = EpisodeLog(messages.sparkSession, f"{folder}/pauses", _PAUSES)
     too_long = F.col("length") > minutes * MINUTE
 
-    def to_activity(batch: DataFrame) -> DataFrame:
+    def to_activity(batch: DataFrame, batch_id: int) -> DataFrame:
         # No pause within a period of the limit's length is too long, so its two ends are enough.
         period = floor_time("broker_time", minutes * MINUTE)
         by_period = decode(batch).groupBy("device_type_id", period.alias("period"))

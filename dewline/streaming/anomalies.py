@@ -65,4 +65,4 @@ def stream_anomaly_scores(spark: SparkSession, data_dir: str, out: str | None =
     saved = VersionedTable(spark, f"{folder}/models", models.schema)
     scored = score_readings(decode(tables.message_stream()), saved.read(saved.commit(models)))
     columns = [*MESSAGE_KEY, "device_type_id", *MEASURES, "score", "anomalous"]
-    return runner.drain_to_table(scored.select(*columns), folder)
+    return runner.start_table(scored.select(*columns), folder).finish()

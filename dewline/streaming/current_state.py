@@ -78,7 +78,7 @@ def keep_window_aggregates(messages: DataFrame, device_types: DataFrame, folder:
     names = type_names(device_types)
     arrival = F.max(F.to_date("broker_time")).alias("last_delivery")
 
-    def to_cells(batch: DataFrame) -> DataFrame:
+    def to_cells(batch: DataFrame, batch_id: int = 0) -> DataFrame:
         cells = names.join(aggregates.window_cells(decode(batch), arrival)).drop("device_type_id")
         return cells.withColumn("window_date", F.to_date("window_start"))
 

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dewline import schemas
 from dewline.functions.measures import unsigned_zero
@@ -17,6 +16,7 @@ from dewline.sources import folders
 from dewline.sources.folders import materialize, work_folder
 from dewline.sources.tables import Tables
 from dewline.streaming import runner
+from dewline.streaming.runner import Running
 
 _ARCHIVED = (
     "topic_partition bigint, topic_offset bigint, broker_time timestamp, "
@@ -27,17 +27,17 @@ _ARCHIVED = (
 def stream_raw_source(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Retain the message stream unchanged, each message exactly once, and return the copy."""
     messages = Tables(spark, data_dir).message_stream()
-    return runner.drain_to_table(messages, out or work_folder(spark, "retained"))
+    return runner.start_table(messages, out or work_folder(spark, "retained")).finish()
 
 
 def stream_enrich_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Name each streamed reading's type, from a copy of the types that is made at the start."""
     tables = Tables(spark, data_dir)
     enriched = enrich(decode(tables.message_stream()), materialize(tables.device_types()))
-    return runner.drain_to_table(enriched, out or work_folder(spark, "enriched"))
+    return runner.start_table(enriched, out or work_folder(spark, "enriched")).finish()
 
 
-def start_archiving(messages: DataFrame, folder: str) -> StreamingQuery:
+def land_messages(messages: DataFrame, folder: str) -> Running:
     """Land each message exactly once: as a typed reading in the archive, or else in the quarantine.
 
     Under its date, each micro-batch has a partition of its own, which it replaces if it is redone.
@@ -53,16 +53,17 @@ def start_archiving(messages: DataFrame, folder: str) -> StreamingQuery:
 
     rejected_payload = F.when(~has_id_and_time(), F.col("payload")).alias("payload")
     decoded = decode(messages).select(*MESSAGE_KEY, "broker_time", *READING_FIELDS, rejected_payload)
-    return runner.start_batches(decoded, folder, land)
+    query = runner.start_batches(decoded, folder, land)
+    return Running(query, lambda: archived(messages.sparkSession, folder))
 
 
 def archived(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings that `start_archiving` has landed in `folder`."""
+    """The readings that `land_messages` has landed in `folder`."""
     return _landed(spark, f"{folder}/archive", _ARCHIVED)
 
 
 def quarantined(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that `start_archiving` has set aside in `folder`."""
+    """The messages that `land_messages` has set aside in `folder`."""
     return _landed(spark, f"{folder}/quarantine", schemas.MESSAGES)
 
 
@@ -74,8 +75,7 @@ def _landed(spark: SparkSession, location: str, schema: str) -> DataFrame:
 def stream_ingest_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the message stream as a dated archive of readings, and return the archive."""
     folder = out or work_folder(spark, "ingest")
-    runner.drain(start_archiving(Tables(spark, data_dir).message_stream(), folder))
-    return archived(spark, folder)
+    return land_messages(Tables(spark, data_dir).message_stream(), folder).finish()
 
 
 def without_retries(messages: DataFrame, remember: str = "2 days") -> DataFrame:
@@ -105,4 +105,4 @@ def stream_dedupe_messages(
 ) -> DataFrame:
     """Pass each distinct reading of the message stream on once, and return those passed on."""
     readings = without_retries(Tables(spark, data_dir).message_stream(), remember)
-    return runner.drain_to_table(readings, out or work_folder(spark, "distinct-readings"))
+    return runner.start_table(readings, out or work_folder(spark, "distinct-readings")).finish()

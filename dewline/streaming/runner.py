@@ -45,7 +45,7 @@ def start_batches(
     folder: str,
     handle: BatchHandler,
     mode: str = "append",
-    reduce: Callable[[DataFrame], DataFrame] | None = None,
+    reduce: Callable[[DataFrame, int], DataFrame] | None = None,
     trigger_seconds: float = 0,
 ) -> StreamingQuery:
     """Start a query that keeps its progress in `folder` and hands over each batch that has rows.
@@ -55,7 +55,7 @@ def start_batches(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(reduce(batch) if reduce else batch) as rows:
+        with cached(reduce(batch, batch_id) if reduce else batch) as rows:
             if rows.count():
                 handle(rows, batch_id)
 
@@ -68,22 +68,11 @@ def start_uncached(stream: DataFrame, folder: str, handle: BatchHandler) -> Stre
     return _start(stream.sparkSession, stream.writeStream.foreachBatch(handle), folder)
 
 
-def start_table(stream: DataFrame, folder: str) -> StreamingQuery:
-    """Start a query that appends each row exactly once to the table that `read_table` reads."""
-    writer = stream.writeStream.format("parquet").option("path", f"{folder}/rows")
-    return _start(stream.sparkSession, writer, folder)
-
-
-def read_table(stream: DataFrame, folder: str) -> DataFrame:
-    """What `start_table` has written of the stream so far."""
-    spark = stream.sparkSession
-    return spark.read.schema(stream.schema).parquet(folders.ensure(spark, f"{folder}/rows"))
-
-
-def drain_to_table(stream: DataFrame, folder: str) -> DataFrame:
-    """Append all that is waiting in the stream to its table, and return the table."""
-    drain(start_table(stream, folder))
-    return read_table(stream, folder)
+def start_table(stream: DataFrame, folder: str) -> Running:
+    """Start a query that appends each row of the stream exactly once to a Parquet table."""
+    spark, table = stream.sparkSession, f"{folder}/rows"
+    query = _start(spark, stream.writeStream.format("parquet").option("path", table), folder)
+    return Running(query, lambda: spark.read.schema(stream.schema.toDDL()).parquet(table))
 
 
 def await_first_trigger(query: StreamingQuery) -> None:

@@ -1,4 +1,8 @@
-"""Unbroken spells of reporting per type name."""
+"""Unbroken spells of reporting per type name.
+
+Spark's `session_window` would hold all humidity values of a busy type's never-ending session in one
+state row. Here the open sessions are a table of cells, to which each micro-batch adds its own.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,13 +12,12 @@ from dewline.operators import aggregates
 from dewline.operators.decode import decode
 from dewline.operators.lookup import Lookup, type_names
 from dewline.operators.quantiles import merge_cells
-from dewline.schemas import READING_FIELDS
 from dewline.sources.folders import work_folder
 from dewline.sources.tables import Tables
 from dewline.sources.versioned import VersionedTable
 from dewline.streaming import runner
-from dewline.streaming.runner import Running, cached
 from dewline.streaming.event_windows import WATERMARK_SECONDS
+from dewline.streaming.runner import Running, cached
 
 _SESSION_KEY = ("device_type", "first_time", "last_time")
 _BOUNDS = "device_type string, first_time timestamp, last_time timestamp"
@@ -25,87 +28,82 @@ _CELLS = (
 )
 
 
-class SessionTracker:
-    """Emits a session once the watermark is `gap_minutes` past its last reading.
+def emit_sessions(
+    messages: DataFrame,
+    device_types: DataFrame,
+    folder: str,
+    gap_minutes: int = 5,
+    watermark_seconds: int = WATERMARK_SECONDS,
+) -> Running:
+    """Emit a session's aggregates once the watermark is `gap_minutes` past its last reading.
 
-    Spark's `session_window` would hold all humidity values of a busy type's never-ending session
-    in one state row. Here the open sessions are a table of cells, to which each micro-batch adds
-    its own. As there, a reading is late once a session of it alone would have ended.
+    A reading is late, and dropped, if a session of it alone would already have ended.
     """
+    spark = messages.sparkSession
+    names = type_names(device_types)
+    gap = gap_minutes * MINUTE
+    watermarks = VersionedTable(spark, f"{folder}/watermarks", "watermark bigint")
+    open_cells = VersionedTable(spark, f"{folder}/open", _CELLS)
+    ended_sessions = VersionedTable(spark, f"{folder}/sessions", _SESSIONS)
+
+    def has_ended(last_time: str, before_batch: int) -> Column:
+        saved = watermarks.latest(before_batch).first()
+        return F.unix_micros(last_time) + gap <= saved["watermark"] if saved else F.lit(False)
 
-    def __init__(
-        self,
-        device_types: DataFrame,
-        folder: str,
-        gap_minutes: int = 5,
-        watermark_seconds: int = WATERMARK_SECONDS,
-    ):
-        spark = device_types.sparkSession
-        self._names = type_names(device_types)
-        self._folder = folder
-        self._gap = gap_minutes * MINUTE
-        self._delay = watermark_seconds * SECOND
-        self._clock = VersionedTable(spark, f"{folder}/clock", "newest bigint")
-        self._open = VersionedTable(spark, f"{folder}/open", _CELLS)
-        self._ended = VersionedTable(spark, f"{folder}/sessions", _SESSIONS)
-
-    def start(self, messages: DataFrame) -> Running:
-        """Start following a stream of messages; the result is the sessions that have ended."""
-        readings = decode(messages).where(F.col("event_time").isNotNull()).select(*READING_FIELDS)
-        query = runner.start_uncached(readings, self._folder, self._advance)
-        return Running(query, self._ended.read_all)
-
-    def _advance(self, readings: DataFrame, batch_id: int) -> None:
-        clock_before = self._clock.latest(before=batch_id)
-        in_time = readings.where(~self._has_ended("event_time", clock_before))
-        with cached(self._cells(in_time)) as new_cells:
-            times = new_cells.select(F.unix_micros("last_time")).union(clock_before).toDF("time")
-            self._clock.commit(times.agg(F.max("time").alias("newest")), batch_id)
-            ended = self._has_ended("last_time", self._clock.read(batch_id))
-
-            carried = self._open.latest(before=batch_id)
-            cells = self._names.join(new_cells).select(*carried.columns).unionByName(carried)
-            pieces = cells.withColumn("piece", floor_time("first_time", self._gap))
-            with cached(self._session_of_pieces(pieces)) as bounds:
-                unbounded = pieces.drop("first_time", "last_time")
-                in_sessions = Lookup(bounds, ["device_type", "piece"]).join(unbounded)
-                merged = merge_cells(in_sessions, _SESSION_KEY, aggregates.TEMPERATURE_TOTALS)
-                with cached(merged) as sessions:
-                    summaries = aggregates.summarize(sessions.where(ended), _SESSION_KEY)
-                    self._ended.commit(summaries, batch_id)
-                    self._open.commit(sessions.where(~ended), batch_id)
-
-    def _has_ended(self, last_time: str, clock: DataFrame) -> Column:
-        newest = clock.agg(F.max("newest")).first()[0]
-        if newest is None:
-            return F.lit(False)
-        return F.unix_micros(last_time) + self._gap <= newest - self._delay
-
-    def _cells(self, readings: DataFrame) -> DataFrame:
-        """Cells by id and piece: a period of the gap's length, within which no session can end."""
+    def to_cells(batch: DataFrame, batch_id: int) -> DataFrame:
+        in_time = F.col("event_time").isNotNull() & ~has_ended("event_time", batch_id)
         return aggregates.reading_cells(
-            readings,
-            ["device_type_id", floor_time("event_time", self._gap).alias("piece")],
+            decode(batch).where(in_time),
+            ["device_type_id", floor_time("event_time", gap).alias("piece")],
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
         )
 
-    def _session_of_pieces(self, pieces: DataFrame) -> DataFrame:
-        """For each type name and piece, the first and last time of the session it belongs to."""
-        spans = pieces.groupBy("device_type", "piece").agg(
-            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
-        )
-        in_order = Window.partitionBy("device_type").orderBy("piece")
-        reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("after_pause", elapsed(reached, "first_time") > self._gap)
-        numbered = marked.withColumn("session", F.count_if("after_pause").over(in_order))
-        session = Window.partitionBy("device_type", "session")
-        return numbered.select(
-            "device_type",
-            "piece",
-            F.min("first_time").over(session).alias("first_time"),
-            F.max("last_time").over(session).alias("last_time"),
-        )
+    def advance(new_cells: DataFrame, batch_id: int) -> None:
+        reached = new_cells.select(F.unix_micros("last_time") - watermark_seconds * SECOND)
+        candidates = watermarks.latest(batch_id).union(reached)
+        watermarks.commit(candidates.agg(F.max("watermark").alias("watermark")), batch_id)
+        ended = has_ended("last_time", batch_id + 1)
+
+        carried = open_cells.latest(batch_id)
+        cells = names.join(new_cells).select(*carried.columns).unionByName(carried)
+        pieces = cells.withColumn("piece", floor_time("first_time", gap))
+        with (
+            cached(_session_bounds(pieces, gap)) as bounds,
+            cached(_by_session(pieces, bounds)) as sessions,
+        ):
+            ended_sessions.commit(aggregates.summarize(sessions.where(ended), _SESSION_KEY), batch_id)
+            open_cells.commit(sessions.where(~ended), batch_id)
+
+    query = runner.start_batches(messages, folder, advance, reduce=to_cells)
+    return Running(query, ended_sessions.read_all)
+
+
+def _session_bounds(pieces: DataFrame, gap: int) -> DataFrame:
+    """For each type name and piece, the first and last time of the session that it belongs to.
+
+    A piece is a period of the gap's length. No session can end within one, so sessions are found
+    from one row per piece however many readings it has.
+    """
+    spans = pieces.groupBy("device_type", "piece").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    )
+    in_order = Window.partitionBy("device_type").orderBy("piece")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_pause", elapsed(reached, "first_time") > gap)
+    numbered = marked.withColumn("session", F.count_if("after_pause").over(in_order))
+    session = Window.partitionBy("device_type", "session")
+    return numbered.select(
+        "device_type",
+        "piece",
+        F.min("first_time").over(session).alias("first_time"),
+        F.max("last_time").over(session).alias("last_time"),
+    )
+
+
+def _by_session(pieces: DataFrame, bounds: DataFrame) -> DataFrame:
+    in_sessions = Lookup(bounds, ["device_type", "piece"]).join(pieces.drop("first_time", "last_time"))
+    return merge_cells(in_sessions, _SESSION_KEY, aggregates.TEMPERATURE_TOTALS)
 
 
 def stream_reporting_sessions(
@@ -114,5 +112,4 @@ def stream_reporting_sessions(
     """Stream the messages into sessions, and return the aggregates of those that have ended."""
     tables = Tables(spark, data_dir)
     folder = out or work_folder(spark, "sessions")
-    tracker = SessionTracker(tables.device_types(), folder, gap_minutes)
-    return tracker.start(tables.message_stream()).finish()
+    return emit_sessions(tables.message_stream(), tables.device_types(), folder, gap_minutes).finish()

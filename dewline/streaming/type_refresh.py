@@ -26,7 +26,7 @@ def aggregate_deliveries(messages: DataFrame, store: TypeStore, folder: str) ->
     """Aggregate each micro-batch by arrival date and the names that the store holds at that time."""
     results = VersionedTable(messages.sparkSession, f"{folder}/aggregates", _DELIVERY_AGGREGATES)
 
-    def to_cells(batch: DataFrame) -> DataFrame:
+    def to_cells(batch: DataFrame, batch_id: int) -> DataFrame:
         readings = decode(batch).where(aggregates.has_id_and_time())
         delivery_date = F.to_date("broker_time").alias("delivery_date")
         return aggregates.reading_cells(readings, [delivery_date, "device_type_id"])
