@@ -15,7 +15,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))

@@ -57,8 +57,11 @@ def topic(address: str) -> Topic:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.with_publisher and not options.data_dir:
-        raise ValueError("--with-publisher needs --data-dir, whose readings it publishes")
+    readings = None
+    if options.with_publisher:
+        if not options.data_dir:
+            raise ValueError("--with-publisher needs --data-dir, whose readings it publishes")
+        readings = Tables(spark, options.data_dir).reading_stream(at_once=True)
     initial_types, type_loads = _types_to_load(spark, options)
     settings = JobSettings(
         source=options.input,
@@ -67,7 +70,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         folder=options.folder,
         initial_types=initial_types,
         type_loads=type_loads,
-        publish=Tables(spark, options.data_dir).reading_stream() if options.with_publisher else None,
+        publish=readings,
         window_minutes=options.window_minutes,
         watermark_seconds=options.watermark_seconds,
         start=options.start,
@@ -80,7 +83,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Tables(spark, options.data_dir)
-    readings = tables.reading_stream()
+    readings = tables.reading_stream(at_once=True)
     summary = RunningSummary(readings, tables.device_types(), f"{options.folder}/summary")
     with runner.stopping(summary.query):
         runner.drain(start_publisher(readings, options.input, f"{options.folder}/publisher"))

@@ -5,6 +5,9 @@ floating-point sum would decide the result. Measures are therefore counted in wh
 ("micros"), summed as decimals and rounded once, by integer division.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,9 +25,9 @@ def usable(value: Column | str) -> Column:
     return F.when(F.abs(value) < USABLE_BELOW, value)
 
 
-def is_plausible(measure: str) -> Column:
-    """Whether a working sensor could have read the named measure."""
-    return F.col(measure).between(*PLAUSIBLE[measure])
+def is_plausible(*measures: str) -> Column:
+    """Whether a working sensor could have read all the named measures."""
+    return reduce(and_, (F.col(name).between(*PLAUSIBLE[name]) for name in measures))
 
 
 def to_micros(measure: str) -> Column:

@@ -40,7 +40,8 @@ def sigma_clipped_baseline(
         state = materialize(_next_clip(kept, deviations))
         done = F.col("settled") | F.lit(clipped == max_rounds)
         finished.append(state.where(done).withColumn("rounds", F.lit(clipped)))
-        ranges = Lookup(state.where(~done).select("device_type_id", "low", "high"), ["device_type_id"])
+        unsettled = state.where(~done).select("device_type_id", "low", "high")
+        ranges = Lookup(unsettled, ["device_type_id"])
         if not ranges.size_bytes:
             break
         kept = ranges.join(cells).where(F.col("value").between(F.col("low"), F.col("high")))

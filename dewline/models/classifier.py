@@ -23,7 +23,7 @@ def device_type_classifier(
 ) -> DataFrame:
     """Suggest a type for readings of unknown id, and for later known ones to show the accuracy."""
     tables = Tables(spark, data_dir)
-    complete = F.col("event_time").isNotNull() & is_plausible("temperature") & is_plausible("humidity")
+    complete = F.col("event_time").isNotNull() & is_plausible("temperature", "humidity")
     named = type_names(tables.device_types()).join(tables.readings().where(complete), "left")
     readings = named.select(*READING_FIELDS, F.col("device_type").isNotNull().alias("known"))
     training = F.col("known") & (F.col("event_time") < instant(train_before))
@@ -33,9 +33,9 @@ def device_type_classifier(
 def suggest_types(readings: DataFrame, training: DataFrame) -> DataFrame:
     """Add as `suggested_id` the most frequent id among training rows of a similar hour and climate.
 
-    This is a nearest-neighbour vote without a search: votes are counted in grid cells, and a reading
-    takes the winner of the finest cell around it that has enough. Scoring is one lookup per grid,
-    and over plausible measures the grids have a fixed size however much they were trained on.
+    This is a nearest-neighbour vote without a search: votes are counted in grid cells, and a
+    reading takes the winner of the finest cell around it that has enough. Scoring is one lookup per
+    grid, and over plausible measures the grids have a fixed size however much they were trained on.
     """
     votes = _with_cell(training, GRIDS[0]).groupBy(*_CELL, "device_type_id").count()
     corners = materialize(votes).toDF(*_AXES, "device_type_id", "votes")

@@ -46,8 +46,8 @@ def type_pair_correlation(spark: SparkSession, data_dir: str, min_hours: int = 2
     )
 
     def comoment(x: str, y: str) -> Column:
-        scaled = F.col("shared_hours") * F.col(f"sum_{x}{y}") - F.col(f"sum_{x}") * F.col(f"sum_{y}")
-        return scaled.cast("double")
+        sum_x, sum_y, sum_xy = (F.col(f"sum_{name}") for name in (x, y, x + y))
+        return (F.col("shared_hours") * sum_xy - sum_x * sum_y).cast("double")
 
     correlation = F.try_divide(comoment("a", "b"), F.sqrt(comoment("a", "a") * comoment("b", "b")))
     enough = pairs.where(F.col("shared_hours") >= min_hours)

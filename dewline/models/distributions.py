@@ -22,7 +22,8 @@ def robust_outliers(spark: SparkSession, data_dir: str, deviations: int = 5) ->
     readings = _dated_values(Tables(spark, data_dir), "temperature")
     temperature = to_micros("temperature")
     cells = materialize(histogram(readings, _DAY_KEY, temperature))
-    medians = order_statistics(cells, _DAY_KEY).select(*_DAY_KEY, F.col("middle_sum").alias("median_x2"))
+    median_x2 = F.col("middle_sum").alias("median_x2")
+    medians = order_statistics(cells, _DAY_KEY).select(*_DAY_KEY, median_x2)
 
     # Each median may be a half, so values are doubled before each to stay whole numbers.
     centred = Lookup(materialize(medians), _DAY_KEY).join(cells)
@@ -41,7 +42,7 @@ def robust_outliers(spark: SparkSession, data_dir: str, deviations: int = 5) ->
 
 
 def daily_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Kolmogorov-Smirnov distance between each type's humidities of a day and the day before."""
+    """The Kolmogorov-Smirnov distance of each type's humidities of a day from the day before."""
     readings = _dated_values(Tables(spark, data_dir), "humidity")
     cells = histogram(readings, _DAY_KEY, to_micros("humidity"))
     # A cell counts for its own day, and as the previous day of the next.
@@ -56,11 +57,14 @@ def daily_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = ordered.rows.groupBy(*_DAY_KEY).agg(
         F.sum("day").alias("day_values"), F.sum("previous").alias("previous_values")
     )
-    comparable = materialize(sizes.where((F.col("day_values") > 0) & (F.col("previous_values") > 0)))
-    curves = ordered.with_running(day_below=total(F.col("day")), previous_below=total(F.col("previous")))
-    gap = F.col("day_below") / F.col("day_values") - F.col("previous_below") / F.col("previous_values")
+    comparable = materialize(sizes.where(F.least("day_values", "previous_values") > 0))
+    curves = ordered.with_running(
+        day_below=total(F.col("day")), previous_below=total(F.col("previous"))
+    )
+    day_share = F.col("day_below") / F.col("day_values")
+    previous_share = F.col("previous_below") / F.col("previous_values")
     by_day = Lookup(comparable, _DAY_KEY).join(curves).groupBy(*comparable.columns)
-    return by_day.agg(F.max(F.abs(gap)).alias("distance"))
+    return by_day.agg(F.max(F.abs(day_share - previous_share)).alias("distance"))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
@@ -87,6 +91,6 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, places: int = 5)
 
 def _dated_values(tables: Tables, measure: str) -> DataFrame:
     """The readings of known types that have a time and a usable measure, with `event_date`."""
-    readings = tables.readings().where(F.col("event_time").isNotNull() & usable(measure).isNotNull())
-    known = of_known_types(readings, tables.device_types())
+    complete = F.col("event_time").isNotNull() & usable(measure).isNotNull()
+    known = of_known_types(tables.readings().where(complete), tables.device_types())
     return known.withColumn("event_date", F.to_date("event_time"))

@@ -4,7 +4,8 @@ from dewline.operators.definitions_sql import measured, middle_sum, named
 
 ROBUST_OUTLIERS = f"""
     WITH taken AS (
-        SELECT *, event_time::DATE AS event_date FROM {named("sensor_readings")} WHERE t IS NOT NULL),
+        SELECT *, event_time::DATE AS event_date
+        FROM {named("sensor_readings")} WHERE t IS NOT NULL),
     medians AS (
         SELECT device_type_id, event_date, {middle_sum("t")} AS median_x2 FROM taken GROUP BY 1, 2),
     distances AS (

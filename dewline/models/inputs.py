@@ -13,8 +13,8 @@ from dewline.sources.tables import Tables
 
 def plausible_temperatures(tables: Tables) -> DataFrame:
     """The archived readings of known types that have a time and a plausible temperature."""
-    readings = tables.readings().where(F.col("event_time").isNotNull() & is_plausible("temperature"))
-    return of_known_types(readings, tables.device_types())
+    complete = F.col("event_time").isNotNull() & is_plausible("temperature")
+    return of_known_types(tables.readings().where(complete), tables.device_types())
 
 
 def hourly_medians(readings: DataFrame) -> DataFrame:

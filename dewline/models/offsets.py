@@ -54,7 +54,8 @@ def fit_offsets(cells: DataFrame, tolerance: float) -> DataFrame:
     alternating means, stays fast where types are linked only through long chains.
     """
     residuals = _relative_to_hours(cells, F.col("value"), "residual")
-    state = materialize(residuals.withColumns(dict.fromkeys(("offset", "step", "effect"), F.lit(0.0))))
+    zeros = dict.fromkeys(("offset", "step", "effect"), F.lit(0.0))
+    state = materialize(residuals.withColumns(zeros))
     gradient = F.col("residual") / F.col("hour_count")
     last_error = rate = None
     for _ in range(100 + 10 * state.count()):
@@ -62,7 +63,9 @@ def fit_offsets(cells: DataFrame, tolerance: float) -> DataFrame:
         carried = ["residual", "offset", "step", "effect"]
         state = materialize(_relative_to_hours(spread, gradient, "response", *carried))
         error, curvature, cell_count = state.agg(
-            F.sum(gradient * F.col("residual")), F.sum(gradient * F.col("response")), F.sum("hour_count")
+            F.sum(gradient * F.col("residual")),
+            F.sum(gradient * F.col("response")),
+            F.sum("hour_count"),
         ).first()
         if not cell_count or error <= tolerance**2 * cell_count:
             return state.select(_ID, "hour_count", "offset")

@@ -21,17 +21,16 @@ def climate_regimes(
 ) -> DataFrame:
     """Cluster the plausible readings, with each measure in units of its standard deviation.
 
-    Equal readings are counted into one weighted point. Centres are seeded from a grid of fixed size,
-    and then moved by passes over all points until each is within `tolerance` of its points' mean.
+    Equal readings are counted into one weighted point. Centres are seeded from a grid of fixed
+    size, then moved by passes over all points until each is within `tolerance` of its points' mean.
     """
-    plausible = is_plausible("temperature") & is_plausible("humidity")
-    readings = Tables(spark, data_dir).readings().where(plausible)
+    readings = Tables(spark, data_dir).readings().where(is_plausible(*MEASURES))
     points = materialize(readings.groupBy(*MEASURES).agg(F.count("*").alias("weight")))
     total = points.agg(F.zeroifnull(F.sum("weight"))).first()[0]
     centres, scale = [(0.0, 0.0)], (1.0, 1.0)
     if total:
         scale, grid = _scale_and_grid(points)
-        seeds = _seeds(grid, scale, regimes, np.random.default_rng(seed))
+        seeds = _seeds(grid, scale, regimes, seed)
         centres = _settled(points, seeds, scale, regimes, tolerance)
 
     centre = F.element_at(F.lit([list(point) for point in centres]), F.col("regime"))
@@ -103,14 +102,16 @@ def _scale_and_grid(points: DataFrame) -> tuple[Point, np.ndarray]:
     deviations = points.agg(*map(F.sqrt, variances)).first()
     scale = tuple(unit if width and unit else 1.0 for unit, width in zip(deviations, widths))
 
-    cell = [F.floor(F.col(name) / (width or 1) * SEED_GRID) for name, width in zip(MEASURES, widths)]
+    sides = [(width or 1) / SEED_GRID for width in widths]
+    cell = [F.floor(F.col(name) / side) for name, side in zip(MEASURES, sides)]
     summary = F.array(*[_mean(F.col(name)) for name in MEASURES], F.sum("weight"))
     cells = sorted(points.groupBy(*cell).agg(summary).collect())
     return scale, np.array([row[-1] for row in cells])
 
 
-def _seeds(grid: np.ndarray, scale: Point, regimes: int, random: np.random.Generator) -> list[Point]:
+def _seeds(grid: np.ndarray, scale: Point, regimes: int, seed: int) -> list[Point]:
     """The best of several k-means++ runs on the grid, since a single run can end far from best."""
+    random = np.random.default_rng(seed)
     cells, weights = grid[:, :2] / scale, grid[:, 2]
 
     def distances(centres: np.ndarray) -> np.ndarray:

@@ -43,7 +43,8 @@ def reading_cells(readings: DataFrame, keys: Sequence[Column | str], *extra: Col
 def window_cells(readings: DataFrame, *extra: Column, minutes: int = 1) -> DataFrame:
     """Cells by `window_start` and `device_type_id`, of the readings that have an id and a time."""
     window_start = floor_time("event_time", minutes * MINUTE).alias("window_start")
-    return reading_cells(readings.where(has_id_and_time()), [window_start, "device_type_id"], *extra)
+    attributable = readings.where(has_id_and_time())
+    return reading_cells(attributable, [window_start, "device_type_id"], *extra)
 
 
 def has_id_and_time() -> Column:

@@ -37,20 +37,22 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     Setting up a JSON parser for each message costs more than all the rest of a typical job, so
     messages in the usual layout are cut at their separators and only the others are parsed.
     """
+    cut_texts = _cut(F.col("payload"))
+    fields = F.struct("is_object", *[_converted(name, cut_texts[name], strict) for name in _FIELDS])
+    # Filters are not pushed through a generator; each would take along its own copy of the parsing.
+    return examine(messages).select(*messages.columns, F.inline(F.array(fields)))
+
+
+def examine(messages: DataFrame) -> DataFrame:
+    """Add whether the payload has the `usual` layout, if not its field `texts`, and `is_object`."""
     payload, usual = F.col("payload"), F.col("usual")
-    rows = messages.withColumn("usual", _once(payload.rlike(_USUAL_LAYOUT)))
-    rows = rows.withColumn("texts", _once(F.when(usual, _cut(payload)).otherwise(_parsed(payload))))
     readable = F.col("texts").isNotNull() & F.col("texts.unreadable").isNull()
     standard = readable & _ends_with_its_object(payload) & ~_has_broken_escape(payload)
-    rows = rows.withColumn("is_object", F.when(usual, True).otherwise(standard))
-    rows = rows.withColumn("typed", _once(F.struct(*map(_converted, READING_FIELDS))))
-
-    fields = {name: F.col("typed")[name] for name in READING_FIELDS}
-    fields |= {name: usable(fields[name]) for name in MEASURES}
-    if strict:
-        fields = {name: _or_failure(name, value) for name, value in fields.items()}
-    named = [value.alias(name) for name, value in fields.items()]
-    return rows.select(*messages.columns, "is_object", *named)
+    return (
+        messages.withColumn("usual", payload.rlike(_USUAL_LAYOUT))
+        .withColumn("texts", F.when(~usual, _parsed(payload)))
+        .withColumn("is_object", F.when(usual, True).otherwise(standard))
+    )
 
 
 def with_processing_time(readings: DataFrame) -> DataFrame:
@@ -58,24 +60,15 @@ def with_processing_time(readings: DataFrame) -> DataFrame:
     return readings.withColumn("proc_time", F.current_timestamp())
 
 
-def _once(value: Column) -> Column:
-    """The value behind a generator, so that filters on it do not each get a copy to compute."""
-    return F.explode(F.array(value))
-
-
-def _cut(payload: Column) -> Column:
+def _cut(payload: Column) -> dict[str, Column]:
     """The field texts of a payload in the usual layout."""
-
-    def between(opening: str, closing: str, occurrence: int) -> Column:
-        return F.substring_index(F.substring_index(payload, closing, occurrence), opening, -1)
-
-    return F.struct(
-        between(":", ",", 1).alias("device_type_id"),
-        between('"', '"', 6).alias("event_time"),
-        between(":", ",", 3).alias("temperature"),
-        between(":", "}", 1).alias("humidity"),
-        F.lit(None).cast("string").alias("unreadable"),
-    )
+    part = F.substring_index
+    return {
+        "device_type_id": part(part(payload, ",", 1), ":", -1),
+        "event_time": part(part(payload, '"', 6), '"', -1),
+        "temperature": part(part(payload, ",", 3), ":", -1),
+        "humidity": part(part(payload, ":", -1), "}", 1),
+    }
 
 
 def _parsed(payload: Column) -> Column:
@@ -104,14 +97,15 @@ def _has_broken_escape(payload: Column) -> Column:
     return payload.contains(r"\u") & payload.rlike(r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})")
 
 
-def _converted(name: str) -> Column:
+def _converted(name: str, cut_text: Column, strict: bool) -> Column:
     spelling, data_type = _FIELDS[name]
-    text = F.col("texts")[name]
-    fit = F.col("usual") | (F.col("is_object") & text.rlike(spelling))
-    return F.when(fit, text.try_cast(data_type)).alias(name)
-
-
-def _or_failure(name: str, value: Column) -> Column:
-    text = F.col("texts")[name]
-    failure = F.raise_error(F.concat(F.lit(f"unfit {name}: "), text))
-    return F.when(F.col("is_object") & text.isNotNull(), F.coalesce(value, failure))
+    usual, parsed_text = F.col("usual"), F.when(F.col("is_object"), F.col("texts")[name])
+    fit_text = F.when(usual, cut_text).when(parsed_text.rlike(spelling), parsed_text)
+    value = fit_text.try_cast(data_type)
+    if name in MEASURES:
+        value = usable(value)
+    if strict:
+        text = F.when(usual, cut_text).otherwise(parsed_text)
+        failure = F.raise_error(F.concat(F.lit(f"unfit {name}: "), text))
+        value = F.when(text.isNotNull(), F.coalesce(value, failure))
+    return value.alias(name)

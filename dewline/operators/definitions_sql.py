@@ -41,7 +41,7 @@ def percentile(value: str, percent: int) -> str:
 
 
 def measured(readings: str) -> str:
-    """Readings with `minute_start`, and the usable temperature `t` and humidity `h` in millionths."""
+    """Readings with `minute_start`, and usable temperature `t` and humidity `h` in millionths."""
     return f"""(
         SELECT *, date_trunc('minute', event_time) AS minute_start,
                {micros("temperature")} AS t, {micros("humidity")} AS h
@@ -79,7 +79,7 @@ def closed(readings: str, types: str = "device_types") -> str:
 
 def _measure(text: str) -> str:
     number = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, {_NUMBER}) AND abs({number}) < 1e12 THEN {number} END"
+    return f"if(regexp_full_match({text}, {_NUMBER}) AND abs({number}) < 1e12, {number}, NULL)"
 
 
 FIGURES = f"""
@@ -87,7 +87,7 @@ FIGURES = f"""
     {one_decimal(middle_sum("h"), "2")} AS median_humidity,
     count(*) AS events_count"""
 
-# DuckDB's parser also takes trailing commas, NaN and Infinity, which are looked for outside strings.
+# DuckDB also parses trailing commas, NaN and Infinity, so these are looked for outside strings.
 DECODED = rf"""(
     WITH unquoted AS (
         SELECT *, regexp_replace(payload, '"([^"\\]|\\.)*"', '""', 'g') AS outline
@@ -129,4 +129,5 @@ TYPE_ENTRIES = f"""(
 
 LOADED_TYPES = f"""(
     SELECT id, type_name FROM {TYPE_ENTRIES}
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC NULLS LAST, load_id DESC) = 1)"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY id ORDER BY loaded_at DESC NULLS LAST, load_id DESC))"""

@@ -61,7 +61,7 @@ class OrderedRows:
     table is one group.
 
     Finding the ranges takes an extra pass over `rows`. A costly row-wise step such as decoding is
-    better given as `prepare`, which runs once, after the cut, and must keep columns it doesn't know.
+    better given as `prepare`, which runs once, after the cut, and must pass unknown columns on.
     """
 
     def __init__(
@@ -108,9 +108,8 @@ class OrderedRows:
     def _carried(self, figures: dict[str, Figure]) -> DataFrame:
         """For each slice that continues a group, the figures over the group's earlier slices."""
         position = F.struct(*self._order)
-        per_slice = self._sliced.groupBy(_SLICE, *self._keys).agg(
-            *[figure.of_slice(figure.value, position).alias(name) for name, figure in figures.items()]
-        )
+        ends = [part.of_slice(part.value, position).alias(name) for name, part in figures.items()]
+        per_slice = self._sliced.groupBy(_SLICE, *self._keys).agg(*ends)
         earlier = _rows_up_to(self._keys, [_SLICE], last_row=-1)
         carried = [
             figure.running(F.col(name)).over(earlier).alias(f"carried_{name}")

@@ -63,7 +63,8 @@ def window_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     def hour_sum(name: str) -> Column:
         # Spark adds a sliding frame up anew for every row, but extends a growing one.
         def through(end: int) -> Column:
-            return F.zeroifnull(F.sum(name).over(in_time.rangeBetween(Window.unboundedPreceding, end)))
+            frame = in_time.rangeBetween(Window.unboundedPreceding, end)
+            return F.zeroifnull(F.sum(name).over(frame))
 
         return through(Window.currentRow) - through(-HOUR)
 

@@ -33,7 +33,8 @@ WINDOW_TREND = f"""
         SELECT *, sum(n) OVER w AS hour_n, sum(t_sum) OVER w AS hour_sum,
                sum(t_count) OVER w AS hour_values
         FROM minutes
-        WINDOW w AS (PARTITION BY device_type ORDER BY minute_start RANGE INTERVAL 59 MINUTE PRECEDING))
+        WINDOW w AS (
+            PARTITION BY device_type ORDER BY minute_start RANGE INTERVAL 59 MINUTE PRECEDING))
     SELECT h.minute_start AS window_start, h.device_type, h.tenths / 10::DOUBLE AS avg_temperature,
            (h.tenths - m.tenths) / 10::DOUBLE AS minute_change,
            (h.tenths - d.tenths) / 10::DOUBLE AS day_change,

@@ -1,4 +1,7 @@
-"""Upkeep of stored tables: backfill, restatement, compaction and downsampling."""
+"""Upkeep of stored tables: backfill, restatement, compaction and downsampling.
+
+All are divided by date. A run replaces the dates that it covers, at once, and keeps the rest.
+"""
 
 from datetime import date
 
@@ -14,52 +17,47 @@ from dewline.operators.decode import decode
 from dewline.operators.loads import apply_loads
 from dewline.operators.lookup import type_names
 from dewline.schemas import FIGURES, MEASURES, READING_FIELDS, WINDOW_KEY
-from dewline.sources import folders
-from dewline.sources.folders import materialize, on_dates_of, work_folder
+from dewline.sources.folders import materialize, work_folder
 from dewline.sources.tables import Tables
 from dewline.sources.versioned import VersionedTable
 
 
-def store_aggregates(rows: DataFrame, folder: str) -> None:
-    """Write window aggregates by `window_date`, replacing the dates they cover and no others."""
-    dated = _dated(rows.select(*schemas.AGGREGATE_COLUMNS))
-    folders.replace_partitions(dated, folder, "window_date")
-
-
-def stored_aggregates(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that `store_aggregates` writes."""
-    stored = spark.read.schema(f"{schemas.AGGREGATES}, window_date date").parquet(folder)
-    return stored.select("window_date", *schemas.AGGREGATE_COLUMNS)
+def aggregate_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The minute aggregates that `window_backfill` keeps in `folder`."""
+    columns = f"window_date date, {schemas.AGGREGATES}"
+    return VersionedTable(spark, folder, columns, partition_by="window_date")
 
 
 def window_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rebuild the stored minute aggregates from the retained messages, late ones included."""
     tables = Tables(spark, data_dir)
-    folder = out or work_folder(spark, "aggregates")
+    stored = aggregate_table(spark, out or work_folder(spark, "aggregates"))
     rebuilt = aggregates.aggregate_windows(decode(tables.messages()), tables.device_types())
-    store_aggregates(rebuilt, folder)
-    return stored_aggregates(spark, folder)
+    stored.commit(_dated(rebuilt))
+    return stored.latest()
 
 
-def restate_after_type_loads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def restate_after_type_loads(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Bring the stored aggregates in line with the loaded types, and return the changes made.
 
     New types recover dropped readings, and new names split or merge groups. Only the dates of the
     retained messages are restated. If there is no stored table yet, it is backfilled first.
     """
     tables = Tables(spark, data_dir)
-    folder = out or work_folder(spark, "aggregates")
+    stored = aggregate_table(spark, out or work_folder(spark, "aggregates"))
     cells = materialize(aggregates.window_cells(decode(tables.messages())))
 
     def under(device_types: DataFrame) -> DataFrame:
-        return aggregates.summarize_windows(type_names(device_types).join(cells))
+        return _dated(aggregates.summarize_windows(type_names(device_types).join(cells)))
 
-    if not folders.partition_values(spark, folder, "window_date"):
-        store_aggregates(under(tables.device_types()), folder)
-    old = stored_aggregates(spark, folder).where(on_dates_of(_dated(cells), "window_date"))
+    if not stored.versions():
+        stored.commit(under(tables.device_types()))
+    old = stored.latest().where(stored.partitions_of(_dated(cells)))
     new = under(apply_loads(tables.device_types(), tables.type_loads()))
     changes = materialize(aggregate_changes(old, new))
-    apply_changes(changes, folder)
+    apply_changes(changes, stored)
     return changes
 
 
@@ -73,14 +71,13 @@ def aggregate_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return differing.select(*WINDOW_KEY, kind.otherwise("update").alias("change_kind"), "after.*")
 
 
-def apply_changes(changes: DataFrame, folder: str) -> None:
-    """Merge stored `aggregate_changes` into the aggregate table. Doing it twice does no harm."""
-    stored = stored_aggregates(changes.sparkSession, folder)
-    touched = stored.where(on_dates_of(_dated(changes), "window_date"))
+def apply_changes(changes: DataFrame, stored: VersionedTable) -> None:
+    """Merge `aggregate_changes` into the aggregate table. Doing it twice does no harm."""
+    touched = stored.latest().where(stored.partitions_of(_dated(changes)))
     kept = touched.join(changes, list(WINDOW_KEY), "left_anti").select(*WINDOW_KEY, *FIGURES)
     put = changes.where(F.col("change_kind") != "delete").select(*WINDOW_KEY, *FIGURES)
     merged = kept.unionByName(put).withColumn("window_time", window_label("window_start"))
-    store_aggregates(merged, folder)
+    stored.commit(_dated(merged))
 
 
 def reading_archive(spark: SparkSession, folder: str) -> VersionedTable:
@@ -97,7 +94,6 @@ def reading_archive(spark: SparkSession, folder: str) -> VersionedTable:
 def archive_compaction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge readings and retained messages into an archive without repeats, and describe it.
 
-    Only the dates that get rows are rewritten, as a new version, so a failed run changes nothing.
     Rows without an id or a time are kept in `set_aside`. `rows_in` counts this run's input.
     """
     tables = Tables(spark, data_dir)
@@ -111,14 +107,11 @@ def archive_compaction(spark: SparkSession, data_dir: str, out: str | None = Non
     incoming = combined.where(aggregates.has_id_and_time()).withColumns(
         {**{name: usable(name) for name in MEASURES}, "event_date": F.to_date("event_time")}
     )
-    merged = incoming
-    if archive.versions():
-        touched = archive.latest().where(on_dates_of(incoming, "event_date"))
-        merged = incoming.unionByName(touched)
-    archive.commit(merged.distinct())
-
     keys = ["event_date", "device_type_id"]
-    offered = incoming.groupBy(*keys).agg(F.count("*").alias("rows_in"))
+    offered = materialize(incoming.groupBy(*keys).agg(F.count("*").alias("rows_in")))
+    touched = archive.latest().where(archive.partitions_of(offered))
+    archive.commit(incoming.unionByName(touched).distinct())
+
     stored = archive.latest().groupBy(*keys)
     kept = stored.agg(
         F.count("*").alias("rows_kept"),
@@ -133,10 +126,9 @@ def retention_downsample(
 ) -> DataFrame:
     """Store readings before the cutoff as hourly summaries and later ones as minute summaries.
 
-    Both tiers are one table divided by date, so moving the cutoff replaces a date's summaries.
+    Both tiers are one table, so moving the cutoff replaces a date's summaries.
     """
     readings = Tables(spark, data_dir).readings().where(aggregates.has_id_and_time())
-    folder = out or work_folder(spark, "summaries")
     old = F.to_date("event_time") < F.lit(date.fromisoformat(cutoff_date))
     hour, minute = floor_time("event_time", HOUR), floor_time("event_time", MINUTE)
     tiered = readings.withColumns(
@@ -155,8 +147,10 @@ def retention_downsample(
         *keys, "events_count", "avg_temperature", *extremes, "median_humidity"
     )
     dated = _dated(summaries)
-    folders.replace_partitions(dated, folder, "window_date")
-    return spark.read.schema(dated.schema).parquet(folder).drop("window_date")
+    folder = out or work_folder(spark, "summaries")
+    stored = VersionedTable(spark, folder, dated.schema, partition_by="window_date")
+    stored.commit(dated)
+    return stored.latest().drop("window_date")
 
 
 def _dated(windows: DataFrame) -> DataFrame:

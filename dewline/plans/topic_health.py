@@ -48,7 +48,7 @@ def _longest_pauses(messages: DataFrame) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that are missing between retained messages, to check before a replay."""
+    """The ranges of offsets missing between retained messages, to check before a replay."""
     positions = Tables(spark, data_dir).messages(spread=False).drop("payload")
     block = F.shiftright("topic_offset", OFFSET_BLOCK_BITS)
     pairs = neighbours(positions, ["topic_partition"], "topic_offset", block)

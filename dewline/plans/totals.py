@@ -1,6 +1,8 @@
 """Totals over all readings, and how they grew."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import SECOND
@@ -10,8 +12,12 @@ from dewline.operators.decode import decode
 from dewline.operators.lookup import of_known_types, type_names
 from dewline.operators.ordered import OrderedRows, total
 from dewline.schemas import ARRIVAL_ORDER, MEASURES
+from dewline.sources.folders import materialize
 from dewline.sources.tables import Tables
 
+# The most readings, and the most counts to list, that a task holds at once.
+CHUNK_SIZE = 100_000
+
 
 def reading_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of archived readings, and the exact sum and the mean of each measure."""
@@ -41,15 +47,11 @@ def reading_summary_line(spark: SparkSession, data_dir: str, seconds: int = 0) -
 
 
 def summary_every_ten_readings(spark: SparkSession, data_dir: str, every: int = 10) -> DataFrame:
-    """The cumulative summary after every tenth message of a known type, and after the last one.
-
-    Each summary lists every known id, so the ids are few enough to get a running count each.
-    """
+    """The cumulative summary after every tenth message of a known type, and after the last one."""
     if every < 1:
         raise ValueError("the reporting interval must be at least one reading")
     tables = Tables(spark, data_dir)
     device_types = tables.device_types()
-    ids = sorted(row["id"] for row in device_types.select("id").collect())
 
     def known_readings(messages: DataFrame) -> DataFrame:
         readings = of_known_types(decode(messages), device_types)
@@ -58,19 +60,54 @@ def summary_every_ten_readings(spark: SparkSession, data_dir: str, every: int =
 
     ordered = OrderedRows(tables.messages(), [], ARRIVAL_ORDER, prepare=known_readings)
     count, start = ordered.rows.agg(F.count("*"), F.min(F.unix_micros("broker_time"))).first()
+    running = ordered.with_running(
+        total=total(F.lit(1)),
+        **{f"{name}_sum": total(F.col(name).cast("decimal(28,0)")) for name in MEASURES},
+        **{f"{name}_count": total(F.col(name).isNotNull().cast("int")) for name in MEASURES},
+    )
 
-    increments = {"total": F.lit(1)}
-    for name in MEASURES:
-        increments[f"{name}_sum"] = F.zeroifnull(name).cast("decimal(28,0)")
-        increments[f"{name}_count"] = F.col(name).isNotNull().cast("int")
-    for place, type_id in enumerate(ids):
-        increments[f"type_{place}"] = (F.col("device_type_id") == type_id).cast("int")
-    running = ordered.with_running(**{name: total(step) for name, step in increments.items()})
+    is_due = (F.col("total") % every == 0) | (F.col("total") == count)
+    seconds = floor_div(F.unix_micros("broker_time") - (start or 0), SECOND)
+    report = F.struct(seconds.alias("elapsed_seconds"), *summaries.rounded_means())
+    numbered = running.select("total", "device_type_id", F.when(is_due, report).alias("report"))
+    reports = _with_counts_by_type(materialize(numbered), count, device_types, every)
+    return reports.select("total", "report.*", "by_type")
 
-    by_type = [F.concat(F.lit(f"id{type_id} "), f"type_{place}") for place, type_id in enumerate(ids)]
-    return running.where((F.col("total") % every == 0) | (F.col("total") == count)).select(
-        "total",
-        floor_div(F.unix_micros("broker_time") - (start or 0), SECOND).alias("elapsed_seconds"),
-        *summaries.rounded_means(),
-        F.concat_ws(" ", *by_type).alias("by_type"),
-    )
+
+def _with_counts_by_type(
+    numbered: DataFrame, count: int, device_types: DataFrame, every: int
+) -> DataFrame:
+    """The rows that carry a report, each with the count that every type has reached by then.
+
+    Readings are cut into chunks by their number. Given the counts at its start, a chunk can list
+    its own reports, without a row ever being shuffled for each report and type.
+    """
+    reports_per_chunk = max(1, CHUNK_SIZE // max(1, device_types.count()))
+    chunk_rows = min(CHUNK_SIZE, reports_per_chunk * every)
+    chunks = numbered.withColumn("chunk", floor_div(F.col("total") - 1, chunk_rows))
+
+    every_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count // chunk_rows)))
+    slots = device_types.select(F.col("id").alias("device_type_id"), every_chunk.alias("chunk"))
+    sizes = slots.join(chunks.groupBy(*slots.columns).count(), slots.columns, "left")
+    in_order = Window.partitionBy("device_type_id").orderBy("chunk")
+    earlier = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    openings = sizes.withColumn("count", F.zeroifnull(earlier))
+
+    listed = numbered.select("total", "report", F.lit("").alias("by_type")).schema.toNullable()
+    return chunks.groupBy("chunk").cogroup(openings.groupBy("chunk")).applyInArrow(_listed, listed)
+
+
+def _listed(readings: pa.Table, openings: pa.Table) -> pa.Table:
+    openings = openings.sort_by("device_type_id")
+    ids = openings["device_type_id"].to_numpy()
+    reports = readings.filter(readings["report"].is_valid()).sort_by("total")
+
+    # A last row takes the readings that come after the chunk's final report.
+    arrivals = np.zeros((len(reports) + 1, len(ids)), dtype=np.int64)
+    next_report = np.searchsorted(reports["total"], readings["total"])
+    np.add.at(arrivals, (next_report, np.searchsorted(ids, readings["device_type_id"])), 1)
+    counts = openings["count"].to_numpy() + arrivals[:-1].cumsum(axis=0)
+
+    template = " ".join(f"id{type_id} %d" for type_id in ids)
+    by_type = pa.array([template % tuple(row) for row in counts.tolist()], pa.string())
+    return reports.select(["total", "report"]).append_column("by_type", by_type)

@@ -15,7 +15,8 @@ TYPE_COUNTS = """
 
 READING_SUMMARY_LINE = f"""
     SELECT *, printf(
-               'за 0 секунд отправил %d событий, темп около %.1f, влажность около %.1f, по типам %s',
+               'за 0 секунд отправил %d событий, темп около %.1f, '
+               || 'влажность около %.1f, по типам %s',
                total, avg_temperature, avg_humidity, by_type) AS line
     FROM (
         SELECT count(*) AS total,

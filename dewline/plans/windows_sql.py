@@ -12,7 +12,7 @@ WINDOW_AGGREGATES_HOURLY = f"SELECT * FROM {aggregated('sensor_readings', unit='
 
 WINDOW_ROLLUP_LEVELS = f"""
     SELECT window_minutes,
-           time_bucket(to_minutes(window_minutes), event_time, TIMESTAMP '1970-01-01') AS window_start,
+           time_bucket(to_minutes(window_minutes), event_time, TIMESTAMP 'epoch') AS window_start,
            all_types, if(all_types, '*', device_type) AS device_type, {FIGURES}
     FROM {named("sensor_readings")},
          unnest([5, 60, 1440]) sizes(window_minutes), unnest([false, true]) scopes(all_types)

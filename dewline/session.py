@@ -5,13 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A micro-batch runs several plans, which Spark's 100 entries would have compiled every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a UTC session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("dewline")
-    builder = builder.config(map={"spark.ui.enabled": "false", **(options or {})})
+    builder = builder.config(map={**_SESSION_DEFAULTS, **(options or {})})
     if master:
         builder = builder.master(master)
     return use_utc(builder.getOrCreate())
@@ -28,6 +34,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those options that the session does not set itself."""

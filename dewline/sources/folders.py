@@ -5,47 +5,43 @@ import uuid
 from collections.abc import Callable
 from contextlib import closing
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dewline.session import is_local
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A new path under the shared folder that `spark.checkpoint.dir` names."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dewline-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a shared table that outlives executors, but not the application."""
-    spark = rows.sparkSession
-    folder = work_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    files, path = _locate(spark, folder)
-    files.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
 
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new path under the shared folder, for the output of a job that was given no other."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
-def replace_partitions(rows: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write a Parquet table, replacing the partitions that `rows` covers and keeping the others.
 
-    Rebalancing gathers a small partition in one file and splits a large one among many tasks.
-    """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, empty folder that goes away when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
 
 
-def on_dates_of(rows: DataFrame, date_column: str) -> Column:
-    """A filter for the dates that occur in `rows`, with which other partitions are never read."""
-    dates = [row[0] for row in rows.select(date_column).distinct().collect()]
-    return F.col(date_column).isin(dates)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a shared table that outlives executors, but not the application."""
+    spark = rows.sparkSession
+    table = f"{scratch_folder(spark, shared_folder(spark))}/rows"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def write_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:

@@ -9,29 +9,38 @@ from dewline.sources import folders
 from dewline.sources.tables import stream_files
 from dewline.sources.topics import FolderTopic
 
+# A row group cannot be split, so small ones let all cores share the decoding of a delivery.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 class Replay:
-    """All of `messages`, cut into deliveries that can be released into `topic` one at a time."""
+    """All of `messages`, cut into deliveries that can be released into a topic one at a time.
+
+    The topic lies in the job's `folder`. Deliveries that it already has are not played again.
+    """
 
-    def __init__(self, messages: DataFrame, delivery: Column):
-        self._spark = messages.sparkSession
-        folder = folders.work_folder(self._spark, "replay")
-        self._waiting = f"{folder}/waiting"
-        self.topic = FolderTopic(folders.ensure(self._spark, f"{folder}/topic"), "parquet")
+    def __init__(self, messages: DataFrame, delivery: Column, folder: str):
+        self._spark = spark = messages.sparkSession
+        self.topic = FolderTopic(folders.ensure(spark, f"{folder}/replayed"), "parquet")
+        self._waiting = f"{folders.scratch_folder(spark, folder)}/waiting"
         writer = messages.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.parquet(self._waiting)
-        self.deliveries = folders.partition_values(self._spark, self._waiting, "delivery")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting)
+        self.deliveries = [
+            name
+            for name in folders.partition_values(spark, self._waiting, "delivery")
+            if not folders.exists(spark, f"{self.topic.path}/{name}")
+        ]
 
     @classmethod
-    def by_date(cls, messages: DataFrame) -> "Replay":
+    def by_date(cls, messages: DataFrame, folder: str) -> "Replay":
         """One delivery per date of arrival, named yyyy-MM-dd."""
-        return cls(messages, F.to_date("broker_time"))
+        return cls(messages, F.to_date("broker_time"), folder)
 
     @classmethod
-    def split_at(cls, messages: DataFrame, time: str) -> "Replay":
+    def split_at(cls, messages: DataFrame, time: str, folder: str) -> "Replay":
         """The deliveries "earlier", of what arrived before `time`, and "later"."""
         earlier = F.col("broker_time") < instant(time)
-        return cls(messages, F.when(earlier, "earlier").otherwise("later"))
+        return cls(messages, F.when(earlier, "earlier").otherwise("later"), folder)
 
     def stream(self) -> DataFrame:
         """The released messages as a stream from the beginning."""

@@ -6,6 +6,8 @@ from dewline import schemas
 from dewline.session import use_utc
 from dewline.sources import folders
 
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 class Tables:
     """The tables in a data folder, each a Parquet file or folder named `<table>.parquet`."""
@@ -34,13 +36,16 @@ class Tables:
         """The submitted lists of types to insert or rename."""
         return self._read("device_type_loads", schemas.TYPE_LOADS)
 
-    def message_stream(self) -> DataFrame:
-        """The retained input topic as a stream, all of it waiting at the start."""
-        return stream_files(self.spark, self.path("sensor_messages"), schemas.MESSAGES)
+    def message_stream(self, at_once: bool = False) -> DataFrame:
+        """The retained input topic as a stream, in micro-batches of bounded size.
+
+        Files are in no order of time, so a job with a watermark must take them `at_once`.
+        """
+        return stream_files(self.spark, self.path("sensor_messages"), schemas.MESSAGES, at_once)
 
-    def reading_stream(self) -> DataFrame:
-        """The reading archive as a stream, all of it waiting at the start."""
-        return stream_files(self.spark, self.path("sensor_readings"), schemas.READINGS)
+    def reading_stream(self, at_once: bool = False) -> DataFrame:
+        """The reading archive as a stream, in micro-batches of bounded size or `at_once`."""
+        return stream_files(self.spark, self.path("sensor_readings"), schemas.READINGS, at_once)
 
     def _read(self, table: str, schema: str, spread: bool = False) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(self.path(table))
@@ -48,10 +53,13 @@ class Tables:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: str, at_once: bool = True, file_format: str = "parquet"
 ) -> DataFrame:
     """Stream a single file, or all files that are or will be anywhere under a folder."""
     reader = spark.readStream.format(file_format).schema(schema)
+    if not at_once:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     if not folders.is_file(spark, path):
         return reader.option("recursiveFileLookup", "true").load(path)
     # The file source takes a folder or a pattern, so one file is named by a pattern.

@@ -81,7 +81,8 @@ class FolderTopic:
         return self._messages(reader.load(self._opened(spark)))
 
     def stream(self, spark: SparkSession, start: Start, state_folder: str) -> DataFrame:
-        rows = stream_files(spark, self._opened(spark), self._schema(), self.file_format)
+        path = self._opened(spark)
+        rows = stream_files(spark, path, self._schema(), file_format=self.file_format)
         backlog = VersionedTable(spark, f"{state_folder}/backlog", "file string")
         if start == "latest" and not folders.exists(spark, state_folder):
             backlog.commit(self._present_files(spark))

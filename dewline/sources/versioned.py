@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.sources import folders
 
+MAX_FILE_ROWS = 20_000_000
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -18,8 +20,8 @@ class VersionedTable:
     table while it writes the next version, a failed run leaves the last version readable, and a
     micro-batch that commits under its own number can be redone without effect.
 
-    With `partition_by`, a version holds only the partitions that it replaces, each in few files
-    that are sorted by `sort_by`.
+    With `partition_by`, a version replaces the partitions that it has rows for and keeps the
+    others. Each is written in few files of bounded size, sorted by `sort_by`.
     """
 
     spark: SparkSession
@@ -27,7 +29,6 @@ class VersionedTable:
     schema: StructType | str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
-    max_file_rows: int = 20_000_000
 
     def versions(self) -> list[int]:
         """The committed version numbers, ascending."""
@@ -37,14 +38,15 @@ class VersionedTable:
         """Store `rows` as the given version, unless it exists, or else as the next one."""
         if version is None:
             version = max(self.versions(), default=0) + 1
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._columns])
+        rows = rows.to(self._columns)
         if self.partition_by:
+            # Rebalancing gathers a small partition in one task and shares a large one among many.
             gathered = rows.hint("rebalance", self.partition_by)
             in_order = gathered.sortWithinPartitions(self.partition_by, *self.sort_by)
             writer = in_order.write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer = writer.option("maxRecordsPerFile", self.max_file_rows)
+        writer = writer.option("maxRecordsPerFile", MAX_FILE_ROWS)
         folders.write_once(self.spark, self.folder, f"version={version}", writer.parquet)
         return version
 
@@ -54,30 +56,45 @@ class VersionedTable:
 
     def read_all(self) -> DataFrame:
         """The rows of all versions together, for tables that are used as a log."""
-        return self._scan([self._location(version) for version in self.versions()])
+        return self._scan([self.folder] if folders.exists(self.spark, self.folder) else [])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version; empty if there is none."""
-        if self.partition_by:
-            return self._scan(self._latest_partitions(before))
-        candidates = self.versions() if before is None else range(before)
-        for version in reversed(candidates):
+        if self.partition_by or before is None:
+            return self._scan(list(dict(self._pieces(before)).values()))
+        # A stream mostly wants its previous batch, and need not list thousands of others for that.
+        for version in reversed(range(before)):
             if folders.exists(self.spark, self._location(version)):
                 return self.read(version)
         return self._scan([])
 
+    def superseded(self, before: int | None = None) -> list[str]:
+        """The folders that `latest` no longer reads. Removing them is left to the table's owner."""
+        pieces = self._pieces(before)
+        in_use = dict(pieces)
+        return [location for partition, location in pieces if in_use[partition] != location]
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that `rows` fall in, with which no others are read."""
+        values = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        return F.col(self.partition_by).isin(values)
+
     @cached_property
     def _columns(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-
-    def _latest_partitions(self, before: int | None) -> list[str]:
-        newest = {}
-        for version in self.versions():
-            if before is None or version < before:
-                location = self._location(version)
-                for value in folders.partition_values(self.spark, location, self.partition_by):
-                    newest[value] = f"{location}/{self.partition_by}={value}"
-        return list(newest.values())
+        declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return declared.toNullable()
+
+    def _pieces(self, before: int | None) -> list[tuple[str, str]]:
+        """Partition and folder of all that was written, oldest first."""
+        versions = [version for version in self.versions() if before is None or version < before]
+        locations = map(self._location, versions)
+        if not self.partition_by:
+            return [("", location) for location in locations]
+        return [
+            (value, f"{location}/{self.partition_by}={value}")
+            for location in locations
+            for value in folders.partition_values(self.spark, location, self.partition_by)
+        ]
 
     def _location(self, version: int) -> str:
         return f"{self.folder}/version={version}"
@@ -85,6 +102,6 @@ class VersionedTable:
     def _scan(self, locations: list[str]) -> DataFrame:
         if not locations:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._columns]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(self._columns).option("basePath", self.folder)
         return reader.parquet(*locations).select(*self._columns.names)

@@ -44,7 +44,8 @@ def watch_silence(
         # No pause within a period of the limit's length is too long, so its two ends are enough.
         period = floor_time("broker_time", minutes * MINUTE)
         by_period = decode(batch).groupBy("device_type_id", period.alias("period"))
-        return by_period.agg(F.min("broker_time").alias("first"), F.max("broker_time").alias("last"))
+        arrival = F.col("broker_time")
+        return by_period.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
 
     def advance(activity: DataFrame, batch_id: int) -> None:
         bounds = activity.agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).first()
@@ -80,8 +81,8 @@ def stream_silence_alerts(
 ) -> DataFrame:
     """Replay the messages day by day, and return the silences that ended or still last."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_date(tables.messages())
     folder = out or work_folder(spark, "silence-alerts")
+    replay = Replay.by_date(tables.messages(), folder)
     return watch_silence(replay.stream(), tables.device_types(), folder, minutes).finish(replay)
 
 
@@ -105,7 +106,8 @@ def _as_short_runs(windows: DataFrame) -> DataFrame:
     for measure, figure in _CHECKED_FIGURES.items():
         value, (low, high) = F.col(figure), NOMINAL[measure]
         side = F.when(value > high, "high").when(value < low, "low").otherwise("within")
-        checks.append(F.struct(F.lit(measure).alias("measure"), side.alias("side"), value.alias("peak")))
+        check = F.struct(F.lit(measure).alias("measure"), side.alias("side"), value.alias("peak"))
+        checks.append(check)
     runs = windows.select(
         "device_type",
         F.inline(F.array(*checks)),
@@ -135,7 +137,7 @@ def stream_range_alerts(spark: SparkSession, data_dir: str, out: str | None = No
     """Stream the messages through the range check, and return the cleared and the open alerts."""
     tables = Tables(spark, data_dir)
     folder = out or work_folder(spark, "range-alerts")
-    return watch_ranges(tables.message_stream(), tables.device_types(), folder).finish()
+    return watch_ranges(tables.message_stream(at_once=True), tables.device_types(), folder).finish()
 
 
 def _log_alerts(kind: str, alerts: DataFrame) -> None:

@@ -9,7 +9,8 @@ STREAM_SILENCE_ALERTS = f"""
         SELECT id, (SELECT min(broker_time) FROM sensor_messages) FROM device_types),
     pauses AS (
         SELECT device_type_id, broker_time AS silent_from,
-               lead(broker_time) OVER (PARTITION BY device_type_id ORDER BY broker_time) AS resumed_at,
+               lead(broker_time) OVER (
+                   PARTITION BY device_type_id ORDER BY broker_time) AS resumed_at,
                epoch_us(coalesce(resumed_at, (SELECT max(broker_time) FROM sensor_messages)))
                - epoch_us(broker_time) AS pause
         FROM signs)

@@ -20,7 +20,7 @@ ANOMALY_THRESHOLD = 13.82
 
 def fit_climate_models(readings: DataFrame, device_types: DataFrame) -> DataFrame:
     """For every known id a `model` of means and covariance, null if its readings allow none."""
-    plausible = readings.where(is_plausible("temperature") & is_plausible("humidity"))
+    plausible = readings.where(is_plausible(*MEASURES))
     covariance = F.covar_pop(*MEASURES)
     model = F.struct(
         *[F.avg(name).alias(f"{name}_mean") for name in MEASURES],
@@ -42,7 +42,7 @@ def fit_climate_models(readings: DataFrame, device_types: DataFrame) -> DataFram
 def score_readings(
     readings: DataFrame, models: DataFrame, threshold: float = ANOMALY_THRESHOLD
 ) -> DataFrame:
-    """Add the squared Mahalanobis distance as `score` to known types' readings with both measures."""
+    """Add the squared Mahalanobis distance as `score` to complete readings of known types."""
     model = F.col("model")
     warmer, damper = (F.col(name) - model[f"{name}_mean"] for name in MEASURES)
     temperature_variance, humidity_variance = (model[f"{name}_variance"] for name in MEASURES)

@@ -12,7 +12,7 @@ from dewline.operators.decode import decode
 from dewline.operators.loads import upsert
 from dewline.operators.lookup import Lookup, of_known_types, type_names
 from dewline.schemas import ARRIVAL_ORDER, MEASURES, WINDOW_KEY
-from dewline.sources.folders import on_dates_of, work_folder
+from dewline.sources.folders import work_folder
 from dewline.sources.replay import Replay
 from dewline.sources.tables import Tables
 from dewline.sources.versioned import VersionedTable
@@ -47,7 +47,7 @@ def keep_quantiles(
     percents: Sequence[int] = (5, 50, 95),
     accuracy: int = 1000,
 ) -> Running:
-    """Keep quantiles per known type and measure, within 1/`accuracy` in rank, from small sketches."""
+    """Keep quantiles per known type and measure, from sketches within 1/`accuracy` in rank."""
     readings = of_known_types(decode(messages), device_types)
     values = readings.unpivot("device_type_id", list(MEASURES), "measure", "value").dropna()
     fractions = [percent / 100 for percent in percents]
@@ -61,7 +61,9 @@ def keep_quantiles(
     return _keep_upserted(rows.select(*keys, "value_count", "estimate"), keys, folder)
 
 
-def stream_approx_quantiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_approx_quantiles(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Stream the messages into the table of running quantiles, and return the table."""
     tables = Tables(spark, data_dir)
     folder = out or work_folder(spark, "quantiles")
@@ -89,7 +91,7 @@ def keep_window_aggregates(messages: DataFrame, device_types: DataFrame, folder:
 
     def merge(cells: DataFrame, batch_id: int) -> None:
         cell_log.commit(cells, batch_id)
-        touched_dates = on_dates_of(cells, "window_date")
+        touched_dates = table.partitions_of(cells)
         touched = Lookup(cells.select(*WINDOW_KEY).distinct(), WINDOW_KEY)
         all_cells = touched.join(cell_log.read_all().where(touched_dates), "left_semi")
         fresh = aggregates.summarize(all_cells, WINDOW_KEY, {"last_delivery": F.max})
@@ -112,8 +114,8 @@ def keep_window_aggregates(messages: DataFrame, device_types: DataFrame, folder:
 def stream_window_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replay the messages day by day into the self-correcting aggregate table, and return it."""
     tables = Tables(spark, data_dir)
-    replay = Replay.by_date(tables.messages())
     folder = out or work_folder(spark, "window-upsert")
+    replay = Replay.by_date(tables.messages(), folder)
     return keep_window_aggregates(replay.stream(), tables.device_types(), folder).finish(replay)
 
 

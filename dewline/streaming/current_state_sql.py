@@ -7,7 +7,8 @@ STREAM_LATEST_READINGS = f"""
            count(*) OVER (PARTITION BY device_type_id) AS events_count
     FROM {named(DECODED)}
     QUALIFY events_count = row_number() OVER (
-        PARTITION BY device_type_id ORDER BY event_time, broker_time, topic_partition, topic_offset)"""
+        PARTITION BY device_type_id
+        ORDER BY event_time, broker_time, topic_partition, topic_offset)"""
 
 STREAM_WINDOW_UPSERT = f"""
     SELECT minute_start AS window_start, strftime(minute_start, '%H:%M') AS window_time,

@@ -11,10 +11,10 @@ from dewline.functions.measures import unsigned_zero
 from dewline.operators.aggregates import has_id_and_time
 from dewline.operators.decode import decode
 from dewline.operators.lookup import enrich
-from dewline.schemas import MEASURES, MESSAGE_KEY, READING_FIELDS
-from dewline.sources import folders
+from dewline.schemas import MEASURES, READING_FIELDS
 from dewline.sources.folders import materialize, work_folder
 from dewline.sources.tables import Tables
+from dewline.sources.versioned import VersionedTable
 from dewline.streaming import runner
 from dewline.streaming.runner import Running
 
@@ -38,38 +38,19 @@ def stream_enrich_readings(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def land_messages(messages: DataFrame, folder: str) -> Running:
-    """Land each message exactly once: as a typed reading in the archive, or else in the quarantine.
-
-    Under its date, each micro-batch has a partition of its own, which it replaces if it is redone.
-    """
+    """Land each message exactly once: as a typed reading in `archive`, or else in `quarantine`."""
+    spark = messages.sparkSession
+    archive = VersionedTable(spark, f"{folder}/archive", _ARCHIVED, partition_by="event_date")
+    quarantine = VersionedTable(spark, f"{folder}/quarantine", schemas.MESSAGES)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("delivery", F.lit(runner.delivery_name(batch, batch_id)))
-        readings = rows.where(has_id_and_time()).drop("payload")
-        dated = readings.withColumn("event_date", F.to_date("event_time"))
-        folders.replace_partitions(dated, f"{folder}/archive", "event_date", "delivery")
-        rejects = rows.where(~has_id_and_time()).drop(*READING_FIELDS)
-        folders.replace_partitions(rejects, f"{folder}/quarantine", "delivery")
-
-    rejected_payload = F.when(~has_id_and_time(), F.col("payload")).alias("payload")
-    decoded = decode(messages).select(*MESSAGE_KEY, "broker_time", *READING_FIELDS, rejected_payload)
-    query = runner.start_batches(decoded, folder, land)
-    return Running(query, lambda: archived(messages.sparkSession, folder))
-
-
-def archived(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings that `land_messages` has landed in `folder`."""
-    return _landed(spark, f"{folder}/archive", _ARCHIVED)
-
-
-def quarantined(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that `land_messages` has set aside in `folder`."""
-    return _landed(spark, f"{folder}/quarantine", schemas.MESSAGES)
-
+        readings = batch.where(has_id_and_time())
+        archive.commit(readings.withColumn("event_date", F.to_date("event_time")), batch_id)
+        quarantine.commit(batch.where(~has_id_and_time()).hint("rebalance"), batch_id)
 
-def _landed(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    reader = spark.read.schema(f"{schema}, delivery string")
-    return reader.parquet(folders.ensure(spark, location)).drop("delivery")
+    rejected_payload = F.when(~has_id_and_time(), F.col("payload"))
+    decoded = decode(messages).withColumn("payload", rejected_payload)
+    return Running(runner.start_batches(decoded, folder, land), archive.read_all)
 
 
 def stream_ingest_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -104,5 +85,5 @@ def stream_dedupe_messages(
     spark: SparkSession, data_dir: str, remember: str = "2 days", out: str | None = None
 ) -> DataFrame:
     """Pass each distinct reading of the message stream on once, and return those passed on."""
-    readings = without_retries(Tables(spark, data_dir).message_stream(), remember)
+    readings = without_retries(Tables(spark, data_dir).message_stream(at_once=True), remember)
     return runner.start_table(readings, out or work_folder(spark, "distinct-readings")).finish()

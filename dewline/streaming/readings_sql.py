@@ -2,7 +2,7 @@
 
 from dewline.operators.definitions_sql import DECODED
 
-STREAM_RAW_SOURCE = "SELECT topic_partition, topic_offset, broker_time, payload FROM sensor_messages"
+STREAM_RAW_SOURCE = "SELECT * FROM sensor_messages"
 
 STREAM_ENRICH_READINGS = f"""
     SELECT event_time, temperature, humidity, type_name AS device_type

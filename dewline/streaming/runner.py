@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewline.session import default_options, is_local
-from dewline.sources import folders
 from dewline.sources.replay import Replay
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -77,7 +76,8 @@ def start_table(stream: DataFrame, folder: str) -> Running:
 
 def await_first_trigger(query: StreamingQuery) -> None:
     """Wait until the query has looked at its source once, or has ended."""
-    while query.isActive and query.status["message"].startswith(("Initializing", "Getting offsets")):
+    starting = ("Initializing", "Getting offsets")
+    while query.isActive and query.status["message"].startswith(starting):
         time.sleep(_POLL_SECONDS)
 
 

@@ -72,7 +72,8 @@ def emit_sessions(
             cached(_session_bounds(pieces, gap)) as bounds,
             cached(_by_session(pieces, bounds)) as sessions,
         ):
-            ended_sessions.commit(aggregates.summarize(sessions.where(ended), _SESSION_KEY), batch_id)
+            summaries = aggregates.summarize(sessions.where(ended), _SESSION_KEY)
+            ended_sessions.commit(summaries, batch_id)
             open_cells.commit(sessions.where(~ended), batch_id)
 
     query = runner.start_batches(messages, folder, advance, reduce=to_cells)
@@ -102,7 +103,8 @@ def _session_bounds(pieces: DataFrame, gap: int) -> DataFrame:
 
 
 def _by_session(pieces: DataFrame, bounds: DataFrame) -> DataFrame:
-    in_sessions = Lookup(bounds, ["device_type", "piece"]).join(pieces.drop("first_time", "last_time"))
+    unbounded = pieces.drop("first_time", "last_time")
+    in_sessions = Lookup(bounds, ["device_type", "piece"]).join(unbounded)
     return merge_cells(in_sessions, _SESSION_KEY, aggregates.TEMPERATURE_TOTALS)
 
 
@@ -112,4 +114,5 @@ def stream_reporting_sessions(
     """Stream the messages into sessions, and return the aggregates of those that have ended."""
     tables = Tables(spark, data_dir)
     folder = out or work_folder(spark, "sessions")
-    return emit_sessions(tables.message_stream(), tables.device_types(), folder, gap_minutes).finish()
+    messages = tables.message_stream(at_once=True)
+    return emit_sessions(messages, tables.device_types(), folder, gap_minutes).finish()

@@ -23,7 +23,7 @@ _DELIVERY_AGGREGATES = (
 
 
 def aggregate_deliveries(messages: DataFrame, store: TypeStore, folder: str) -> Running:
-    """Aggregate each micro-batch by arrival date and the names that the store holds at that time."""
+    """Aggregate each micro-batch by arrival date and the names that the store then holds."""
     results = VersionedTable(messages.sparkSession, f"{folder}/aggregates", _DELIVERY_AGGREGATES)
 
     def to_cells(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_type_refresh(spark: SparkSession, data_dir: str, out: str | None = No
     store = FolderTypeStore(spark, f"{folder}/device_types")
     store.create_if_absent(tables.device_types())
     accepted, _ = split_loads(tables.type_loads())
-    replay = Replay.by_date(tables.messages())
+    replay = Replay.by_date(tables.messages(), folder)
 
     running = aggregate_deliveries(replay.stream(), store, folder)
     with runner.stopping(running.query):

@@ -50,7 +50,8 @@ ODD_PAYLOADS = [
 ]
 
 _IDS = [-4, 1, 1, 1, 2, 3, 7, 7, 7, 7, 7, 9, 10, 11, 12, BIG_ID, BIG_ID - 1, 50, 51, None]
-_ODD_MEASURES = [None, math.nan, math.inf, 1e12, 999999999999.25, -0.0, -0.04, 0.0499995, 85.0, -127.0]
+_UNUSABLE = [None, math.nan, math.inf, 1e12]
+_ODD_MEASURES = [*_UNUSABLE, 999999999999.25, -0.0, -0.04, 0.0499995, 85.0, -127.0]
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -73,7 +74,7 @@ def _measure(chance: random.Random, low: float, high: float) -> float | None:
 def _readings(chance: random.Random) -> list[tuple]:
     busy = [at(f"2025-03-{day} 23:50:00") for day in (27, 28, 29, 30, 31)]
     busy += [at("1969-12-31 23:50:00"), at("2036-02-07 06:20:00")]
-    times = [chance.choice(busy) + timedelta(seconds=15 * chance.randrange(120)) for _ in range(900)]
+    times = [chance.choice(busy) + timedelta(minutes=chance.randrange(120) / 4) for _ in range(900)]
     times += [at("2025-03-28 00:00") + timedelta(days=chance.uniform(0, 6)) for _ in range(2500)]
     times += [None] * 20
     rows = [

@@ -16,7 +16,6 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,4 +1,4 @@
-"""A stand-in for the Kafka connector, made up for the tests: its columns, but a file for a broker."""
+"""A stand-in for the Kafka connector, made up for the tests: its columns, with a file as broker."""
 
 import json
 from datetime import UTC, datetime

@@ -18,7 +18,7 @@ from tests.builders import arriving, at, on_data, payload, rows
 
 def test_published_readings_read_back_unchanged(spark, awkward_dir):
     def as_sent(type_id, time, *measures):
-        finite = [None if value is None or not math.isfinite(value) else value for value in measures]
+        finite = [x if x is not None and math.isfinite(x) else None for x in measures]
         return (type_id, time and time.isoformat(timespec="milliseconds"), *finite)
 
     expected = Counter(as_sent(*reading) for reading in rows(Tables(spark, awkward_dir).readings()))
@@ -46,7 +46,8 @@ def test_consumer_restores_dates_and_drops_redeliveries(spark, make_tables):
         ("23:59:00", message("23:59")),
         ("12:00:00", "not a message"),
     )
-    assert rows(outputs.consume_aggregates(Tables(spark, make_tables(messages=topic)).messages())) == [
+    published = Tables(spark, make_tables(messages=topic)).messages()
+    assert rows(outputs.consume_aggregates(published)) == [
         (at("2025-04-02 23:59"), "23:59", "", 1.5, None, 2),
         (at("2025-04-03 23:59"), "23:59", "", 1.5, None, 1),
     ]
@@ -55,17 +56,19 @@ def test_consumer_restores_dates_and_drops_redeliveries(spark, make_tables):
 def test_backfill_replaces_its_dates_and_keeps_the_others(spark, make_tables, folder):
     def backfill(*times):
         sent = arriving(*[("12:00", payload(1, time)) for time in times])
-        return rows(storage.window_backfill(spark, make_tables(messages=sent), folder), "window_start")
+        stored = storage.window_backfill(spark, make_tables(messages=sent), folder)
+        return [start for (start,) in rows(stored, "window_start")]
 
     backfill("2025-04-01 10:00", "2025-04-02 10:00")
     for _ in range(2):
-        assert backfill("2025-04-02 11:00") == [(at("2025-04-01 10:00"),), (at("2025-04-02 11:00"),)]
+        assert backfill("2025-04-02 11:00") == [at("2025-04-01 10:00"), at("2025-04-02 11:00")]
 
 
 def test_restating_gives_the_new_aggregates_and_can_be_repeated(spark, make_tables, folder):
     older = arriving(("12:00", payload(2, "2025-04-01 10:00")))
     sent = arriving(*[("12:00", payload(type_id, "10:00")) for type_id in (1, 2, 3, 8)])
-    data_dir = make_tables(messages=sent, loads=[(1, at("00:00"), 2, "Loft"), (1, at("00:00"), 8, "New")])
+    loads = [(1, at("00:00"), 2, "Loft"), (1, at("00:00"), 8, "New")]
+    data_dir = make_tables(messages=sent, loads=loads)
     storage.window_backfill(spark, make_tables(messages=older), folder)
     storage.window_backfill(spark, data_dir, folder)
 
@@ -75,9 +78,10 @@ def test_restating_gives_the_new_aggregates_and_can_be_repeated(spark, make_tabl
         ("Loft", "update"),
         ("New", "insert"),
     ]
-    storage.apply_changes(changes, folder)
+    stored = storage.aggregate_table(spark, folder)
+    storage.apply_changes(changes, stored)
     assert storage.restate_after_type_loads(spark, data_dir, folder).isEmpty()
-    assert rows(storage.stored_aggregates(spark, folder), "window_date", "device_type", "events_count") == [
+    assert rows(stored.latest(), "window_date", "device_type", "events_count") == [
         (date(2025, 4, 1), "Cellar", 1),
         (date(2025, 4, 3), "Loft", 2),
         (date(2025, 4, 3), "New", 1),
@@ -86,7 +90,11 @@ def test_restating_gives_the_new_aggregates_and_can_be_repeated(spark, make_tabl
 
 
 def test_compaction_merges_into_the_existing_archive(spark, make_tables, folder):
-    stored = [(1, at("10:00"), 0.0, math.nan), (1, at("2025-04-01 10:00"), 1.0, 2.0), (1, None, 3.0, 4.0)]
+    stored = [
+        (1, at("10:00"), 0.0, math.nan),
+        (1, at("2025-04-01 10:00"), 1.0, 2.0),
+        (1, None, 3.0, 4.0),
+    ]
     storage.archive_compaction(spark, make_tables(readings=stored), folder)
     sent = arriving(("12:00", payload(1, "10:00", -0.0, None)), ("12:00", payload(9, "11:00")))
     for _ in range(2):
@@ -116,9 +124,12 @@ def test_quarantining_again_adds_nothing(spark, awkward_dir, folder):
 
 def test_census_counts_a_repeated_field_once(spark, make_tables):
     long_note = json.dumps({"note": '\\"' * 30_000})
-    data_dir = make_tables(messages=arriving(("12:00", '{"a": 1, "a": 1e400}'), ("12:00", long_note)))
-    census = messages.payload_field_census(spark, data_dir)
-    assert rows(census, "field_name", "json_kind", "messages") == [("a", "number", 1), ("note", "string", 1)]
+    sent = arriving(("12:00", '{"a": 1, "a": 1e400}'), ("12:00", long_note))
+    census = messages.payload_field_census(spark, make_tables(messages=sent))
+    assert rows(census, "field_name", "json_kind", "messages") == [
+        ("a", "number", 1),
+        ("note", "string", 1),
+    ]
 
 
 def test_settings_change_sizes_intervals_and_view_names(spark, make_tables):
@@ -134,7 +145,8 @@ def test_settings_change_sizes_intervals_and_view_names(spark, make_tables):
 
 def test_approximate_median_is_within_one_percent_in_rank(spark, make_tables):
     busy = [(1, at("10:30"), 20.0, (number * 7919 % 60_000) / 1000) for number in range(60_000)]
-    quiet = [(2, at("10:30"), None, 40.0), (2, at("10:30"), 1.25, 50.0), (3, at("10:30"), 1.0, math.nan)]
+    quiet = [(2, at("10:30"), None, 40.0), (2, at("10:30"), 1.25, 50.0)]
+    quiet += [(3, at("10:30"), 1.0, math.nan)]
     result = rows(windows.approx_window_median(spark, make_tables(readings=busy + quiet)))
     assert result == [
         (at("10:00"), "Cellar", 1.3, pytest.approx(45, abs=5), 2, 2),
@@ -144,7 +156,8 @@ def test_approximate_median_is_within_one_percent_in_rank(spark, make_tables):
 
 
 def test_distinct_estimates_are_within_one_percent(spark, make_tables):
-    sent = [(0, n, at("22:00") + timedelta(seconds=n // 20), str(n % 90_000)) for n in range(200_000)]
+    start = at("22:00")
+    sent = [(0, n, start + timedelta(seconds=n // 20), str(n % 90_000)) for n in range(200_000)]
     sent += [(1, n, at("05:00"), text) for n, text in enumerate(["", "", "a", "A", "a ", None])]
     periods = defaultdict(list)
     for _, _, time, text in sent[:-1]:
@@ -161,7 +174,8 @@ def test_distinct_estimates_are_within_one_percent(spark, make_tables):
 def test_sample_draws_whole_messages_from_every_stratum(spark, data_dir, make_tables):
     everything = Tables(spark, data_dir).messages()
     strata = defaultdict(list)
-    for type_id, time, *message in rows(decode(everything), "device_type_id", *schemas.ARRIVAL_ORDER, "payload"):
+    decoded = rows(decode(everything), "device_type_id", *schemas.ARRIVAL_ORDER, "payload")
+    for type_id, time, *message in decoded:
         if type_id is not None:
             strata[type_id, time.date()].append(tuple(message))
 

@@ -7,6 +7,7 @@ import pytest
 
 from dewline import catalog
 from dewline.operators import lookup, quantiles
+from dewline.plans import totals
 from tests.builders import on_data
 from tests.comparison import assert_matches_sql
 
@@ -49,6 +50,7 @@ def test_result_is_the_same_in_many_slices_without_broadcasts(
     spark, awkward_dir, many_slices, monkeypatch, name
 ):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(totals, "CHUNK_SIZE", 7)
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
 
 

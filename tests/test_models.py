@@ -116,7 +116,8 @@ def test_change_points_see_through_the_daily_cycle(spark, make_tables):
     def temperature(number):
         return 20.0 + 8 * (number % 24 < 12) + 4 * (number >= 72)
 
-    readings = [(1, hour(n), temperature(n) + noise, None) for n in range(120) for noise in (-9, 0, 1)]
+    noises = (-9, 0, 1)
+    readings = [(1, hour(n), temperature(n) + noise, None) for n in range(120) for noise in noises]
     readings += [(1, hour(5), 85.0, None), (1, None, 20.0, None), (9, hour(1), 20.0, None)]
     readings += [(2, hour(2 * n), 50.0 * (n > 10), None) for n in range(23)]
     assert rows(temperature_change_points(spark, make_tables(readings=readings))) == [
@@ -174,7 +175,8 @@ def test_regimes_of_few_distinct_points(spark, make_tables, points):
 
 def error_ratio(result, actual, estimate, baseline):
     scored = result.dropna(subset=[actual, baseline])
-    return (scored[estimate] - scored[actual]).abs().sum() / (scored[baseline] - scored[actual]).abs().sum()
+    errors = scored[[estimate, baseline]].sub(scored[actual], axis="index").abs().sum()
+    return errors[estimate] / errors[baseline]
 
 
 @on_data("small", "medium")
@@ -194,7 +196,8 @@ def test_imputation_returns_every_reading_it_did_not_train_on(spark, awkward_dir
         SELECT device_type_id, event_time, temperature, h AS humidity, baseline_humidity
         FROM (SELECT *, if(humidity BETWEEN 0 AND 100, humidity, NULL) AS h,
                      event_time < '2025-04-01' AND h IS NOT NULL AS training,
-                     avg(h) FILTER (training) OVER (PARTITION BY device_type_id) AS baseline_humidity
+                     avg(h) FILTER (training) OVER (PARTITION BY device_type_id)
+                         AS baseline_humidity
               FROM sensor_readings WHERE {KNOWN} AND {PLAUSIBLE})
         WHERE NOT training"""
     assert_matches_sql(result.drop("estimated_humidity"), statement, awkward_dir)
@@ -219,7 +222,8 @@ def test_types_with_little_or_no_training(spark, make_tables):
         (1, at(f"2025-04-02 {n:02}:00"), 20.0, 21.5 if n == 15 else None, pytest.approx(20))
         for n in range(24)
     ]
-    suggestions = rows(device_type_classifier(spark, data_dir), "device_type_id", "known", "suggested_id")
+    classified = device_type_classifier(spark, data_dir)
+    suggestions = rows(classified, "device_type_id", "known", "suggested_id")
     assert suggestions == [(1, True, 1), (2, True, 1), (None, False, 1)]
     untrained = device_type_classifier(spark, make_tables(readings=readings[1:]))
     assert rows(untrained, "suggested_id") == [(None,)] * 3

@@ -77,13 +77,15 @@ def test_running_figures_cross_slices(spark, many_slices, keys):
     expected, seen = [], defaultdict(list)
     for key, position, value in data:
         earlier = seen[key if keys else None]
-        expected.append((position, sum(earlier), max(earlier, default=None), (earlier or [None])[-1]))
+        last = earlier[-1] if earlier else None
+        expected.append((position, sum(earlier), max(earlier, default=None), last))
         if value is not None:
             earlier.append(value)
 
     frame = spark.createDataFrame(chance.sample(data, len(data)), "key int, position int, x long")
     x = F.col("x")
-    scanned = OrderedRows(frame, keys, ["position"]).with_preceding(a=total(x), b=peak(x), c=latest(x))
+    ordered = OrderedRows(frame, keys, ["position"])
+    scanned = ordered.with_preceding(a=total(x), b=peak(x), c=latest(x))
     assert rows(scanned, "position", "a", "b", "c") == expected
     per_task = scanned.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in per_task) < len(data) / 2

@@ -35,13 +35,13 @@ from tests.builders import arriving, at, on_data, payload, rows
 from tests.comparison import assert_matches_sql
 
 
-def half_days(spark, data_dir):
+def half_days(spark, data_dir, folder):
     half_day = F.date_format(floor_time("broker_time", 12 * HOUR), "yyyyMMddHH")
-    return Replay(Tables(spark, data_dir).messages(), half_day)
+    return Replay(Tables(spark, data_dir).messages(), half_day, folder)
 
 
-def one_by_one(spark, data_dir):
-    return Replay(Tables(spark, data_dir).messages(), F.col("topic_offset"))
+def one_by_one(spark, data_dir, folder):
+    return Replay(Tables(spark, data_dir).messages(), F.col("topic_offset"), folder)
 
 
 def with_restarts(replay, start):
@@ -91,22 +91,24 @@ def test_cuts_restarts_and_redone_batches_change_nothing(
     spark, data_dir, folder, every_batch_twice, start, statement
 ):
     types = Tables(spark, data_dir).device_types()
-    *_, result = with_restarts(half_days(spark, data_dir), lambda stream: start(stream, types, folder))
+    replay = half_days(spark, data_dir, folder)
+    *_, result = with_restarts(replay, lambda stream: start(stream, types, folder))
     assert_matches_sql(result, statement, data_dir)
 
 
-def test_redone_deliveries_are_merged_once(spark, awkward_dir, every_batch_twice):
-    result = current_state.stream_window_upsert(spark, awkward_dir)
-    assert_matches_sql(result, current_state_sql.STREAM_WINDOW_UPSERT, awkward_dir)
+def test_redone_deliveries_are_merged_once(spark, awkward_dir, folder, every_batch_twice):
+    for _ in range(2):
+        result = current_state.stream_window_upsert(spark, awkward_dir, folder)
+        assert_matches_sql(result, current_state_sql.STREAM_WINDOW_UPSERT, awkward_dir)
 
 
 def test_every_message_lands_exactly_once(spark, awkward_dir, folder, every_batch_twice):
-    replay = half_days(spark, awkward_dir)
+    replay = half_days(spark, awkward_dir, folder)
     *_, archive = with_restarts(replay, lambda stream: readings.land_messages(stream, folder))
     assert_matches_sql(archive, readings_sql.STREAM_INGEST_ARCHIVE, awkward_dir)
     others = Tables(spark, awkward_dir).messages().join(archive, list(schemas.MESSAGE_KEY), "anti")
-    assert rows(readings.quarantined(spark, folder)) == rows(others)
-    assert Path(folder, "archive", "event_date=2025-04-03").is_dir()
+    assert rows(spark.read.parquet(f"{folder}/quarantine").drop("version")) == rows(others)
+    assert Path(folder, "archive", "version=0", "event_date=2025-04-03").is_dir()
 
 
 def test_retries_are_remembered_across_restarts_but_not_forever(spark, make_tables, folder):
@@ -118,9 +120,10 @@ def test_retries_are_remembered_across_restarts_but_not_forever(spark, make_tabl
         ("13:00", payload(1, "13:00")),
         ("13:01", reset_clock),
     )
-    replay = one_by_one(spark, make_tables(messages=messages))
+    replay = one_by_one(spark, make_tables(messages=messages), folder)
     results = with_restarts(
-        replay, lambda stream: runner.start_table(readings.without_retries(stream, "1 hour"), folder)
+        replay,
+        lambda stream: runner.start_table(readings.without_retries(stream, "1 hour"), folder),
     )
     assert [result.count() for result in results] == [1, 2, 2, 3, 4]
 
@@ -134,9 +137,8 @@ def test_silence_is_reported_while_it_lasts(spark, make_tables, folder):
     )
     data_dir = make_tables(messages=messages, types=[(1, "Loft")])
     types = Tables(spark, data_dir).device_types()
-    results = with_restarts(
-        one_by_one(spark, data_dir), lambda stream: alerts.watch_silence(stream, types, folder)
-    )
+    replay = one_by_one(spark, data_dir, folder)
+    results = with_restarts(replay, lambda stream: alerts.watch_silence(stream, types, folder))
     assert [rows(result, "resumed_at", "silent_seconds") for result in results] == [
         [],
         [],
@@ -148,7 +150,7 @@ def test_silence_is_reported_while_it_lasts(spark, make_tables, folder):
 def test_a_straggler_joins_two_open_sessions_and_a_late_one_is_dropped(spark, make_tables, folder):
     times = ["10:00:00", "10:05:01", "10:05:00", "10:10:03", "10:04:00", "10:20:00"]
     data_dir = make_tables(messages=arriving(*[("12:00", payload(1, time)) for time in times]))
-    replay, types = one_by_one(spark, data_dir), Tables(spark, data_dir).device_types()
+    replay, types = one_by_one(spark, data_dir, folder), Tables(spark, data_dir).device_types()
     result = sessions.emit_sessions(replay.stream(), types, folder).finish(replay)
     assert rows(result, "first_time", "last_time", "events_count") == [
         (at("10:00:00"), at("10:05:01"), 3),
@@ -165,7 +167,7 @@ def test_running_quantiles_are_within_one_percent_in_rank(spark, data_dir, folde
             if reading[measure] is not None:
                 values[reading.device_type_id, measure].append(reading[measure])
 
-    replay = Replay.by_date(tables.messages())
+    replay = Replay.by_date(tables.messages(), folder)
     running = current_state.keep_quantiles(replay.stream(), tables.device_types(), folder)
     estimates = rows(running.finish(replay))
     assert len(estimates) == 3 * len(values)
@@ -187,11 +189,13 @@ def test_summary_is_reported_as_the_stream_advances(spark, make_tables, folder,
     inbox.publish(tables.readings())
     runner.drain(summary.query)
     assert [re.sub(r"^за \d+ секунд ", "", line) for line in caplog.messages] == [
-        f"отправил {2 * n} событий, темп около 22.3, влажность около 0.0, по типам id1 {n} id2 0 id3 0"
+        f"отправил {2 * n} событий, темп около 22.3, влажность около 0.0, "
+        f"по типам id1 {n} id2 0 id3 0"
         for n in (1, 2)
     ]
 
 
 def test_streamed_summary_equals_that_of_the_table(spark, awkward_dir):
-    streamed, whole = stream_running_summary(spark, awkward_dir), reading_summary_line(spark, awkward_dir)
+    streamed = stream_running_summary(spark, awkward_dir)
+    whole = reading_summary_line(spark, awkward_dir)
     assert rows(streamed.drop("line")) == rows(whole.drop("line"))

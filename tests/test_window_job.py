@@ -122,7 +122,8 @@ def test_a_delivery_redone_after_a_crash_leaves_no_duplicates(spark, settings, s
         job = WindowJob(spark, settings)
         job.run()
         assert emitted(job) == [("10:00", "Loft", 20.0, 40.0, 1), ("10:01", "Loft", 21.0, 20.0, 3)]
-        assert len(text_lines(settings.output.path)) == len(text_lines(f"{job.settings.folder}/lines")) == 2
+        assert len(text_lines(settings.output.path)) == 2
+        assert len(text_lines(f"{settings.folder}/lines")) == 2
 
 
 def test_an_endless_run_stops_on_request(spark, settings, send):
@@ -157,7 +158,7 @@ def test_a_resumed_job_refuses_another_window_length(spark, settings):
         WindowJob(spark, replace(settings, window_minutes=5)).run()
 
 
-@pytest.mark.parametrize("wrong", [{"window_minutes": 0}, {"watermark_seconds": -1}, {"start": "now"}])
+@pytest.mark.parametrize("wrong", [{"window_minutes": 0}, {"watermark_seconds": -1}, {"start": ""}])
 def test_settings_are_checked(settings, wrong):
     with pytest.raises(ValueError):
         replace(settings, **wrong)
