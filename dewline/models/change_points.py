@@ -7,11 +7,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.functions.clock import HOUR
 from dewline.functions.measures import MICROS
 from dewline.models.inputs import hourly_medians, plausible_temperatures
 from dewline.sources.tables import Tables
 
-_SEGMENTED = "device_type_id bigint, hour_start timestamp, median double, segment bigint"
+_SEGMENTED = "device_type_id bigint, hour bigint, median double, segment bigint"
 
 
 def temperature_change_points(
@@ -24,20 +25,20 @@ def temperature_change_points(
     """
 
     def segment(hours: pd.DataFrame) -> pd.DataFrame:
-        hours = hours.sort_values("hour_start")
-        usual = hours.groupby("hour_of_day")["middle_sum"].transform("median")
+        hours = hours.sort_values("hour")
+        usual = hours.groupby(hours["hour"] % 24)["middle_sum"].transform("median")
         # In quarters of a millionth, the difference of a median from a median of medians is whole.
         residuals = (2 * (hours["middle_sum"] - usual)).to_numpy(np.int64)
         ends = best_segment_ends(residuals, min_hours, penalty * (4 * MICROS) ** 2)
         numbers = np.searchsorted(ends, np.arange(len(hours)), side="right")
-        return hours[["device_type_id", "hour_start", "median"]].assign(segment=numbers)
+        return hours[["device_type_id", "hour", "median"]].assign(segment=numbers)
 
     medians = hourly_medians(plausible_temperatures(Tables(spark, data_dir)))
-    by_type = medians.withColumn("hour_of_day", F.hour("hour_start")).groupBy("device_type_id")
+    by_type = medians.drop("hour_start").groupBy("device_type_id")
     segments = by_type.applyInPandas(segment, _SEGMENTED).groupBy("device_type_id", "segment")
     return segments.agg(
-        F.min("hour_start").alias("first_hour"),
-        F.max("hour_start").alias("last_hour"),
+        F.timestamp_micros(F.min("hour") * HOUR).alias("first_hour"),
+        F.timestamp_micros(F.max("hour") * HOUR).alias("last_hour"),
         F.count("*").alias("hour_count"),
         F.avg("median").alias("mean_temperature"),
     ).drop("segment")

@@ -7,8 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import HOUR, floor_time
-from dewline.functions.measures import exact_sum
+from dewline.functions.measures import exact_sum, floor_div
 from dewline.models.inputs import hourly_medians, plausible_temperatures
 from dewline.sources.tables import Tables
 
@@ -29,14 +28,16 @@ def type_pair_correlation(spark: SparkSession, data_dir: str, min_hours: int = 2
     """
     tables = Tables(spark, data_dir)
     tiles = max(1, math.ceil(tables.device_types().count() / TILE_TYPES))
-    tiled = hourly_medians(plausible_temperatures(tables)).withColumns(
-        {
-            "tile": F.pmod(F.hash("device_type_id"), tiles),
-            "other_tile": F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))),
-        }
+    hours = hourly_medians(plausible_temperatures(tables))
+    tiled = hours.select(
+        "device_type_id",
+        "hour",
+        "middle_sum",
+        F.pmod(F.hash("device_type_id"), tiles).alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other_tile"),
     )
     products = tiled.groupBy(
-        floor_time("hour_start", TILE_HOURS * HOUR).alias("period"),
+        floor_div(F.col("hour"), TILE_HOURS).alias("period"),
         F.least("tile", "other_tile").alias("lower_tile"),
         F.greatest("tile", "other_tile").alias("upper_tile"),
     ).applyInPandas(_pair_sums, _PAIR_SUMS)
@@ -57,8 +58,8 @@ def type_pair_correlation(spark: SparkSession, data_dir: str, min_hours: int = 2
 def _pair_sums(hours: pd.DataFrame) -> pd.DataFrame:
     """The sums over shared hours for the pairs within one tile, or across two."""
     ids, first_row, row = np.unique(hours["device_type_id"], return_index=True, return_inverse=True)
-    column, hour_starts = pd.factorize(hours["hour_start"])
-    present = np.zeros((len(ids), len(hour_starts)), dtype=np.int64)
+    column, distinct_hours = pd.factorize(hours["hour"])
+    present = np.zeros((len(ids), len(distinct_hours)), dtype=np.int64)
     values = np.zeros_like(present)
     present[row, column] = 1
     values[row, column] = hours["middle_sum"]

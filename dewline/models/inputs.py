@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import HOUR, floor_time
-from dewline.functions.measures import MICROS, is_plausible, to_micros
+from dewline.functions.measures import MICROS, floor_div, is_plausible, to_micros
 from dewline.operators.lookup import of_known_types
 from dewline.operators.quantiles import histogram, order_statistics
 from dewline.sources.folders import materialize
@@ -21,8 +21,11 @@ def hourly_medians(readings: DataFrame) -> DataFrame:
     """The exact median temperature per `device_type_id` and `hour_start`.
 
     It is given in degrees as `median`, and as the whole number `middle_sum` for exact arithmetic.
+    `hour` numbers the hours from 1970, since pandas cannot hold the times of every broken clock.
     """
     hour_start = floor_time("event_time", HOUR).alias("hour_start")
     cells = histogram(readings, ["device_type_id", hour_start], to_micros("temperature"))
     hours = order_statistics(materialize(cells), ["device_type_id", "hour_start"])
-    return hours.withColumn("median", F.col("middle_sum") / (2 * MICROS)).drop("weight")
+    hour = floor_div(F.unix_micros("hour_start"), HOUR)
+    median = F.col("middle_sum") / (2 * MICROS)
+    return hours.withColumns({"hour": hour, "median": median}).drop("weight")

@@ -76,8 +76,8 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter for the partitions that `rows` fall in, with which no others are read."""
-        values = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-        return F.col(self.partition_by).isin(values)
+        name = F.col(self.partition_by).cast("string")
+        return name.isin([row[0] for row in rows.select(name).distinct().collect()])
 
     @cached_property
     def _columns(self) -> StructType:

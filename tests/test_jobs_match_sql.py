@@ -8,7 +8,7 @@ import pytest
 from dewline import catalog
 from dewline.operators import lookup, quantiles
 from dewline.plans import totals
-from tests.builders import on_data
+from tests.builders import arriving, at, on_data, payload
 from tests.comparison import assert_matches_sql
 
 JOBS = catalog.jobs()
@@ -60,3 +60,22 @@ def test_result_is_the_same_in_many_slices_without_broadcasts(
 def test_result_is_the_same_when_groups_are_narrowed(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(quantiles, "MAX_GROUP_CELLS", 3)
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "archive_compaction",
+        "restate_after_type_loads",
+        "sensor_window_job",
+        "stream_window_upsert",
+        "type_pair_correlation",
+    ],
+)
+def test_clocks_may_be_wrong_by_millennia(spark, make_tables, name):
+    times = ["0001-01-02 00:00", "1582-10-10 01:00", "2025-04-03 12:00", "9999-12-30 23:59"]
+    data_dir = make_tables(
+        messages=arriving(*[("12:00", payload(1, time)) for time in times]),
+        readings=[(1, at(time), 20.0, 50.0) for time in times],
+    )
+    assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
