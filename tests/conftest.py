@@ -15,7 +15,14 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny plans, which these settings start up faster.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -Xms4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("ERROR")

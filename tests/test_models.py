@@ -112,6 +112,33 @@ def test_best_segments_equal_trying_every_cut():
         assert best_segment_ends(np.array(values), 3, penalty) == expected
 
 
+@on_data("medium", "awkward")
+def test_change_points_equal_a_plain_search(spark, data_dir):
+    series = query(
+        f"""SELECT *, level - median(level) OVER (PARTITION BY id, hour(h)) AS residual
+            FROM (SELECT device_type_id AS id, date_trunc('hour', event_time) AS h,
+                         median(temperature) AS level
+                  FROM sensor_readings WHERE {KNOWN} AND {PLAUSIBLE} GROUP BY 1, 2)
+            ORDER BY id, h""",
+        data_dir,
+    )
+    expected = []
+    for type_id, hours in series.groupby("id"):
+        residuals, shortest = hours["residual"].to_numpy(), min(12, len(hours))
+        best = {0: (0.0, [0])}
+        for end in range(shortest, len(hours) + 1):
+            best[end] = min(
+                (cost + residuals[start:end].var() * (end - start) + 25, [*cuts, end])
+                for start, (cost, cuts) in best.items()
+                if end - start >= shortest
+            )
+        for start, end in pairwise(best[len(hours)][1]):
+            part = hours[start:end]
+            mean = pytest.approx(part["level"].mean())
+            expected.append((type_id, part["h"].min(), part["h"].max(), len(part), mean))
+    assert rows(temperature_change_points(spark, data_dir)) == expected
+
+
 def test_change_points_see_through_the_daily_cycle(spark, make_tables):
     def temperature(number):
         return 20.0 + 8 * (number % 24 < 12) + 4 * (number >= 72)
@@ -204,6 +231,31 @@ def test_imputation_returns_every_reading_it_did_not_train_on(spark, awkward_dir
     assert result.toPandas()["estimated_humidity"].between(0, 100).all()
 
 
+def test_classifier_returns_every_reading_it_did_not_train_on(spark, awkward_dir):
+    statement = f"""
+        SELECT *, coalesce({KNOWN}, false) AS known FROM sensor_readings
+        WHERE {PLAUSIBLE} AND humidity BETWEEN 0 AND 100
+          AND NOT (known AND event_time < '2025-04-01')"""
+    result = device_type_classifier(spark, awkward_dir)
+    assert_matches_sql(result.drop("suggested_id"), statement, awkward_dir)
+
+
+def test_forecast_stands_beside_the_right_baseline_and_actual(spark, awkward_dir):
+    statement = f"""
+        WITH hours AS (SELECT TIMESTAMP '2025-04-02' + to_hours(range) AS hour_start FROM range(24))
+        SELECT device_type_id, hour_start,
+               avg(temperature) FILTER (event_time < '2025-04-02') AS baseline_temperature,
+               median(t / 1e6) FILTER (date_trunc('hour', event_time) = hour_start)
+                   AS actual_temperature
+        FROM {measured("sensor_readings")}, hours
+        WHERE {KNOWN} AND {PLAUSIBLE}
+        GROUP BY 1, 2
+        HAVING baseline_temperature IS NOT NULL"""
+    result = temperature_forecast(spark, awkward_dir)
+    assert_matches_sql(result.drop("forecast_temperature"), statement, awkward_dir)
+    assert np.isfinite(result.toPandas()["forecast_temperature"]).all()
+
+
 def test_types_with_little_or_no_training(spark, make_tables):
     readings = [
         (1, at("2000-01-01 03:00"), 20.0, 40.0),

@@ -53,12 +53,13 @@ def with_restarts(replay, start):
 
 @pytest.fixture
 def every_batch_twice(monkeypatch):
-    """Redoes each micro-batch, as Spark does after a crash that came before its commit."""
+    """Computes and handles each micro-batch twice, as after a lost executor and a crash."""
     start_batches = runner.start_batches
 
     def start_repeating(stream, folder, handle, **options):
         def handle_twice(batch, batch_id):
-            handle(batch, batch_id)
+            batch.unpersist(blocking=True)
+            handle(batch.persist(), batch_id)
             handle(batch, batch_id)
 
         return start_batches(stream, folder, handle_twice, **options)
