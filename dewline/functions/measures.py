@@ -2,7 +2,7 @@
 
 Means and medians of sensor values often land exactly between two tenths, where the order of a
 floating-point sum would decide the result. Measures are therefore counted in whole millionths
-("micros"), summed as decimals and rounded once, by integer division.
+("micros"), summed exactly and rounded once, by integer division.
 """
 
 from functools import reduce
@@ -42,8 +42,14 @@ def to_micros(measure: str) -> Column:
 
 
 def exact_sum(whole_numbers: Column) -> Column:
-    """A sum of 64-bit values that cannot overflow."""
-    return F.sum(whole_numbers.cast("decimal(28,0)"))
+    """Aggregate: the sum of 64-bit values as a decimal, safe from overflow up to 10**14 rows.
+
+    Four 16-bit parts are summed as longs, which is several times faster than summing decimals.
+    """
+    total = F.sum(F.shiftright(whole_numbers, 48)).cast("decimal(38,0)")
+    for shift in (32, 16, 0):
+        total = total * 2**16 + F.sum(F.shiftright(whole_numbers, shift).bitwiseAND(2**16 - 1))
+    return total
 
 
 def floor_div(dividend: Column, divisor: int) -> Column:
