@@ -49,9 +49,12 @@ def stream_type_refresh(spark: SparkSession, data_dir: str, out: str | None = No
     replay = Replay.by_date(tables.messages(), folder)
 
     running = aggregate_deliveries(replay.stream(), store, folder)
+    pending = accepted
     with runner.stopping(running.query):
         for date in replay.deliveries:
-            store.upsert(last_names(accepted.where(F.col("loaded_at") < instant(date))))
+            is_due = F.col("loaded_at") < instant(date)
+            store.upsert(last_names(pending.where(is_due)))
+            pending = accepted.where(~is_due)
             replay.release(date)
             runner.catch_up(running.query)
     return running.result()

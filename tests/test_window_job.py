@@ -13,7 +13,7 @@ from dewline import schemas
 from dewline.sources.tables import Tables
 from dewline.sources.topics import FolderTopic
 from dewline.sources.type_stores import FolderTypeStore
-from dewline.streaming import window_job
+from dewline.streaming import runner, window_job
 from dewline.streaming.progress import ProgressLog
 from dewline.streaming.window_job import JobSettings, WindowJob
 from dewline.streaming.window_runs import stream_progress_monitor
@@ -112,6 +112,23 @@ def test_a_run_keeps_the_names_it_started_with(spark, settings, send):
     ]
 
 
+def test_continuous_sql_on_the_stages_of_a_running_job(spark, settings, send, tmp_path):
+    statements = [
+        "SELECT device_type_id FROM decoded_readings WHERE proc_time > event_time",
+        "SELECT max(humidity) AS x FROM enriched_readings GROUP BY window(event_time, '1 minute')",
+        "SELECT median_humidity FROM minute_aggregates JOIN known_types ON device_type = type_name",
+    ]
+    send((1, "10:00:00", 20, 40), (1, "10:00:30", 20, 50), (9, "10:02:00"))
+    with WindowJob(spark, settings).running() as job:
+        job.register_views()
+        job.catch_up()
+        results = [
+            rows(runner.start_table(spark.sql(statement), str(tmp_path / str(number))).finish())
+            for number, statement in enumerate(statements)
+        ]
+    assert results == [[(1,), (1,), (9,)], [(50.0,)], [(45.0,)]]
+
+
 def test_a_delivery_redone_after_a_crash_leaves_no_duplicates(spark, settings, send):
     send((1, "10:00:00", 20, 40), (1, "10:01:10", 20, 10), (1, "10:01:20", 20, 20))
     with pytest.raises(StreamingQueryException, match="crash for the test"):
