@@ -41,11 +41,13 @@ class Tables:
 
         Files are in no order of time, so a job with a watermark must take them `at_once`.
         """
-        return stream_files(self.spark, self.path("sensor_messages"), schemas.MESSAGES, at_once)
+        path = self.path("sensor_messages")
+        return stream_files(self.spark, path, schemas.MESSAGES, at_once, spread=True)
 
-    def reading_stream(self, at_once: bool = False) -> DataFrame:
+    def reading_stream(self, at_once: bool = False, spread: bool = False) -> DataFrame:
         """The reading archive as a stream, in micro-batches of bounded size or `at_once`."""
-        return stream_files(self.spark, self.path("sensor_readings"), schemas.READINGS, at_once)
+        path = self.path("sensor_readings")
+        return stream_files(self.spark, path, schemas.READINGS, at_once, spread)
 
     def _read(self, table: str, schema: str, spread: bool = False) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(self.path(table))
@@ -53,9 +55,14 @@ class Tables:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, at_once: bool = True, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    at_once: bool = True,
+    spread: bool = False,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Stream a single file, or all files that are or will be anywhere under a folder."""
+    """Stream all files that are or will be under a folder, or one file, which can be `spread`."""
     reader = spark.readStream.format(file_format).schema(schema)
     if not at_once:
         cores = spark.sparkContext.defaultParallelism
@@ -64,7 +71,7 @@ def stream_files(
         return reader.option("recursiveFileLookup", "true").load(path)
     # The file source takes a folder or a pattern, so one file is named by a pattern.
     stream = reader.load(f"{path[:-1]}[{path[-1]}]")
-    return _on_all_cores(stream, like=spark.read.load(path, file_format, schema))
+    return _on_all_cores(stream, spark.read.load(path, file_format, schema)) if spread else stream
 
 
 def _on_all_cores(rows: DataFrame, like: DataFrame) -> DataFrame:

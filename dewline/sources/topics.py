@@ -82,7 +82,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, start: Start, state_folder: str) -> DataFrame:
         path = self._opened(spark)
-        rows = stream_files(spark, path, self._schema(), file_format=self.file_format)
+        rows = stream_files(spark, path, self._schema(), spread=True, file_format=self.file_format)
         backlog = VersionedTable(spark, f"{state_folder}/backlog", "file string")
         if start == "latest" and not folders.exists(spark, state_folder):
             backlog.commit(self._present_files(spark))

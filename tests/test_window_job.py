@@ -190,6 +190,7 @@ def test_progress_accounts_for_every_message(spark, small_dir):
     assert backlog == 0
     watermarks = [batch.watermark for batch in progress[1:]]
     assert watermarks == sorted(watermarks)
+    assert progress[-1].watermark_lag_ms == 2000
     assert progress[-1].state_rows < progress[0].state_rows
 
 
