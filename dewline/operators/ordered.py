@@ -19,7 +19,7 @@ _SLICE = "order_slice"
 
 @dataclass(frozen=True)
 class Figure:
-    """A figure over the earlier rows of a group. Make one with `total`, `peak` or `latest`."""
+    """A figure over the rows of a group so far. Make one with `total`, `peak` or `latest`."""
 
     value: Column
     running: Callable[[Column], Column]
@@ -28,7 +28,7 @@ class Figure:
 
 
 def total(value: Column) -> Figure:
-    """The sum of the earlier values, 0 without any."""
+    """The sum of the values so far, 0 without any."""
     return Figure(
         value,
         running=F.sum,
@@ -38,14 +38,14 @@ def total(value: Column) -> Figure:
 
 
 def peak(value: Column) -> Figure:
-    """The greatest earlier value, null without any."""
+    """The greatest value so far, null without any."""
     return Figure(
         value, running=F.max, of_slice=lambda values, position: F.max(values), combined=F.greatest
     )
 
 
 def latest(value: Column) -> Figure:
-    """The last earlier value that is not null."""
+    """The last value so far that is not null."""
     return Figure(
         value,
         running=lambda values: F.last(values, ignorenulls=True),

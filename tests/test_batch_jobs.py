@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dewline import schemas
 from dewline.operators.decode import decode
 from dewline.plans import messages, outputs, storage, totals, views, windows
+from dewline.plans.device_types import database_dimension_sync, dimension_listing
 from dewline.sources.tables import Tables
 from dewline.sources.topics import FolderTopic
 from tests.builders import arriving, at, on_data, payload, rows
@@ -117,6 +118,12 @@ def test_moving_the_cutoff_moves_whole_dates_between_tiers(spark, small_dir, fol
     assert summaries.agg(F.sum("events_count")).first()[0] == taken.count()
 
 
+@pytest.mark.parametrize("job", [dimension_listing, database_dimension_sync])
+def test_listings_come_in_id_order(spark, awkward_dir, many_slices, job):
+    ids = [row["id"] for row in job(spark, awkward_dir).collect()]
+    assert ids == sorted(ids)
+
+
 def test_quarantining_again_adds_nothing(spark, awkward_dir, folder):
     first = rows(messages.message_quarantine(spark, awkward_dir, folder))
     assert rows(messages.message_quarantine(spark, awkward_dir, folder)) == first
