@@ -6,9 +6,9 @@ symbols.
 """
 
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from dewline.llm.batches import map_texts, opens_run, per_worker
+from dewline.llm.batches import flat_bytes, map_texts, opens_run, per_worker
 from dewline.llm.columns import doc_id
 from dewline.llm.viterbi import Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-# Each worker remembers the ids of so many words, of up to so many characters.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 40
+# Each worker remembers the ids of so many words, of up to so many bytes.
+CACHED_WORDS, CACHED_LENGTH = 600_000, 48
 _DECODED_AT_ONCE = 512
 
 
@@ -98,16 +98,32 @@ class Codec:
 
         spelling = [byte_ids[byte] for byte in sorted(byte_ids)]
         self.segmenter = Segmenter(ids, scores, self._is_bpe(), self.model.unk_id(), spelling)
-        # If no piece reaches from one word into the next, all paths converge between words.
-        crosses_words = any(SPACE in piece.lstrip(SPACE) for piece in ids)
-        self.word = re.compile(".+" if crosses_words else f"{SPACE}*+[^{SPACE}]+|{SPACE}+", re.S)
-        self.words = _WordCache(self.segmenter)
+        self.stretches = _StretchCache(self.segmenter)
+        # All paths converge between two characters whose touching bytes are neighbours in no piece.
+        self.converges = np.ones((256, 256), bool)
+        self.converges[:, 0x80:0xC0] = False
+        pairs = {pair for piece in ids for pair in pairwise(piece.encode())}
+        self.converges[tuple(np.array([*pairs], int).reshape(-1, 2).T)] = False
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
-        """The ids of UTF-8 texts."""
-        rows = [self._ids(text.decode(errors="replace")) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *rows]))
+        """The ids of UTF-8 texts. Equal stretches between certain boundaries are searched once."""
+        normal = [self.model.normalize(text) for text in texts.to_pylist()]
+        data, offsets = flat_bytes(pa.array(normal, pa.large_binary()))
+        is_edge = np.ones(len(data) + 1, bool)
+        is_edge[1:-1] = self.converges.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        stretches = stretches.dictionary_encode()
+
+        different = stretches.dictionary.to_numpy(zero_copy_only=False)
+        found = pa.array(map(self.stretches.__getitem__, different), pa.large_binary())
+        raw, ends = flat_bytes(found.take(stretches.indices))
+        ids, offsets = raw.view(np.int32), ends[np.searchsorted(edges, offsets)] // 4
+        if not self.segmenter.byte_ids:
+            ids, offsets = self._with_unknowns_joined(ids, offsets)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that lists of ids stand for."""
@@ -122,12 +138,11 @@ class Codec:
         padded = opens[np.searchsorted(visible, offsets[:-1])]
         return pc.if_else(padded, pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
-    def _ids(self, text: str) -> np.ndarray:
-        words = self.word.findall(self.model.normalize(text))
-        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
-        if self.segmenter.byte_ids:
-            return ids
-        return ids[opens_run(ids) | (ids != self.model.unk_id())]
+    def _with_unknowns_joined(self, ids: np.ndarray, offsets: np.ndarray):
+        """A run of unknown characters is one unknown piece."""
+        stays = np.append(opens_run(ids) | (ids != self.model.unk_id()), True)
+        stays[offsets] = True
+        return ids[stays[:-1]], np.cumsum(stays)[offsets] - 1
 
     def _is_bpe(self) -> bool:
         """The library does not tell a model's type, but ranks alternatives only for unigram models."""
@@ -137,23 +152,23 @@ class Codec:
             return True
 
 
-class _WordCache(dict):
-    """The ids of words, as 32-bit integers, searched for when a word is new."""
+class _StretchCache(dict):
+    """The ids of stretches of text, mostly words, as 32-bit integers. New ones are searched."""
 
     def __init__(self, segmenter: Segmenter):
         self.segmenter = segmenter
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, stretch: bytes) -> bytes:
         ids = array("i")
-        for final in self.segmenter.stream(word):
+        for final in self.segmenter.stream(stretch.decode(errors="replace")):
             ids.fromlist(final)
-        if len(word) > CACHED_LENGTH:
+        if len(stretch) > CACHED_LENGTH:
             return ids.tobytes()
         if len(self) >= CACHED_WORDS:
             # Frequent words turn up early, so the newer half goes.
             for _ in range(CACHED_WORDS // 2):
                 self.popitem()
-        return self.setdefault(word, ids.tobytes())
+        return self.setdefault(stretch, ids.tobytes())
 
 
 def _shared_codec(spark: SparkSession, model_file: str | None):
