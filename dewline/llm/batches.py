@@ -106,7 +106,8 @@ def add_up(rows: DataFrame, size: int, dtype: type) -> np.ndarray:
         yield pa.record_batch({"start": batch["start"][:1], "values": [total.tobytes()]})
 
     result = np.zeros(size)
-    for start, values in rows.groupBy("start").applyInArrow(add, SUMMANDS).collect():
+    sums = rows.groupBy("start").applyInArrow(add, SUMMANDS).coalesce(1 + size // SUM_SLICE)
+    for start, values in sums.collect():
         result[start : start + SUM_SLICE] = np.frombuffer(values)
     return result
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.sources.folders import materialize
+from dewline.llm.scratch import store_slim
 
 LINKS_PER_TASK = 500_000
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         ).repartitionByRange(max(1, math.ceil(total / LINKS_PER_TASK)), "a", "b")
         # The order makes a task that is redone return the same rows.
         local = dealt.sortWithinPartitions("a", "b").mapInArrow(_contract, "node long, root long")
-        level = materialize(local.groupBy("node").agg(F.collect_set("root").alias("roots")))
+        level = store_slim(local.groupBy("node").agg(F.collect_set("root").alias("roots")))
         levels.append(level.select("node", F.array_min("roots").alias("component")))
         links = (
             level.where(F.size("roots") > 1)
@@ -48,13 +48,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         result = level.join(above, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return materialize(result) if levels else result
+    return store_slim(result) if levels else result
 
 
 def least_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For those `nodes` (`node`, `value`) that have links, the `least` value in their component."""
     members = connected_components(links)
-    least = materialize(
+    least = store_slim(
         members.join(nodes, "node").groupBy("component").agg(F.min("value").alias("least"))
     )
     return members.join(least, "component").select("node", "least")

@@ -29,6 +29,7 @@ from dewline.llm.columns import (
     whole_text,
     without,
 )
+from dewline.llm.scratch import store_slim
 from dewline.operators.lookup import Lookup
 from dewline.sources.folders import materialize
 
@@ -88,13 +89,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     opening = F.xxhash64(F.slice("words", 1, shortest or window_words)).alias("opening")
     openings = windows.select(opening, F.size("words").alias("length")).distinct()
     positions = _positions(docs.select(doc_key(), "text"), "key", window_words).select("*", opening)
-    items = Lookup(
-        windows.groupBy(F.array_join("words", " ").alias("phrase")).agg(
-            F.collect_set("item_id").alias("item_ids")
-        ),
-        ["phrase"],
-    )
-
+    phrases = windows.groupBy(F.array_join("words", " ").alias("phrase"))
+    items = Lookup(store_slim(phrases.agg(F.collect_set("item_id").alias("item_ids"))), ["phrase"])
     scans = max(1, math.ceil(count / WINDOWS_PER_SCAN))
 
     def scan(number: int) -> DataFrame:

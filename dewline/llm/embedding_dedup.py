@@ -20,6 +20,7 @@ from dewline.llm.batches import runs_of, task_count
 from dewline.llm.columns import indices
 from dewline.llm.components import least_reachable, roots
 from dewline.llm.lattice import PROBES, LatticeHash, probes
+from dewline.llm.scratch import store_slim
 from dewline.operators.lookup import Lookup
 from dewline.sources.folders import materialize
 
@@ -49,15 +50,17 @@ def near_duplicate_vectors(
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long"), _usable(vectors).alias("vector"))
-    distinct = materialize(
+    distinct = store_slim(
         rows.groupBy("vector")
         .agg(F.min("vec_id").alias("value"), F.count("vector").alias("copies"))
         .where(F.col("copies") > 0)
     )
-    # Numbered in a second step, as only a scan gives the same order when a lost task is redone.
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     count, numbers = distinct.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
     hashing = LatticeHash.tuned(count, min_cosine, recall, seed)
+    # Only a scan numbers the rows alike when a lost task is redone.
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    schema = numbered.withColumn("cells", F.lit(None).cast("array<long>")).schema
+    distinct = materialize(numbered.mapInArrow(partial(_with_cells, hashing), schema))
 
     sent = numbers * hashing.tables * (1 + PROBES * hashing.blocks)
     found = materialize(
@@ -67,7 +70,7 @@ def near_duplicate_vectors(
         .mapInArrow(partial(_verify, hashing, min_cosine), "a long, b long, links long")
     )
     forest = found.where(F.col("a") != F.col("b")).select("a", "b")
-    linked = materialize(
+    linked = store_slim(
         found.groupBy(F.col("a").alias("node"))
         .agg(F.sum("links").alias("links"))
         .join(least_reachable(distinct.select("node", "value"), forest), "node")
@@ -93,25 +96,20 @@ def _tiled(distinct: DataFrame, hashing: LatticeHash, side: int) -> DataFrame:
 
     A cell's tiles form a grid. Its residents are dealt to the rows and its visitors to the columns.
     """
-    carried = distinct.select("node", "copies", "vector")
-    schema = carried.withColumn("cells", F.lit(None).cast("array<long>")).schema
+    carried = ["node", "copies", "vector"]
     per_table = 1 + PROBES * hashing.blocks
-    entries = (
-        materialize(carried.mapInArrow(partial(_with_cells, hashing), schema))
-        .select("node", "copies", "vector", F.posexplode("cells").alias("place", "cell"))
-        .withColumns(
-            {
-                "size": F.size("vector"),
-                "table": F.floor(F.col("place") / per_table),
-                "home": F.col("place") % per_table == 0,
-            }
-        )
+    entries = distinct.select(*carried, F.posexplode("cells").alias("place", "cell")).withColumns(
+        {
+            "size": F.size("vector"),
+            "table": F.floor(F.col("place") / per_table),
+            "home": F.col("place") % per_table == 0,
+        }
     )
     grids = entries.groupBy(_CELL).agg(
         F.greatest(F.ceil(F.count_if("home") / side), F.lit(1)).alias("rows"),
         F.ceil(F.count("*") / side).alias("columns"),
     )
-    crowded = Lookup(materialize(grids.where(F.col("columns") > 1)), _CELL)
+    crowded = Lookup(store_slim(grids.where(F.col("columns") > 1)), _CELL)
 
     height, width = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
     row, column = (F.pmod(F.xxhash64("node"), extent) for extent in (height, width))
@@ -123,7 +121,7 @@ def _tiled(distinct: DataFrame, hashing: LatticeHash, side: int) -> DataFrame:
         .withColumn("tile", F.explode(F.array_union(visited, inhabited)))
         .select(
             *_TILE,
-            *carried.columns,
+            *carried,
             (tile % width == column).alias("visitor"),
             (F.col("home") & (F.floor(tile / width) == row)).alias("resident"),
         )

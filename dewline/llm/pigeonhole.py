@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.batches import SUMMANDS, add_up, per_worker, summands
+from dewline.llm.scratch import store_slim
 from dewline.operators.lookup import Lookup
-from dewline.sources.folders import materialize
 
 BITS = 64
 # Candidates are estimated from exact counts over pieces of at most this many bits.
@@ -55,7 +55,7 @@ def close_pairs(
     far_half = math.ceil(max_distance / 2)
     crowd = crowd or PROBE_COST * ball_size(BITS, far_half)
     sizes = index.groupBy(_BUCKET).count()
-    crowded = Lookup(materialize(sizes.where(F.col("count") > crowd).select(_BUCKET)), _BUCKET)
+    crowded = Lookup(store_slim(sizes.where(F.col("count") > crowd).select(_BUCKET)), _BUCKET)
     if crowded.size_bytes:
         seekers = _changed(crowded.join(probes, "left_semi"), "a", far_half)
         members = _changed(crowded.join(index, "left_semi"), "b", max_distance - far_half)

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.columns import indices
+from dewline.llm.scratch import store_slim
 from dewline.operators.lookup import Lookup
-from dewline.sources.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # The usual categories of blocklists. A host with one of these words in its name is a blocked seed.
@@ -63,7 +63,7 @@ def filter_urls(
         "fit", _best_rule(rules)
     )
     seeds = derived_seeds(ruled) if seeds is None else seeds.select("host", "verdict")
-    seeds = materialize(seeds.where(F.col("host") != "").distinct())
+    seeds = store_slim(seeds.where(F.col("host") != "").distinct())
     ranks = propagate(host_edges(pages, site_weight), seeds, steps)
 
     def total(verdict: str) -> Column:
@@ -78,7 +78,7 @@ def filter_urls(
     trust, distrust = (F.round(F.zeroifnull(name), 9) for name in ("trust", "distrust"))
     suspect = F.col("is_blocked") | (distrust - trust >= threshold)
     return (
-        Lookup(materialize(hosts), ["host"])
+        Lookup(store_slim(hosts), ["host"])
         .join(ruled, "left")
         .select(
             "page_id",
@@ -144,15 +144,15 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int, damping: float = 0
         return F.struct(F.lit(verdict).alias("verdict"), *ends, "weight")
 
     both_ways = F.array(arc(ALLOW, "source", "target"), arc(BLOCK, "target", "source"))
-    arcs = materialize(edges.select(F.inline(both_ways)))
-    nodes = materialize(
+    arcs = store_slim(edges.select(F.inline(both_ways)))
+    nodes = store_slim(
         arcs.select(*node, F.lit(False).alias("is_seed"))
         .unionByName(seeds.withColumn("is_seed", F.lit(True)))
         .groupBy(node)
         .agg(F.count_if(~F.col("is_seed")).alias("degree"), F.bool_or("is_seed").alias("is_seed"))
     )
     slices = F.ceil(F.col("degree") / EDGES_PER_TASK)
-    shares = materialize(
+    shares = store_slim(
         Lookup(nodes.drop("is_seed"), node)
         .join(arcs)
         .select(
@@ -181,7 +181,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int, damping: float = 0
             )
         )
         if step % STEPS_PER_TABLE == 0:
-            ranks = materialize(ranks)
+            ranks = store_slim(ranks)
     return ranks.where(F.col("rank") > 0).drop("degree")
 
 
