@@ -28,11 +28,9 @@ def utf8_text() -> Column:
 
 def doc_key() -> Column:
     """Identifies a document and sorts it. Rows that are equal in id and text have the same key."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnumbered"),
-        doc_id(),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    ).alias("key")
+    key = F.struct(F.col("doc_id").isNull(), doc_id(), F.xxhash64(whole_text()))
+    # The same type as a key that is read back from Parquet, so that a join need not cast either.
+    return key.cast("struct<unnumbered: boolean, doc_id: long, text_hash: long>").alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
