@@ -1,6 +1,6 @@
 """Upkeep of stored tables: backfill, restatement, compaction and downsampling.
 
-All are divided by date. A run replaces the dates that it covers, at once, and keeps the rest.
+All are divided by date. A run rewrites the dates that it changes, at once, and keeps the rest.
 """
 
 from datetime import date
@@ -42,8 +42,9 @@ def restate_after_type_loads(
 ) -> DataFrame:
     """Bring the stored aggregates in line with the loaded types, and return the changes made.
 
-    New types recover dropped readings, and new names split or merge groups. Only the dates of the
-    retained messages are restated. If there is no stored table yet, it is backfilled first.
+    New types recover dropped readings, and new names split or merge groups. The changes come from
+    the retained messages under the types before and after the loads, and no stored row but theirs
+    is touched. If there is no stored table yet, it is backfilled first.
     """
     tables = Tables(spark, data_dir)
     stored = aggregate_table(spark, out or work_folder(spark, "aggregates"))
@@ -52,9 +53,9 @@ def restate_after_type_loads(
     def under(device_types: DataFrame) -> DataFrame:
         return _dated(aggregates.summarize_windows(type_names(device_types).join(cells)))
 
+    old = under(tables.device_types())
     if not stored.versions():
-        stored.commit(under(tables.device_types()))
-    old = stored.latest().where(stored.partitions_of(_dated(cells)))
+        old = stored.read(stored.commit(old))
     new = under(apply_loads(tables.device_types(), tables.type_loads()))
     changes = materialize(aggregate_changes(old, new))
     apply_changes(changes, stored)
@@ -73,11 +74,12 @@ def aggregate_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def apply_changes(changes: DataFrame, stored: VersionedTable) -> None:
     """Merge `aggregate_changes` into the aggregate table. Doing it twice does no harm."""
-    touched = stored.latest().where(stored.partitions_of(_dated(changes)))
+    dates = stored.partitions_of(_dated(changes))
+    touched = stored.latest(partitions=dates)
     kept = touched.join(changes, list(WINDOW_KEY), "left_anti").select(*WINDOW_KEY, *FIGURES)
     put = changes.where(F.col("change_kind") != "delete").select(*WINDOW_KEY, *FIGURES)
     merged = kept.unionByName(put).withColumn("window_time", window_label("window_start"))
-    stored.commit(_dated(merged))
+    stored.commit(_dated(merged), replacing=dates)
 
 
 def reading_archive(spark: SparkSession, folder: str) -> VersionedTable:
@@ -94,7 +96,8 @@ def reading_archive(spark: SparkSession, folder: str) -> VersionedTable:
 def archive_compaction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge readings and retained messages into an archive without repeats, and describe it.
 
-    Rows without an id or a time are kept in `set_aside`. `rows_in` counts this run's input.
+    Rows without an id or a time are merged into `set_aside`, each as often as it came in any one
+    run. `rows_in` counts this run's input.
     """
     tables = Tables(spark, data_dir)
     folder = out or work_folder(spark, "archive")
@@ -103,13 +106,14 @@ def archive_compaction(spark: SparkSession, data_dir: str, out: str | None = Non
     combined = tables.readings().unionByName(decoded)
 
     set_aside = VersionedTable(spark, f"{folder}/set_aside", schemas.READINGS)
-    set_aside.commit(combined.where(~aggregates.has_id_and_time()).hint("rebalance"))
+    unplaced = combined.where(~aggregates.has_id_and_time())
+    set_aside.commit(unplaced.unionByName(set_aside.latest().exceptAll(unplaced)).hint("rebalance"))
     incoming = combined.where(aggregates.has_id_and_time()).withColumns(
         {**{name: usable(name) for name in MEASURES}, "event_date": F.to_date("event_time")}
     )
     keys = ["event_date", "device_type_id"]
     offered = materialize(incoming.groupBy(*keys).agg(F.count("*").alias("rows_in")))
-    touched = archive.latest().where(archive.partitions_of(offered))
+    touched = archive.latest(partitions=archive.partitions_of(offered))
     archive.commit(incoming.unionByName(touched).distinct())
 
     stored = archive.latest().groupBy(*keys)

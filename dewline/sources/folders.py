@@ -1,14 +1,18 @@
 """Folders on the cluster's shared file system, and intermediate tables kept there."""
 
 import tempfile
+import time
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.session import is_local
 
+_scoped: ContextVar[list[str] | None] = ContextVar("scratch folders of a block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -28,14 +32,35 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, empty folder that goes away when the application ends."""
+    """Make a new, empty folder that goes away with its `scratch_scope`, or the application."""
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     files, path = _locate(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
+    if (made := _scoped.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block when the block ends."""
+    token = _scoped.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for folder in made:
+            discard(spark, folder)
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    files, path = _locate(spark, own_folder)
+    files.cancelDeleteOnExit(path)
+    files.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared table that outlives executors, but not the application."""
     spark = rows.sparkSession
@@ -44,16 +69,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
-def write_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> None:
+def write_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> bool:
     """Make `name` appear in `folder` whole or not at all, unless it is already there.
 
-    `write` fills a hidden path, which readers skip, and a rename then reveals it.
+    `write` fills a hidden path, which readers skip, and a rename then reveals it. Returns whether
+    it was written now.
     """
     if exists(spark, f"{folder}/{name}"):
-        return
+        return False
     hidden = f"{folder}/_writing-{uuid.uuid4().hex}"
     write(hidden)
     rename(spark, hidden, f"{folder}/{name}")
+    return True
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
@@ -67,6 +94,21 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     write_once(spark, folder, name, write)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small UTF-8 file, without running a Spark job."""
+    files, path = _locate(spark, location)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def touch_files(spark: SparkSession, folder: str) -> None:
+    """Set the modification time of a folder's files to now."""
+    files, path = _locate(spark, folder)
+    now = time.time_ns() // 1_000_000
+    for status in files.listStatus(path):
+        files.setTimes(status.getPath(), now, -1)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     files, path = _locate(spark, location)

@@ -1,15 +1,18 @@
 """A Parquet table that changes by whole, numbered versions."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Collection
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.sources import folders
 
 MAX_FILE_ROWS = 20_000_000
+_PIECES = "_pieces.json"
 
 
 @dataclass(frozen=True)
@@ -21,7 +24,9 @@ class VersionedTable:
     micro-batch that commits under its own number can be redone without effect.
 
     With `partition_by`, a version replaces the partitions that it has rows for and keeps the
-    others. Each is written in few files of bounded size, sorted by `sort_by`.
+    others. Each is written in few files of bounded size, sorted by `sort_by`. A small file in the
+    version tells which version holds each partition, so reading costs the same however many came
+    before.
     """
 
     spark: SparkSession
@@ -29,13 +34,19 @@ class VersionedTable:
     schema: StructType | str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    _written: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def versions(self) -> list[int]:
         """The committed version numbers, ascending."""
         return sorted(map(int, folders.partition_values(self.spark, self.folder, "version")))
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> int:
-        """Store `rows` as the given version, unless it exists, or else as the next one."""
+    def commit(
+        self, rows: DataFrame, version: int | None = None, replacing: Collection[str] = ()
+    ) -> int:
+        """Store `rows` as the given version, unless it exists, or else as the next one.
+
+        The partitions named in `replacing` are replaced even if no row is left for them.
+        """
         if version is None:
             version = max(self.versions(), default=0) + 1
         rows = rows.to(self._columns)
@@ -47,7 +58,18 @@ class VersionedTable:
         else:
             writer = rows.write
         writer = writer.option("maxRecordsPerFile", MAX_FILE_ROWS)
-        folders.write_once(self.spark, self.folder, f"version={version}", writer.parquet)
+
+        def write(location: str) -> None:
+            writer.parquet(location)
+            if self.partition_by:
+                earlier = self._pieces(self._last(version))
+                pieces = {name: holder for name, holder in earlier.items() if name not in replacing}
+                own = folders.partition_values(self.spark, location, self.partition_by)
+                pieces |= dict.fromkeys(own, version)
+                folders.write_text(self.spark, location, _PIECES, json.dumps(pieces))
+
+        if folders.write_once(self.spark, self.folder, f"version={version}", write):
+            self._written.append(version)
         return version
 
     def read(self, version: int) -> DataFrame:
@@ -58,50 +80,67 @@ class VersionedTable:
         """The rows of all versions together, for tables that are used as a log."""
         return self._scan([self.folder] if folders.exists(self.spark, self.folder) else [])
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a version; empty if there is none."""
-        if self.partition_by or before is None:
-            return self._scan(list(dict(self._pieces(before)).values()))
-        # A stream mostly wants its previous batch, and need not list thousands of others for that.
-        for version in reversed(range(before)):
-            if folders.exists(self.spark, self._location(version)):
-                return self.read(version)
-        return self._scan([])
+    def latest(
+        self, before: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table as it stands, or as it stood before a version; empty if there is none.
+
+        With `partitions`, no others are listed or read.
+        """
+        pieces = self._pieces(self._last(before))
+        wanted = pieces if partitions is None else sorted(pieces.keys() & partitions)
+        return self._scan([self._location(pieces[name], name) for name in wanted])
 
     def superseded(self, before: int | None = None) -> list[str]:
         """The folders that `latest` no longer reads. Removing them is left to the table's owner."""
-        pieces = self._pieces(before)
-        in_use = dict(pieces)
-        return [location for partition, location in pieces if in_use[partition] != location]
+        in_use = self._pieces(self._last(before))
+        return [
+            self._location(version, name)
+            for version in self.versions()
+            if before is None or version < before
+            for name, holder in self._pieces(version).items()
+            if holder == version != in_use.get(name)
+        ]
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that `rows` fall in, with which no others are read."""
-        name = F.col(self.partition_by).cast("string")
-        return name.isin([row[0] for row in rows.select(name).distinct().collect()])
+    def drop_own_history(self, version: int) -> None:
+        """Remove the versions that this object wrote and that redoing `version` would not read."""
+        last = self._last(version)
+        needed = {version, last, *self._pieces(last).values()}
+        for old in [own for own in self._written if own < version and own not in needed]:
+            folders.discard(self.spark, self._location(old))
+            self._written.remove(old)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` fall in."""
+        names = rows.select(F.col(self.partition_by).cast("string")).distinct()
+        return {row[0] for row in names.collect()}
 
     @cached_property
     def _columns(self) -> StructType:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         return declared.toNullable()
 
-    def _pieces(self, before: int | None) -> list[tuple[str, str]]:
-        """Partition and folder of all that was written, oldest first."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        locations = map(self._location, versions)
+    def _last(self, before: int | None) -> int | None:
+        # A stream mostly wants its previous batch, and need not list thousands of others for that.
+        if before is not None and folders.exists(self.spark, self._location(before - 1)):
+            return before - 1
+        return max((n for n in self.versions() if before is None or n < before), default=None)
+
+    def _pieces(self, version: int | None) -> dict[str, int]:
+        """The version that holds each partition, as of `version`. An undivided table has one."""
+        if version is None:
+            return {}
         if not self.partition_by:
-            return [("", location) for location in locations]
-        return [
-            (value, f"{location}/{self.partition_by}={value}")
-            for location in locations
-            for value in folders.partition_values(self.spark, location, self.partition_by)
-        ]
+            return {"": version}
+        return json.loads(folders.read_text(self.spark, f"{self._location(version)}/{_PIECES}"))
 
-    def _location(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+    def _location(self, version: int, partition: str = "") -> str:
+        whole = f"{self.folder}/version={version}"
+        return f"{whole}/{self.partition_by}={partition}" if partition else whole
 
     def _scan(self, locations: list[str]) -> DataFrame:
         if not locations:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._columns]
+            nulls = [F.lit(None).cast(one.dataType).alias(one.name) for one in self._columns]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(self._columns).option("basePath", self.folder)
         return reader.parquet(*locations).select(*self._columns.names)

@@ -11,6 +11,7 @@ from dewline.operators import aggregates
 from dewline.operators.decode import decode
 from dewline.operators.loads import upsert
 from dewline.operators.lookup import Lookup, of_known_types, type_names
+from dewline.operators.quantiles import merge_cells
 from dewline.schemas import ARRIVAL_ORDER, MEASURES, WINDOW_KEY
 from dewline.sources.folders import work_folder
 from dewline.sources.replay import Replay
@@ -73,42 +74,47 @@ def stream_approx_quantiles(
 def keep_window_aggregates(messages: DataFrame, device_types: DataFrame, folder: str) -> Running:
     """Keep the minute aggregates of everything delivered so far, correcting them for late readings.
 
-    A window can be revised at any time, so its cells are logged by date instead of being held as
-    state. A delivery ranks only the groups that it touches anew, and rewrites only their dates.
+    A window can be revised at any time, so its cells are stored by hour instead of being held as
+    state. A delivery reads and rewrites only the hours that it touches, one merged piece of each,
+    and ranks only the groups that it touches anew. Its cost does not grow with earlier deliveries.
     """
     spark = messages.sparkSession
     names = type_names(device_types)
     arrival = F.max(F.to_date("broker_time")).alias("last_delivery")
+    hour = F.date_format("window_start", "yyyy-MM-dd-HH")
+    merges = {**aggregates.TEMPERATURE_TOTALS, "last_delivery": F.max}
 
     def to_cells(batch: DataFrame, batch_id: int = 0) -> DataFrame:
         cells = names.join(aggregates.window_cells(decode(batch), arrival)).drop("device_type_id")
-        return cells.withColumn("window_date", F.to_date("window_start"))
+        return cells.withColumn("hour", hour)
 
-    columns = f"{schemas.AGGREGATES}, revisions bigint, last_delivery date, window_date date"
-    table = VersionedTable(spark, f"{folder}/table", columns, partition_by="window_date")
+    columns = f"{schemas.AGGREGATES}, revisions bigint, last_delivery date, hour string"
+    table = VersionedTable(spark, f"{folder}/table", columns, partition_by="hour")
     cell_columns = to_cells(messages).schema
-    cell_log = VersionedTable(spark, f"{folder}/cells", cell_columns, partition_by="window_date")
+    cell_table = VersionedTable(spark, f"{folder}/cells", cell_columns, partition_by="hour")
 
     def merge(cells: DataFrame, batch_id: int) -> None:
-        cell_log.commit(cells, batch_id)
-        touched_dates = table.partitions_of(cells)
+        hours = table.partitions_of(cells)
+        together = cell_table.latest(batch_id, hours).unionByName(cells)
+        cell_table.commit(merge_cells(together, ["hour", *WINDOW_KEY], merges), batch_id)
         touched = Lookup(cells.select(*WINDOW_KEY).distinct(), WINDOW_KEY)
-        all_cells = touched.join(cell_log.read_all().where(touched_dates), "left_semi")
-        fresh = aggregates.summarize(all_cells, WINDOW_KEY, {"last_delivery": F.max})
+        all_cells = touched.join(cell_table.read(batch_id), "left_semi")
+        fresh = aggregates.summarize(all_cells, WINDOW_KEY, merges)
 
-        stored = table.latest(before=batch_id).where(touched_dates)
+        stored = table.latest(batch_id, hours)
         counted = fresh.join(stored.select(*WINDOW_KEY, "revisions"), list(WINDOW_KEY), "left")
         revised = counted.withColumns(
             {
                 "window_time": window_label("window_start"),
-                "window_date": F.to_date("window_start"),
+                "hour": hour,
                 "revisions": F.zeroifnull("revisions") + 1,
             }
         )
         table.commit(upsert(stored, revised, *WINDOW_KEY), batch_id)
+        cell_table.drop_own_history(batch_id)
 
     query = runner.start_batches(messages, folder, merge, reduce=to_cells)
-    return Running(query, lambda: table.latest().drop("window_date"))
+    return Running(query, lambda: table.latest().drop("hour"))
 
 
 def stream_window_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
