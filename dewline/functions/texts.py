@@ -27,12 +27,13 @@ def window_label(window_start: Column | str) -> Column:
     return F.date_format(window_start, WINDOW_LABEL_FORMAT)
 
 
-def reading_payload() -> Column:
+def reading_payload(*extra: Column) -> Column:
     """A reading as a message of the input topic. JSON has no NaN or infinity: they become null."""
     fields = F.struct(
         "device_type_id",
         F.date_format("event_time", EVENT_TIME_FORMAT).alias("event_time"),
         *[F.when(F.abs(name) < float("inf"), F.col(name)).alias(name) for name in MEASURES],
+        *extra,
     )
     return F.to_json(fields, _KEEP_NULLS)
 
