@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ class Lookup:
     """A table with at most one row per key, to be joined to batches or streams.
 
     The table is measured once. Up to `MAX_BROADCAST_BYTES` it is broadcast. A larger one is
-    copied `SALTS` times and shuffled, so that the rows of a hot key meet it in many tasks.
+    copied `SALTS` times, or more on a large cluster, and shuffled, so that the rows of a hot key
+    meet it in many tasks. In a batch, adaptive execution splits those further by their size.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -26,9 +28,10 @@ class Lookup:
         """Join `rows` to the table; `how` is inner, left, left_semi or left_anti."""
         if self.size_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = max(SALTS, 2 * math.isqrt(rows.sparkSession.sparkContext.defaultParallelism))
+        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         # Unlike a random salt, the partition number is the same when a lost task is redone.
-        salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
         return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
 
@@ -60,6 +63,8 @@ def _size_in_memory(table: DataFrame) -> int:
 def _value_size(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StringType):
         return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StringType):
+        return _value_size(F.array_join(value, " " * 16, ""), data_type.elementType)
     if isinstance(data_type, ArrayType):
         return 8 + 8 * F.zeroifnull(F.array_size(value))
     if isinstance(data_type, StructType):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dewline.functions.clock import floor_time, shifted
 from dewline.sources.folders import materialize
 
+SAMPLES_PER_SLICE = 50
 _SLICE = "order_slice"
 
 
@@ -55,27 +56,22 @@ def latest(value: Column) -> Figure:
 
 
 class OrderedRows:
-    """Rows stored in slices of the order `keys`, then `order`.
+    """Stored rows, in slices of the order `keys`, then `order`.
 
     Keys must not be null, and `order` must tell the rows of a group apart. Without keys the whole
     table is one group.
 
-    Finding the ranges takes an extra pass over `rows`. A costly row-wise step such as decoding is
-    better given as `prepare`, which runs once, after the cut, and must pass unknown columns on.
+    The rows are computed once and stored as they come. A sample of them gives the bounds of the
+    slices, so the only shuffle is the one that brings each slice together.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        # The ranges come from a sample. Storing the slices keeps them the same for every reader.
-        self._sliced = materialize(prepare(sliced) if prepare else sliced)
+        self._slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stored, position = materialize(rows), F.struct(*keys, *order)
+        bounds = _even_bounds(stored.select(position.alias("position")), self._slices)
+        self._sliced = with_rank(stored, _SLICE, position, bounds, self._slices - 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -91,9 +87,8 @@ class OrderedRows:
         return self._scanned(figures, last_row=Window.currentRow)
 
     def _scanned(self, figures: dict[str, Figure], last_row: int) -> DataFrame:
-        slices = int(self._sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         in_slice = _rows_up_to([_SLICE, *self._keys], self._order, last_row)
-        scanned = self._sliced.repartitionById(slices, _SLICE).withColumns(
+        scanned = self._sliced.repartitionById(self._slices, _SLICE).withColumns(
             {name: figure.running(figure.value).over(in_slice) for name, figure in figures.items()}
         )
         # Only a slice's first group can have begun earlier, so this is at most a row per slice.
@@ -120,6 +115,18 @@ class OrderedRows:
         return marked.where("continues").drop("continues")
 
 
+def with_rank(rows: DataFrame, name: str, value: Column, among: Column, longest: int) -> DataFrame:
+    """Add how many elements of the sorted array `among` are at most `value`, by binary search.
+
+    The array must have no more than `longest` elements.
+    """
+    rows, rank = rows.withColumn(name, F.lit(0)), F.col(name)
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        reached = F.get(among, rank + (step - 1)) <= value
+        rows = rows.withColumn(name, rank + F.when(reached, step).otherwise(0))
+    return rows
+
+
 def neighbours(rows: DataFrame, keys: Sequence[str], position: str, block: Column) -> DataFrame:
     """Each pair of successive rows of a group, as `<column>_before` and `<column>_after`.
 
@@ -160,6 +167,19 @@ def with_lookback(rows: DataFrame, time: str, period: int, lookback: int) -> Dat
     return copied.withColumn("borrowed", F.col("period") != own)
 
 
+def _even_bounds(positions: DataFrame, slices: int) -> Column:
+    """A constant, sorted array of the positions that cut a sample into equal `slices`."""
+    share = min(1.0, slices * SAMPLES_PER_SLICE / max(1, positions.count()))
+    sample = positions.sample(share, seed=0).agg(F.sort_array(F.collect_list("position")).alias("all"))
+    cuts = F.transform(
+        F.array_repeat(F.size("all").cast("long"), slices - 1),
+        lambda size, number: F.get("all", (size * (number + 1) / slices).cast("int")),
+    )
+    # JSON rounds times. Any bounds give right results, as long as they are sorted.
+    text = sample.select(F.to_json(F.array_compact(cuts))).first()[0]
+    return F.sort_array(F.from_json(F.lit(text), sample.schema[0].dataType))
+
+
 def _rows_up_to(keys: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     return in_order.rowsBetween(Window.unboundedPreceding, last_row)

@@ -19,6 +19,8 @@ from dewline.operators.lookup import Lookup
 from dewline.sources.folders import materialize
 
 MAX_GROUP_CELLS = 1_000_000
+# Crowded groups are told from a sample in which one just at the limit has so many cells.
+SAMPLED_CELLS = 1000
 BAND_BITS = 16
 
 Merges = Mapping[str, Callable[[str], Column]]
@@ -86,18 +88,15 @@ def _bounded(
     cells: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], merges: Merges | None
 ) -> DataFrame:
     """Cells with the same wanted statistics, of which every group fits one task."""
-    if cells.count() <= MAX_GROUP_CELLS:
-        return cells
-    sizes = cells.groupBy(*keys).agg(
-        F.count("*").alias("cells"), (F.max("value") - F.min("value")).alias("span")
-    )
-    crowded = sizes.where(F.col("cells") > MAX_GROUP_CELLS)
-    count, widest_span = crowded.agg(F.count("*"), F.max("span")).first()
-    if not count:
+    share = min(1.0, SAMPLED_CELLS / MAX_GROUP_CELLS)
+    sizes = cells.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    crowded = sizes.where(F.col("count") > share * MAX_GROUP_CELLS)
+    if crowded.isEmpty():
         return cells
 
     crowded_groups = Lookup(materialize(crowded.select(*keys)), keys)
     narrowed = crowded_groups.join(cells, "left_semi")
+    widest_span = narrowed.agg(F.max("value") - F.min("value")).first()[0]
     levels = max(1, ((widest_span or 0).bit_length() - 1) // BAND_BITS)
     for level in range(levels, 0, -1):
         narrowed = materialize(_narrowed(narrowed, keys, ranks, merges, level * BAND_BITS))

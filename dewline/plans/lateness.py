@@ -9,7 +9,7 @@ from dewline.functions.clock import MILLISECOND, MINUTE, SECOND, elapsed, floor_
 from dewline.functions.measures import floor_div
 from dewline.operators.aggregates import reading_cells, summarize
 from dewline.operators.decode import decode
-from dewline.operators.lookup import type_names
+from dewline.operators.lookup import Lookup, type_names
 from dewline.operators.ordered import OrderedRows, peak
 from dewline.schemas import ARRIVAL_ORDER, MEASURES, MESSAGE_KEY, WINDOW_KEY
 from dewline.sources.folders import materialize
@@ -17,20 +17,33 @@ from dewline.sources.tables import Tables
 from dewline.streaming.event_windows import WATERMARK_SECONDS
 
 
-def arrivals(messages: DataFrame, device_types: DataFrame, measures: bool = False) -> DataFrame:
-    """The timed readings of known types, each with the `newest_seen` event time before it arrived.
-
-    Earlier readings of any id count towards that time, as they do for a watermark.
-    """
+def arrivals(
+    messages: DataFrame, device_types: DataFrame, least_delay: int, measures: bool = False
+) -> DataFrame:
+    """The timed readings of known types, with the `newest_seen` event time before each arrived.
 
-    def timed_readings(rows: DataFrame) -> DataFrame:
-        readings = decode(rows).where(F.col("event_time").isNotNull()).drop("payload", "is_object")
-        return readings if measures else readings.drop(*MEASURES)
+    Earlier readings of any id count towards that time, as they do for a watermark. It is given for
+    all readings that a delay of `least_delay` seconds makes late, and may be null for the others.
 
-    in_arrival_order = OrderedRows(messages, [], ARRIVAL_ORDER, prepare=timed_readings)
-    readings = in_arrival_order.with_preceding(newest_seen=peak(F.col("event_time")))
-    named = type_names(device_types).join(readings)
-    return named.withColumn("window_start", floor_time("event_time", MINUTE))
+    The newest event time of each second of arrival bounds it for that second's readings. Only those
+    that may be late by these bounds, or may set a new maximum, are put in order.
+    """
+    decoded = decode(messages).where(F.col("event_time").isNotNull())
+    kept = [*ARRIVAL_ORDER, "device_type_id", "event_time", *(MEASURES if measures else ())]
+    readings = materialize(decoded.select(*kept)).withColumns(
+        {"window_start": floor_time("event_time", MINUTE), "second": floor_time("broker_time", SECOND)}
+    )
+    seconds = readings.groupBy("second").agg(F.max("event_time").alias("within"))
+    bounds = OrderedRows(seconds, [], ["second"]).with_preceding(before=peak(F.col("within")))
+    bounded = Lookup(materialize(bounds), ["second"]).join(readings)
+
+    may_be_late = _late_by(least_delay, F.greatest("before", "within")) >= 0
+    matters = may_be_late | F.coalesce(F.col("event_time") > F.col("before"), F.lit(True))
+    in_order = OrderedRows(bounded.where(matters).select(*kept, "window_start"), [], ARRIVAL_ORDER)
+    judged = in_order.with_preceding(newest_seen=peak(F.col("event_time"))).unionByName(
+        bounded.where(~matters).select(*kept, "window_start"), allowMissingColumns=True
+    )
+    return type_names(device_types).join(judged)
 
 
 def late_readings(
@@ -38,7 +51,7 @@ def late_readings(
 ) -> DataFrame:
     """The readings that arrived after the watermark had closed their one-minute window."""
     tables = Tables(spark, data_dir)
-    readings = arrivals(tables.messages(), tables.device_types())
+    readings = arrivals(tables.messages(), tables.device_types(), watermark_seconds)
     return readings.where(_is_late(watermark_seconds)).select(
         *MESSAGE_KEY,
         "device_type",
@@ -56,7 +69,7 @@ def watermark_delay_sweep(
     """For each candidate delay in seconds, how many readings and aggregate rows it would lose."""
     tables = Tables(spark, data_dir)
     delays = sorted(set(delays))
-    by_group = arrivals(tables.messages(), tables.device_types()).groupBy(*WINDOW_KEY)
+    by_group = arrivals(tables.messages(), tables.device_types(), delays[0]).groupBy(*WINDOW_KEY)
     groups = by_group.agg(
         F.count("*").alias("readings"),
         *[F.count_if(_is_late(delay)).alias(f"late_{delay}") for delay in delays],
@@ -82,7 +95,7 @@ def live_backfill_reconcile(
 ) -> DataFrame:
     """The aggregates that lost readings to lateness, as emitted live and as they are in full."""
     tables = Tables(spark, data_dir)
-    readings = arrivals(tables.messages(), tables.device_types(), measures=True)
+    readings = arrivals(tables.messages(), tables.device_types(), watermark_seconds, measures=True)
     cells = reading_cells(readings, [*WINDOW_KEY, _is_late(watermark_seconds).alias("late")])
     sides = F.when(F.col("late"), F.lit(["full"])).otherwise(F.lit(["full", "live"]))
     sided = materialize(cells).withColumn("side", F.explode(sides))
@@ -104,9 +117,9 @@ def live_backfill_reconcile(
     return compared.where(F.col("live_count") < F.col("full_count"))
 
 
-def _late_by(watermark_seconds: int) -> Column:
+def _late_by(watermark_seconds: int, newest: Column | str = "newest_seen") -> Column:
     """Microseconds from the end of the reading's window to the watermark that it met."""
-    return elapsed("window_start", "newest_seen") - (MINUTE + watermark_seconds * SECOND)
+    return elapsed("window_start", newest) - (MINUTE + watermark_seconds * SECOND)
 
 
 def _is_late(watermark_seconds: int) -> Column:

@@ -2,7 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import SECOND
@@ -17,6 +18,8 @@ from dewline.sources.tables import Tables
 
 # The most readings, and the most counts to list, that a task holds at once.
 CHUNK_SIZE = 100_000
+# Each level of the prefix sum over the chunks gathers so many parts of the level below.
+FAN_OUT = 256
 
 
 def reading_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +55,10 @@ def summary_every_ten_readings(spark: SparkSession, data_dir: str, every: int =
         raise ValueError("the reporting interval must be at least one reading")
     tables = Tables(spark, data_dir)
     device_types = tables.device_types()
-
-    def known_readings(messages: DataFrame) -> DataFrame:
-        readings = of_known_types(decode(messages), device_types)
-        in_micros = readings.withColumns({name: to_micros(name) for name in MEASURES})
-        return in_micros.drop("payload", "is_object", "event_time")
-
-    ordered = OrderedRows(tables.messages(), [], ARRIVAL_ORDER, prepare=known_readings)
+    readings = of_known_types(decode(tables.messages()), device_types).select(
+        *ARRIVAL_ORDER, "device_type_id", *[to_micros(name).alias(name) for name in MEASURES]
+    )
+    ordered = OrderedRows(readings, [], ARRIVAL_ORDER)
     count, start = ordered.rows.agg(F.count("*"), F.min(F.unix_micros("broker_time"))).first()
     running = ordered.with_running(
         total=total(F.lit(1)),
@@ -85,18 +85,49 @@ def _with_counts_by_type(
     reports_per_chunk = max(1, CHUNK_SIZE // max(1, device_types.count()))
     chunk_rows = min(CHUNK_SIZE, reports_per_chunk * every)
     chunks = numbered.withColumn("chunk", floor_div(F.col("total") - 1, chunk_rows))
-
-    every_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count // chunk_rows)))
-    slots = device_types.select(F.col("id").alias("device_type_id"), every_chunk.alias("chunk"))
-    sizes = slots.join(chunks.groupBy(*slots.columns).count(), slots.columns, "left")
-    in_order = Window.partitionBy("device_type_id").orderBy("chunk")
-    earlier = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    openings = sizes.withColumn("count", F.zeroifnull(earlier))
-
+    openings = opening_counts(chunks, count // chunk_rows + 1, device_types)
     listed = numbered.select("total", "report", F.lit("").alias("by_type")).schema.toNullable()
     return chunks.groupBy("chunk").cogroup(openings.groupBy("chunk")).applyInArrow(_listed, listed)
 
 
+def opening_counts(chunks: DataFrame, chunk_count: int, device_types: DataFrame) -> DataFrame:
+    """For every type and `chunk`, the `count` of its rows in all earlier chunks.
+
+    A prefix sum in levels, from the top: a row holds a type's count before a run of chunks, and
+    divides into at most `FAN_OUT` rows for the parts of that run. No row or task grows with the data.
+    """
+    keys = ["device_type_id", "chunk"]
+    sizes = materialize(chunks.groupBy(*keys).agg(F.count("*").alias("size")))
+    zero = F.lit(0).cast("long")
+    openings = device_types.select("id", zero, zero).toDF(*keys, "count")
+
+    def step(sums: Column, part: Column) -> Column:
+        return F.array_append(sums, sums[part] + F.zeroifnull(F.try_element_at("parts", part)))
+
+    width = 1
+    while width * FAN_OUT < chunk_count:
+        width *= FAN_OUT
+    while width:
+        part = F.pmod(floor_div(F.col("chunk"), width), FAN_OUT).cast("int").alias("part")
+        run = floor_div(F.col("chunk"), width * FAN_OUT).alias("chunk")
+        parts = (
+            sizes.groupBy("device_type_id", run, part)
+            .agg(F.sum("size").alias("size"))
+            .groupBy(*keys)
+            .agg(F.map_from_entries(F.collect_list(F.struct("part", "size"))).alias("parts"))
+        )
+        sums = F.aggregate(F.sequence(F.lit(0), F.lit(FAN_OUT - 2)), F.array("count"), step)
+        openings = (
+            openings.join(parts.hint("merge"), keys, "left")
+            .select(*keys, F.posexplode(sums).alias("part", "count"))
+            .withColumn("chunk", F.col("chunk") * FAN_OUT + F.col("part"))
+            .where(F.col("chunk") * width < chunk_count)
+            .drop("part")
+        )
+        width //= FAN_OUT
+    return openings
+
+
 def _listed(readings: pa.Table, openings: pa.Table) -> pa.Table:
     openings = openings.sort_by("device_type_id")
     ids = openings["device_type_id"].to_numpy()
@@ -108,6 +139,9 @@ def _listed(readings: pa.Table, openings: pa.Table) -> pa.Table:
     np.add.at(arrivals, (next_report, np.searchsorted(ids, readings["device_type_id"])), 1)
     counts = openings["count"].to_numpy() + arrivals[:-1].cumsum(axis=0)
 
-    template = " ".join(f"id{type_id} %d" for type_id in ids)
-    by_type = pa.array([template % tuple(row) for row in counts.tolist()], pa.string())
+    labels = pa.array([f"id{type_id}" for type_id in ids], pa.string())
+    labels = labels.take(np.tile(np.arange(len(ids)), len(reports)))
+    entries = pc.binary_join_element_wise(labels, pa.array(counts.ravel()).cast(pa.string()), " ")
+    offsets = np.arange(len(reports) + 1, dtype=np.int32) * len(ids)
+    by_type = pc.binary_join(pa.ListArray.from_arrays(offsets, entries), " ")
     return reports.select(["total", "report"]).append_column("by_type", by_type)
