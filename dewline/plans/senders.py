@@ -10,8 +10,9 @@ from dewline.functions.measures import floor_div
 from dewline.operators.aggregates import has_id_and_time
 from dewline.operators.decode import decode
 from dewline.operators.lookup import Lookup, of_known_types, type_names
+from dewline.operators.ordered import OrderedRows, peak
 from dewline.operators.quantiles import histogram, order_statistics
-from dewline.schemas import MEASURES, READING_FIELDS
+from dewline.schemas import READING_FIELDS
 from dewline.sources.folders import materialize
 from dewline.sources.tables import Tables
 
@@ -52,23 +53,42 @@ def retry_horizon_sweep(
     spark: SparkSession,
     data_dir: str,
     horizons: Sequence[int] = (1, 10, 60, 600, 3600, 21600, 86400, 172800),
+    trigger_seconds: int = 1,
 ) -> DataFrame:
-    """For each candidate memory of the retry filter, in seconds, how many retries come after it.
+    """For each candidate memory of the retry filter, in seconds, how many retries it would miss.
 
-    A retry is any arrival of a reading but its first. Only repeated readings are joined back.
+    A retry is any arrival of a reading but its first. The filter `without_retries` is replayed with
+    a micro-batch every `trigger_seconds`: it forgets a reading once an earlier batch held an arrival
+    two horizons after it, and remembers a missed retry anew. A reading has one entry per batch,
+    however many copies come.
     """
     decoded = decode(Tables(spark, data_dir).messages()).where(has_id_and_time())
-    # In a join NaN matches NaN, but null matches nothing. No decoded measure is NaN.
-    comparable = decoded.fillna(float("nan"), list(MEASURES))
-    arrivals = materialize(comparable.select(*READING_FIELDS, "broker_time"))
-    by_reading = arrivals.groupBy(*READING_FIELDS).agg(
-        F.count("*").alias("copies"), F.min("broker_time").alias("first_arrival")
+    arrival = F.unix_micros("broker_time")
+    batch = floor_div(arrival, trigger_seconds * SECOND).alias("batch")
+    arrivals = materialize(
+        decoded.groupBy(*READING_FIELDS, batch).agg(
+            F.count("*").alias("copies"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+        )
     )
-    repeated = materialize(by_reading.where(F.col("copies") > 1))
-    retries = F.count("*") - repeated.count()
+    batches = OrderedRows(arrivals.groupBy("batch").agg(F.max("last").alias("last")), [], ["batch"])
+    clocks = materialize(batches.with_preceding(clock=peak(F.col("last"))).drop("last"))
+    by_reading = Lookup(clocks, ["batch"]).join(arrivals).groupBy(*READING_FIELDS)
+    repeated = by_reading.agg(
+        (F.sum("copies") - 1).alias("retries"),
+        F.sort_array(F.collect_list(F.struct("first", "clock"))).alias("batches"),
+    ).where(F.col("retries") > 0)
+    retries = F.zeroifnull(F.sum("retries"))
+
+    def memory(since: Column, missed: Column) -> Column:
+        return F.struct(since.alias("since"), missed.alias("missed"))
 
     def misses(horizon: int) -> Column:
-        missed = F.count_if(elapsed("first_arrival", "broker_time") > horizon * SECOND)
+        def step(held: Column, batch: Column) -> Column:
+            forgotten = batch["clock"] - held["since"] >= 2 * horizon * SECOND
+            return F.when(forgotten, memory(batch["first"], held["missed"] + 1)).otherwise(held)
+
+        replayed = F.aggregate("batches", memory(F.col("batches")[0]["first"], F.lit(0)), step)
+        missed = F.zeroifnull(F.sum(replayed["missed"]))
         return F.struct(
             F.lit(horizon).alias("horizon_seconds"),
             retries.alias("retries"),
@@ -77,25 +97,43 @@ def retry_horizon_sweep(
         )
 
     sweep = F.array(*map(misses, sorted(set(horizons)))).alias("sweep")
-    return Lookup(repeated, READING_FIELDS).join(arrivals).agg(sweep).select(F.inline("sweep"))
+    return repeated.agg(sweep).select(F.inline("sweep"))
 
 
-def type_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per known type and date with readings, its share of minutes reported and longest outage."""
+def type_availability(spark: SparkSession, data_dir: str, longest_gap_days: int = 31) -> DataFrame:
+    """Per known type and date of the archive, its share of minutes reported and longest outage.
+
+    A silent day has the share 0 and an outage of 1,440 minutes. The archive's dates are those with a
+    reading of any id, and gaps of up to `longest_gap_days` between them; a longer gap is taken to
+    come from a broken clock.
+    """
     tables = Tables(spark, data_dir)
     day = ["device_type_id", "event_date"]
-    readings = of_known_types(tables.readings().where(has_id_and_time()), tables.device_types())
-    reported = readings.select(
+    timed = tables.readings().where(F.col("event_time").isNotNull())
+    minutes = timed.select(
         "device_type_id",
         F.to_date("event_time").alias("event_date"),
         floor_div(F.pmod(F.unix_micros("event_time"), DAY), MINUTE).alias("minute"),
-    ).distinct()
+    )
+    minutes = materialize(minutes.distinct())
+    reported = of_known_types(minutes, tables.device_types())
 
     previous = F.lag("minute", default=-1).over(Window.partitionBy(*day).orderBy("minute"))
     by_day = reported.withColumn("outage", F.col("minute") - previous - 1).groupBy(*day)
     until_midnight = _MINUTES_A_DAY - 1 - F.max("minute")
-    return by_day.agg(
+    active = by_day.agg(
         F.count("*").alias("minutes_reported"),
         (F.count("*") / _MINUTES_A_DAY).alias("availability"),
         F.greatest(F.max("outage"), until_midnight).alias("longest_outage_minutes"),
     )
+
+    def up_to_next(date: Column, place: Column) -> Column:
+        gap = F.date_diff(F.get("dates", place + 1), date) - 1
+        return F.sequence(date, date + F.when(gap <= longest_gap_days, gap).otherwise(0))
+
+    dates = minutes.agg(F.sort_array(F.collect_set("event_date")).alias("dates"))
+    calendar = dates.select(F.flatten(F.transform("dates", up_to_next))).scalar()
+    types = tables.device_types().withColumn("calendar", calendar)
+    expected = types.select("id", F.explode("calendar")).toDF(*day)
+    silent = {"minutes_reported": 0, "availability": 0.0, "longest_outage_minutes": _MINUTES_A_DAY}
+    return expected.join(active, day, "left").fillna(silent)

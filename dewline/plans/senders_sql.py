@@ -14,19 +14,27 @@ SENDER_CLOCK_REPORT = f"""
     GROUP BY 1, 2"""
 
 RETRY_HORIZON_SWEEP = f"""
-    WITH retries AS (
-        SELECT epoch_us(broker_time) - epoch_us(first(broker_time) OVER copies) AS delay
+    WITH RECURSIVE arrivals AS (
+        SELECT dense_rank() OVER (ORDER BY device_type_id, event_time, temperature, humidity)
+                   AS reading,
+               epoch_us(broker_time) AS arrival,
+               max(epoch_us(broker_time)) OVER (
+                   ORDER BY date_trunc('second', broker_time)
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING) AS clock
         FROM {DECODED}
-        WHERE device_type_id IS NOT NULL AND event_time IS NOT NULL
-        WINDOW copies AS (
-            PARTITION BY device_type_id, event_time, temperature, humidity ORDER BY broker_time)
-        QUALIFY row_number() OVER copies > 1)
-    SELECT horizon_seconds, count(delay) AS retries,
-           count(*) FILTER (delay > horizon_seconds * 1000000::BIGINT) AS missed_retries,
-           coalesce(missed_retries / nullif(count(delay), 0), 0) AS missed_share
-    FROM unnest([1, 10, 60, 600, 3600, 21600, 86400, 172800]) horizons(horizon_seconds)
-    LEFT JOIN retries ON true
-    GROUP BY 1"""
+        WHERE device_type_id IS NOT NULL AND event_time IS NOT NULL),
+    horizons AS (SELECT unnest([1, 10, 60, 600, 3600, 21600, 86400, 172800]) AS horizon_seconds),
+    passed AS (
+        SELECT horizon_seconds, reading, min(arrival) AS since FROM horizons, arrivals GROUP BY 1, 2
+        UNION ALL
+        SELECT horizon_seconds, reading, min(arrival) FROM passed JOIN arrivals USING (reading)
+        WHERE clock - since >= horizon_seconds * 2000000::BIGINT
+        GROUP BY 1, 2)
+    SELECT horizon_seconds, retries, missed_retries,
+           coalesce(missed_retries / nullif(retries, 0), 0) AS missed_share
+    FROM (SELECT horizon_seconds, count(reading) - count(DISTINCT reading) AS missed_retries
+          FROM horizons LEFT JOIN passed USING (horizon_seconds) GROUP BY 1),
+         (SELECT count(*) - count(DISTINCT reading) AS retries FROM arrivals)"""
 
 TYPE_AVAILABILITY = f"""
     WITH minutes AS (
@@ -35,11 +43,20 @@ TYPE_AVAILABILITY = f"""
     outages AS (
         SELECT *, lead(minute_start, 1, event_date + INTERVAL 1 DAY) OVER in_time AS resumed_at
         FROM minutes
-        WINDOW in_time AS (PARTITION BY device_type_id, event_date ORDER BY minute_start))
-    SELECT device_type_id, event_date, count(*) AS minutes_reported,
-           count(*) / 1440 AS availability,
-           greatest(max(date_diff('minute', minute_start, resumed_at)) - 1,
-                    date_diff('minute', event_date::TIMESTAMP, min(minute_start)))
-               AS longest_outage_minutes
-    FROM outages
-    GROUP BY 1, 2"""
+        WINDOW in_time AS (PARTITION BY device_type_id, event_date ORDER BY minute_start)),
+    active AS (
+        SELECT device_type_id, event_date, count(*) AS reported,
+               greatest(max(date_diff('minute', minute_start, resumed_at)) - 1,
+                        date_diff('minute', event_date::TIMESTAMP, min(minute_start))) AS outage
+        FROM outages
+        GROUP BY 1, 2),
+    dates AS (
+        SELECT seen, lead(seen) OVER (ORDER BY seen) - seen AS distance
+        FROM (SELECT DISTINCT event_time::DATE AS seen FROM sensor_readings WHERE seen NOT NULL)),
+    expected AS (
+        SELECT id AS device_type_id,
+               seen + unnest(range(if(distance <= 32, distance, 1)))::INTEGER AS event_date
+        FROM device_types, dates)
+    SELECT device_type_id, event_date, coalesce(reported, 0) AS minutes_reported,
+           minutes_reported / 1440 AS availability, coalesce(outage, 1440) AS longest_outage_minutes
+    FROM expected LEFT JOIN active USING (device_type_id, event_date)"""

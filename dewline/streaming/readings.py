@@ -60,10 +60,11 @@ def stream_ingest_archive(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def without_retries(messages: DataFrame, remember: str = "2 days") -> DataFrame:
-    """A stream of the distinct readings, each remembered for `remember` after it first arrived.
+    """A stream of the distinct readings, each remembered for `remember` at least.
 
-    The state expires by arrival time: by event time, a sender with a reset clock would lose all
-    its readings as late.
+    A reading is forgotten when the watermark, which trails by `remember`, is that far past it. The
+    state expires by arrival time: by event time, a sender with a reset clock would lose all its
+    readings as late.
     """
     readings = decode(messages).where(has_id_and_time())
     comparable = readings.withColumns({name: unsigned_zero(F.col(name)) for name in MEASURES})
