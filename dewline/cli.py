@@ -6,12 +6,15 @@ import logging
 import os
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline import catalog, schemas
+from dewline.failures import SPARK_ERRORS, root_cause
 from dewline.plans.outputs import consume_aggregates
 from dewline.session import build_session
 from dewline.sources.lines import print_lines
@@ -25,7 +28,7 @@ from dewline.sources.type_stores import (
 )
 from dewline.streaming import runner
 from dewline.streaming.event_windows import WATERMARK_SECONDS
-from dewline.streaming.publisher import RunningSummary, start_publisher
+from dewline.streaming.publisher import Publisher
 from dewline.streaming.window_job import JobSettings, WindowJob
 
 log = logging.getLogger(__name__)
@@ -43,6 +46,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (ConnectionError, ValueError) as error:
         log.error("%s", error)
         return 1
+    except SPARK_ERRORS as error:
+        log.error("%s", root_cause(error), exc_info=options.verbose)
+        return 1
     return 0
 
 
@@ -61,11 +67,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.with_publisher:
         if not options.data_dir:
             raise ValueError("--with-publisher needs --data-dir, whose readings it publishes")
-        readings = Tables(spark, options.data_dir).reading_stream(at_once=True)
+        readings = Tables(spark, options.data_dir).reading_stream()
     initial_types, type_loads = _types_to_load(spark, options)
     settings = JobSettings(
-        source=options.input,
-        output=options.output,
+        source=_configured(options.input, options),
+        output=_configured(options.output, options),
         types=_type_store(spark, options),
         folder=options.folder,
         initial_types=initial_types,
@@ -77,23 +83,41 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         trigger_seconds=options.trigger_seconds,
         strict=options.strict,
         console=not options.quiet,
+        one_delivery=options.one_delivery,
+        delivery_limit=options.delivery_limit,
+        stop_deadline_seconds=options.stop_deadline_seconds,
     )
-    WindowJob(spark, settings).run(None if options.once else _stop_on_signal())
+    with _stop_on_signal() as stop:
+        WindowJob(spark, settings).run(stop, until_idle=options.once)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Tables(spark, options.data_dir)
-    readings = tables.reading_stream(at_once=True)
-    summary = RunningSummary(readings, tables.device_types(), f"{options.folder}/summary")
-    with runner.stopping(summary.query):
-        runner.drain(start_publisher(readings, options.input, f"{options.folder}/publisher"))
-        runner.catch_up(summary.query)
-    summary.report()
+    destination, folder = _configured(options.input, options), f"{options.folder}/publisher"
+    publisher = Publisher(tables.reading_stream(), destination, tables.device_types(), folder)
+    with _stop_on_signal() as stop, runner.stopping(publisher.query):
+        runner.await_idle(publisher.query, stop)
+    if failure := publisher.query.exception():
+        raise failure
+    publisher.report()
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
-    aggregates = consume_aggregates(options.output.read(spark)).orderBy(*schemas.WINDOW_KEY)
-    print_lines(aggregates.select(F.to_json(F.struct("*")).alias("line")))
+    source = _configured(options.output, options)
+    source.require_reachable(spark)
+    aggregates = consume_aggregates(source.read(spark))
+    if options.save:
+        aggregates.write.parquet(options.save)
+    else:
+        in_order = aggregates.orderBy(*schemas.WINDOW_KEY)
+        print_lines(in_order.select(F.to_json(F.struct("*")).alias("line")))
+
+
+def _configured(named: Topic, options: argparse.Namespace) -> Topic:
+    if isinstance(named, FolderTopic):
+        return replace(named, max_batch_bytes=options.max_batch_bytes)
+    limit = options.max_batch_messages or named.max_batch_messages
+    return replace(named, options=options.kafka_options, max_batch_messages=limit)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,16 +150,25 @@ def _types_to_load(
     return None, None
 
 
-def _stop_on_signal() -> threading.Event:
+@contextmanager
+def _stop_on_signal() -> Iterator[threading.Event]:
     stop = threading.Event()
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stop.set())
-    return stop
+    numbers = signal.SIGINT, signal.SIGTERM
+    before = {number: signal.signal(number, lambda *_: stop.set()) for number in numbers}
+    try:
+        yield stop
+    finally:
+        for number, handler in before.items():
+            signal.signal(number, handler)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dewline", description=__doc__)
     _option(parser, "master", "Spark master, unless spark-submit sets it", default=None)
+    _option(parser, "kafka-options", "connector options, as JSON", type=json.loads, default="{}")
+    _option(parser, "max-batch-messages", "limit of a batch from Kafka", type=int, default=None)
+    _option(parser, "max-batch-bytes", "limit of a batch from a folder", type=int, default=None)
+    parser.add_argument("--verbose", action="store_true", help="show the trace of a failure")
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="aggregate the input topic until stopped")
@@ -151,6 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     _option(run, "watermark-seconds", "wait for stragglers", type=int, default=WATERMARK_SECONDS)
     _option(run, "trigger-seconds", "time between micro-batches", type=float, default=1)
     _option(run, "start", "where a first run begins: latest or earliest", default="latest")
+    _option(run, "delivery-limit", "read so many at a time, in arrival order", type=int, default=None)
+    _option(run, "stop-deadline-seconds", "cut a batch short at a stop", type=float, default=None)
+    run.add_argument("--one-delivery", action="store_true", help="read all that waits at once")
     run.add_argument("--standard-types", action="store_true", help="upsert the five standard types")
     run.add_argument("--with-publisher", action="store_true", help="also publish the readings")
     run.add_argument("--once", action="store_true", help="stop when nothing is waiting")
@@ -166,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     consume = commands.add_parser("consume", help="print the output topic from its beginning")
     consume.set_defaults(command=_consume)
     _option(consume, "output", _TOPIC_HELP, type=topic)
+    _option(consume, "save", "new Parquet folder for the rows, instead of printing", default=None)
 
     job = commands.add_parser("job", help="run a job over the input tables")
     job.set_defaults(command=_job)

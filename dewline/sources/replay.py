@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline import schemas
 from dewline.functions.clock import instant
 from dewline.sources import folders
 from dewline.sources.tables import stream_files
@@ -21,6 +20,7 @@ class Replay:
 
     def __init__(self, messages: DataFrame, delivery: Column, folder: str):
         self._spark = spark = messages.sparkSession
+        self._schema = messages.schema.toDDL()
         self.topic = FolderTopic(folders.ensure(spark, f"{folder}/replayed"), "parquet")
         self._waiting = f"{folders.scratch_folder(spark, folder)}/waiting"
         writer = messages.withColumn("delivery", delivery).write.partitionBy("delivery")
@@ -44,10 +44,17 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The released messages as a stream from the beginning."""
-        return stream_files(self._spark, self.topic.path, schemas.MESSAGES)
+        return stream_files(self._spark, self.topic.path, self._schema)
 
     def release(self, delivery: str) -> None:
         """Let all messages of a delivery, if it has any, appear in the topic at once."""
         if delivery in self.deliveries:
             waiting = f"{self._waiting}/delivery={delivery}"
+            folders.touch_files(self._spark, waiting)
             folders.rename(self._spark, waiting, f"{self.topic.path}/{delivery}")
+
+    def unreleased(self) -> int:
+        """How many messages have yet to appear in the topic."""
+        paths = (f"{self._waiting}/delivery={delivery}" for delivery in self.deliveries)
+        waiting = [path for path in paths if folders.exists(self._spark, path)]
+        return self._spark.read.schema(self._schema).parquet(*waiting).count() if waiting else 0

@@ -1,32 +1,50 @@
 """Topics: where messages come from and go to. A topic lives in Kafka or in a folder."""
 
+import json
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline import schemas
+from dewline.failures import SPARK_ERRORS, root_cause
 from dewline.sources import folders
 from dewline.sources.tables import stream_files
-from dewline.sources.versioned import VersionedTable
 
 Start = Literal["latest", "earliest"]
+# The first offset and the one after the last, by partition.
+Offsets = Mapping[int, tuple[int, int]]
 
 KAFKA_FORMAT = "kafka"
-MAX_NAMED_FILES = 10_000
+# What the Kafka connector takes for the two ends of a partition.
+_EARLIEST, _LATEST = -2, -1
 
 
 class Topic(Protocol):
     """Messages are rows with at least a `payload` and a `broker_time`."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages from the beginning."""
+    def read(self, spark: SparkSession, offsets: Offsets | None = None) -> DataFrame:
+        """All messages from the beginning, or those with the given offsets."""
 
-    def stream(self, spark: SparkSession, start: Start, state_folder: str) -> DataFrame:
-        """The messages as a stream. `start` counts only until the consumer has saved progress."""
+    def stream(
+        self, spark: SparkSession, start: Start, state_folder: str, at_once: bool = False
+    ) -> DataFrame:
+        """The messages as a stream, in micro-batches of bounded size or all that waits `at_once`.
+
+        `start` counts only until the consumer has saved its position.
+        """
+
+    def require_reachable(self, spark: SparkSession) -> None:
+        """Raise ConnectionError unless the topic can be read."""
+
+    def unread(self, spark: SparkSession, read_up_to: Mapping[int, int]) -> DataFrame:
+        """The messages from the given offsets on, and all of any other partition."""
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Append the payloads, in UTF-8 and without keys. A redone delivery keeps its name."""
@@ -34,28 +52,52 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the spark-sql-kafka package; a redone delivery is sent again."""
+    """A Kafka topic. Needs the spark-sql-kafka package; a redone delivery is sent again.
+
+    `options` go to the connector as they are, such as `kafka.security.protocol`.
+    """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.read, "earliest")
-
-    def stream(self, spark: SparkSession, start: Start, state_folder: str) -> DataFrame:
-        return self._messages(spark.readStream, start)
+    max_batch_messages: int = 10_000_000
+
+    def read(self, spark: SparkSession, offsets: Offsets | None = None) -> DataFrame:
+        if offsets is None:
+            return self._messages(spark.read, subscribe=self.name, startingOffsets="earliest")
+        starts, ends = ({part: span[side] for part, span in offsets.items()} for side in (0, 1))
+        wanted = {"assign": list(offsets), "startingOffsets": starts, "endingOffsets": ends}
+        options = {option: json.dumps({self.name: value}) for option, value in wanted.items()}
+        return self._messages(spark.read, **options)
+
+    def stream(
+        self, spark: SparkSession, start: Start, state_folder: str, at_once: bool = False
+    ) -> DataFrame:
+        limit = {} if at_once else {"maxOffsetsPerTrigger": self.max_batch_messages}
+        return self._messages(spark.readStream, subscribe=self.name, startingOffsets=start, **limit)
+
+    def require_reachable(self, spark: SparkSession) -> None:
+        with _explained(f"cannot read the topic {self.name} at {self.servers}"):
+            self.read(spark).isEmpty()
+
+    def unread(self, spark: SparkSession, read_up_to: Mapping[int, int]) -> DataFrame:
+        # The connector wants every partition named, so each task tells its own and then stops.
+        partitions = self.read(spark).select("topic_partition")
+        heads = partitions.mapInArrow(lambda batches: islice(batches, 1), partitions.schema)
+        present = [part for (part,) in heads.distinct().collect()]
+        offsets = {part: (read_up_to.get(part, _EARLIEST), _LATEST) for part in present}
+        return self.read(spark, offsets) if offsets else self.read(spark).limit(0)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         writer = messages.select(F.col("payload").alias("value")).write.format(KAFKA_FORMAT)
-        writer.options(**self._connection(), topic=self.name).mode("append").save()
+        with _explained(f"cannot publish to the topic {self.name} at {self.servers}"):
+            writer.options(**self._connection(), topic=self.name).mode("append").save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _messages(self, reader, start: Start) -> DataFrame:
-        reader = reader.format(KAFKA_FORMAT).options(subscribe=self.name, startingOffsets=start)
-        records = reader.options(**self._connection()).load()
+    def _messages(self, reader, **options) -> DataFrame:
+        records = reader.format(KAFKA_FORMAT).options(**options | self._connection()).load()
         return records.select(
             F.col("partition").cast("long").alias("topic_partition"),
             F.col("offset").alias("topic_offset"),
@@ -69,25 +111,48 @@ class FolderTopic:
     """A folder with a subfolder per delivery, which appears whole and only once.
 
     As "text" it holds one payload per line. As "parquet" it holds retained messages with their
-    partition, offset and broker time.
+    partition, offset and broker time. A file's position in the topic is its modification time, which
+    streamed rows carry as `position`, in milliseconds.
     """
 
     path: str
     file_format: Literal["text", "parquet"] = "text"
+    max_batch_bytes: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, offsets: Offsets | None = None) -> DataFrame:
         reader = spark.read.format(self.file_format).schema(self._schema())
         reader = reader.option("recursiveFileLookup", "true")
-        return self._messages(reader.load(self._opened(spark)))
-
-    def stream(self, spark: SparkSession, start: Start, state_folder: str) -> DataFrame:
-        path = self._opened(spark)
-        rows = stream_files(spark, path, self._schema(), spread=True, file_format=self.file_format)
-        backlog = VersionedTable(spark, f"{state_folder}/backlog", "file string")
-        if start == "latest" and not folders.exists(spark, state_folder):
-            backlog.commit(self._present_files(spark))
-        folders.ensure(spark, state_folder)
-        return _without_files(self._messages(rows), backlog.latest())
+        messages = self._messages(reader.load(self._opened(spark)))
+        if offsets is None:
+            return messages
+        ranges = (
+            f"topic_partition = {part:d} AND topic_offset >= {first:d} AND topic_offset < {end:d}"
+            for part, (first, end) in offsets.items()
+        )
+        return messages.where(" OR ".join(ranges) or "false")
+
+    def stream(
+        self, spark: SparkSession, start: Start, state_folder: str, at_once: bool = False
+    ) -> DataFrame:
+        path, limit = self._opened(spark), self.max_batch_bytes
+        rows = stream_files(spark, path, self._schema(), at_once, True, self.file_format, limit)
+        first = self._first_position(spark, start, state_folder)
+        # Spark applies a filter on a file's metadata to the listing, and opens no file that fails it.
+        return _positioned(self._messages(rows)).where(F.col("position") >= first)
+
+    def require_reachable(self, spark: SparkSession) -> None:
+        with _explained(f"cannot read the topic in {self.path}"):
+            self.read(spark)
+
+    def unread(self, spark: SparkSession, read_up_to: Mapping[int, int]) -> DataFrame:
+        firsts = F.from_json(F.lit(json.dumps(read_up_to)), "map<string, bigint>")
+        first = F.try_element_at(firsts, F.col("topic_partition").cast("string"))
+        return self.read(spark).where(first.isNull() | (F.col("topic_offset") >= first))
+
+    def sizes(self, spark: SparkSession, after: int) -> dict[int, int]:
+        """The number of messages at each position after the given one."""
+        later = _positioned(self.read(spark)).where(F.col("position") > after)
+        return dict(later.groupBy("position").count().collect())
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         if self.file_format == "text":
@@ -108,9 +173,18 @@ class FolderTopic:
             return rows.withColumn("broker_time", F.col("_metadata.file_modification_time"))
         return rows
 
-    def _present_files(self, spark: SparkSession) -> DataFrame:
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        return listing.load(self.path).select(F.col("_metadata.file_path").alias("file"))
+    def _first_position(self, spark: SparkSession, start: Start, state_folder: str) -> int:
+        """Where the consumer began. It is saved as a folder's name, so whole or not at all."""
+        for saved in folders.partition_values(spark, state_folder, "first_position"):
+            return int(saved)
+        first = 0
+        if start == "latest":
+            files = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+            first = _positioned(files).agg(F.max("position") + 1).first()[0] or 0
+            # Some file systems keep whole seconds; no new file may get the time of the last old one.
+            time.sleep(min(1.0, max(0.0, first / 1000 + 1 - time.time())))
+        folders.ensure(spark, f"{state_folder}/first_position={first}")
+        return first
 
 
 def _on_one_line(payload: str) -> Column:
@@ -118,10 +192,14 @@ def _on_one_line(payload: str) -> Column:
     return F.replace(F.replace(payload, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
 
 
-def _without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Skip files. Those named in a filter are never opened; a long list is joined instead."""
-    file = rows.metadataColumn("_metadata")["file_path"]
-    names = [row.file for row in files.take(MAX_NAMED_FILES + 1)]
-    if len(names) > MAX_NAMED_FILES:
-        return rows.join(files, file == files["file"], "left_anti")
-    return rows.where(~file.isin(names)) if names else rows
+def _positioned(rows: DataFrame) -> DataFrame:
+    modified = rows.metadataColumn("_metadata")["file_modification_time"]
+    return rows.withColumn("position", F.unix_millis(modified))
+
+
+@contextmanager
+def _explained(failure: str) -> Iterator[None]:
+    try:
+        yield
+    except SPARK_ERRORS as error:
+        raise ConnectionError(f"{failure}: {root_cause(error)}") from error

@@ -1,20 +1,22 @@
 """Starting, feeding and stopping streaming queries."""
 
+import math
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewline.session import default_options, is_local
+from dewline.sources.folders import scratch_scope
 from dewline.sources.replay import Replay
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A batch that is still running after this is cut short, and redone by the next run.
-STOP_GRACE_SECONDS = 60
 _POLL_SECONDS = 0.005
 
 # State is kept off the heap and checkpointed as changes, so its size is not limited by memory.
@@ -39,6 +41,28 @@ class Running:
         return self.result()
 
 
+class _Gate:
+    """Holds a query before its next batch, where stopping it cuts no output short."""
+
+    def __init__(self):
+        self.closed, self.reached = threading.Event(), threading.Event()
+
+    def guard(self, spark: SparkSession, handle: BatchHandler) -> BatchHandler:
+        def guarded(batch: DataFrame, batch_id: int) -> None:
+            if self.closed.is_set():
+                self.reached.set()
+                # Sleeping in the JVM lets the stop arrive as the interrupt that Spark expects.
+                spark._jvm.Thread.sleep(60_000)
+                raise InterruptedError("the query is stopping")
+            with scratch_scope(spark):
+                handle(batch, batch_id)
+
+        return guarded
+
+
+_gates: WeakKeyDictionary[StreamingQuery, _Gate] = WeakKeyDictionary()
+
+
 def start_batches(
     stream: DataFrame,
     folder: str,
@@ -51,6 +75,7 @@ def start_batches(
 
     The batch, or what `reduce` makes of it, is computed once and cached. So the handler may read
     it many times, or not at all, without the source being reread or the state left uncommitted.
+    Scratch tables that it makes are removed after the batch.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -58,13 +83,22 @@ def start_batches(
             if rows.count():
                 handle(rows, batch_id)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-    return _start(stream.sparkSession, writer, folder, trigger_seconds)
+    return start_uncached(stream, folder, on_batch, mode, trigger_seconds)
 
 
-def start_uncached(stream: DataFrame, folder: str, handle: BatchHandler) -> StreamingQuery:
-    """Start a stateless query whose handler reads each batch exactly once."""
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(handle), folder)
+def start_uncached(
+    stream: DataFrame,
+    folder: str,
+    handle: BatchHandler,
+    mode: str = "append",
+    trigger_seconds: float = 0,
+) -> StreamingQuery:
+    """Start a query that hands over every batch as it is. Each use of one reads the source."""
+    spark, gate = stream.sparkSession, _Gate()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(gate.guard(spark, handle))
+    query = _start(spark, writer, folder, trigger_seconds)
+    _gates[query] = gate
+    return query
 
 
 def start_table(stream: DataFrame, folder: str) -> Running:
@@ -75,9 +109,14 @@ def start_table(stream: DataFrame, folder: str) -> Running:
 
 
 def await_first_trigger(query: StreamingQuery) -> None:
-    """Wait until the query has looked at its source once, or has ended."""
-    starting = ("Initializing", "Getting offsets")
-    while query.isActive and query.status["message"].startswith(starting):
+    """Wait until the query has saved where it starts, or has ended."""
+    while query.isActive and not query.lastProgress and not _is_idle(query):
+        time.sleep(_POLL_SECONDS)
+
+
+def await_idle(query: StreamingQuery, stop: threading.Event) -> None:
+    """Wait until the query finds nothing in its source, or has ended, or `stop` is set."""
+    while query.isActive and not _is_idle(query) and not stop.is_set():
         time.sleep(_POLL_SECONDS)
 
 
@@ -98,13 +137,22 @@ def drain(query: StreamingQuery, replay: Replay | None = None) -> None:
 
 
 @contextmanager
-def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop the query when the block fails, or between two micro-batches when it ends."""
+def stopping(
+    query: StreamingQuery, deadline_seconds: float | None = None
+) -> Iterator[StreamingQuery]:
+    """Stop the query when the block fails, or after its current micro-batch when the block ends.
+
+    A batch that outlasts `deadline_seconds`, if that is given, is cut short and later redone.
+    """
     try:
         yield query
-        deadline = time.monotonic() + STOP_GRACE_SECONDS
-        while query.status["isTriggerActive"] and query.isActive and time.monotonic() < deadline:
-            time.sleep(_POLL_SECONDS)
+        deadline = time.monotonic() + (math.inf if deadline_seconds is None else deadline_seconds)
+        # A query without a gate writes a table exactly once, and can stop at any moment.
+        if gate := _gates.get(query):
+            gate.closed.set()
+            while query.isActive and query.status["isTriggerActive"]:
+                if gate.reached.wait(_POLL_SECONDS) or time.monotonic() > deadline:
+                    break
     finally:
         query.stop()
 
@@ -124,6 +172,11 @@ def delivery_name(batch: DataFrame, batch_id: int) -> str:
     return f"{query_id}-{batch_id:010d}"
 
 
+def _is_idle(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, trigger_seconds: float = 0
 ) -> StreamingQuery:

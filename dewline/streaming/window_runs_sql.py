@@ -37,7 +37,3 @@ STREAM_RESTART_RECOVERY = f"""
 STREAM_START_AT_LATEST = f"""
     WITH arrived AS (FROM {DECODED} WHERE broker_time >= TIMESTAMP '2025-04-03 12:00:30')
     SELECT * FROM {closed("arrived")}"""
-
-LIVE_TOPIC_JOB = f"""
-    SELECT {PAYLOAD} AS payload, window_time, device_type, avg_temperature, median_humidity
-    FROM ({STREAM_LATE_DATA})"""
