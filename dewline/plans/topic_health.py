@@ -1,12 +1,13 @@
 """The state of the input topic itself: delays, idle partitions and missing offsets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import HOUR, MILLISECOND, MINUTE, elapsed, floor_time
+from dewline.functions.clock import HOUR, MILLISECOND, MINUTE, SECOND, elapsed, floor_time, shifted
 from dewline.functions.measures import floor_div
 from dewline.operators.decode import decode
-from dewline.operators.ordered import neighbours
+from dewline.operators.lookup import Lookup, type_names
+from dewline.operators.ordered import OrderedRows, neighbours, total
 from dewline.operators.quantiles import histogram, order_statistics
 from dewline.sources.folders import materialize
 from dewline.sources.tables import Tables
@@ -61,3 +62,60 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("broker_time_before").alias("time_before"),
         F.col("broker_time_after").alias("time_after"),
     )
+
+
+def window_close_latency(spark: SparkSession, data_dir: str, watermark_seconds: int = 2) -> DataFrame:
+    """Per minute with known readings, how long until the first partition passes it, and the last.
+
+    A partition passes a window when it first delivers a reading from `watermark_seconds` after the
+    window's end. The first wait is that of Spark's watermark, and the other that of one which waited
+    for all partitions. Messages are reduced to a row per partition and minute in one pass.
+    """
+    tables = Tables(spark, data_dir)
+    readings = type_names(tables.device_types()).join(decode(tables.messages()), "left")
+    passed = floor_time(shifted("event_time", -MINUTE - watermark_seconds * SECOND), MINUTE)
+    own = floor_time("event_time", MINUTE).alias("window_start")
+    cells = materialize(
+        readings.groupBy("topic_partition", own, passed.alias("passed")).agg(
+            F.count("device_type").alias("events_count"), F.min("broker_time").alias("arrival")
+        )
+    )
+
+    # The windows are numbered, so that a partition's gap of years spans only those that exist.
+    minutes = cells.select("window_start", "events_count").union(cells.select("passed", F.lit(0)))
+    counts = minutes.dropna().groupBy("window_start").agg(F.sum("events_count").alias("events_count"))
+    is_window = F.col("events_count") > 0
+    in_time = OrderedRows(counts, [], ["window_start"])
+    numbered = materialize(in_time.with_running(number=total(is_window.cast("int"))))
+    reach = Lookup(numbered.select(F.col("window_start").alias("passed"), "number"), ["passed"])
+    never = cells.select("topic_partition").distinct()
+    never = never.withColumn("number", numbered.agg(F.max("number")).scalar())
+    steps = reach.join(cells).unionByName(never, allowMissingColumns=True)
+    steps = steps.groupBy("topic_partition", "number").agg(F.min("arrival").alias("arrival"))
+
+    backwards = Window.partitionBy("topic_partition").orderBy(F.desc("number"))
+    spans = steps.withColumns(
+        {
+            "passed_at": F.min("arrival").over(backwards),
+            "first": F.lead("number", default=0).over(backwards) + 1,
+        }
+    ).where(F.col("first") <= F.col("number"))
+    passes = spans.withColumn("number", F.explode(F.sequence("first", "number")))
+    stalled = F.col("passed_at").isNull()
+    lateness = F.struct(stalled, "passed_at", F.bitwise_not("topic_partition"))
+    waits = passes.groupBy("number").agg(
+        F.min("passed_at").alias("first"),
+        F.when(F.count_if(stalled) == 0, F.max("passed_at")).alias("all"),
+        F.count_if(stalled).alias("stalled_partitions"),
+        F.max_by("topic_partition", lateness).alias("slowest_partition"),
+    )
+    return numbered.where(is_window).join(waits, "number").select(
+        "window_start",
+        "events_count",
+        *[
+            floor_div(elapsed("window_start", name) - MINUTE, MILLISECOND).alias(f"{name}_wait_ms")
+            for name in ("first", "all")
+        ],
+        "stalled_partitions",
+        "slowest_partition",
+    )

@@ -24,3 +24,26 @@ OFFSET_GAPS = """
         FROM sensor_messages
         WINDOW in_order AS (PARTITION BY topic_partition ORDER BY topic_offset))
     WHERE next_offset - topic_offset > 1"""
+
+WINDOW_CLOSE_LATENCY = f"""
+    WITH decoded AS {DECODED},
+    windows AS (
+        SELECT date_trunc('minute', event_time) AS window_start, count(*) AS events_count
+        FROM decoded JOIN device_types ON device_type_id = id
+        WHERE event_time IS NOT NULL
+        GROUP BY 1),
+    passes AS (
+        SELECT window_start, events_count, p.topic_partition,
+               floor((epoch_us(min(broker_time)) - epoch_us(window_start)) / 1000)::BIGINT - 60000
+                   AS wait
+        FROM windows CROSS JOIN (SELECT DISTINCT topic_partition FROM sensor_messages) p
+        LEFT JOIN decoded d ON d.topic_partition = p.topic_partition
+                           AND event_time >= window_start + INTERVAL 62 SECOND
+        GROUP BY 1, 2, 3)
+    SELECT window_start, events_count, min(wait) AS first_wait_ms,
+           if(count(wait) = count(*), max(wait), NULL) AS all_wait_ms,
+           count(*) - count(wait) AS stalled_partitions,
+           first(topic_partition ORDER BY wait DESC NULLS FIRST, topic_partition)
+               AS slowest_partition
+    FROM passes
+    GROUP BY 1, 2"""
