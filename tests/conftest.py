@@ -1,10 +1,13 @@
 import os
+from functools import partial
 
 import pytest
 
 from dewline.session import build_session
+from dewline.sources import topics
 from tests import awkward_data
 from tests.builders import write_tables
+from tests.kafka_stand_in import register_kafka_stand_in
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -29,14 +32,20 @@ def spark():
     return session
 
 
+def data_set(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +75,13 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
+@pytest.fixture
+def kafka(spark, tmp_path_factory, monkeypatch):
+    """Makes Kafka topics, by name, on a stand-in broker."""
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", register_kafka_stand_in(spark))
+    return partial(topics.KafkaTopic, str(tmp_path_factory.mktemp("broker")))
+
+
 @pytest.fixture
 def many_slices(spark):
     """Keeps Spark from merging small partitions, so that a few rows span several tasks."""

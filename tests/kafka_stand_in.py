@@ -1,4 +1,7 @@
-"""A stand-in for the Kafka connector, made up for the tests: its columns, with a file as broker."""
+"""A stand-in for the Kafka connector, made up for the tests: its options and columns over files.
+
+The folder given as `kafka.bootstrap.servers` is the broker, with a file of records per partition.
+"""
 
 import json
 from datetime import UTC, datetime
@@ -8,44 +11,107 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
+from dewline.sources.topics import KafkaTopic
+
+PARTITIONS = 3
+
+
+def produce(topic: KafkaTopic, partition: int, arrival: datetime, payload: str) -> None:
+    """Append a message as a sender would."""
+    with Path(topic.servers, f"{topic.name}-{partition}").open("a") as log:
+        print(json.dumps([arrival.isoformat(), payload]), file=log)
+
 
 def register_kafka_stand_in(spark: SparkSession) -> str:
-    """Register a format that keeps topics and readers' options in `folder`; return its name."""
+    """Register the format and return its name. Readers log their options in the broker's folder."""
+
+    class Client:
+        def __init__(self, options):
+            self.options, self.broker = dict(options), Path(options["kafka.bootstrap.servers"])
+            if not self.broker.is_dir():
+                raise TimeoutError("no broker answered")
+            name = options.get("subscribe") or options.get("topic")
+            everything = json.dumps({name: [*range(PARTITIONS)]})
+            ((self.topic, self.assigned),) = json.loads(options.get("assign", everything)).items()
+
+        def records(self, partition):
+            log = self.broker / f"{self.topic}-{partition}"
+            return log.read_text().split("\n")[:-1] if log.exists() else []
 
-    class Reader(DataSourceReader):
-        def __init__(self, file: Path):
-            self.file = file
+        def offsets(self, wanted):
+            ends = {str(partition): len(self.records(partition)) for partition in self.assigned}
+            if wanted in ("earliest", "latest"):
+                return ends if wanted == "latest" else dict.fromkeys(ends, 0)
+            named = json.loads(wanted)[self.topic]
+            return {key: {-2: 0, -1: end}.get(named[key], named[key]) for key, end in ends.items()}
+
+        def ranges(self, starts, ends):
+            return [InputPartition((int(key), starts[key], end)) for key, end in ends.items()]
 
         def read(self, partition):
-            for offset, value in enumerate(self.file.read_bytes().splitlines()):
-                yield None, value, 0, offset, datetime(2025, 4, 3, 12, tzinfo=UTC)
+            number, start, end = partition.value
+            for offset, record in enumerate(self.records(number)[start:end], start):
+                arrival, payload = json.loads(record)
+                arrival = datetime.fromisoformat(arrival).replace(tzinfo=UTC)
+                yield None, payload.encode(), number, offset, arrival
+
+    class Reader(Client, DataSourceReader):
+        def partitions(self):
+            ends = self.offsets(self.options.get("endingoffsets", "latest"))
+            return self.ranges(self.offsets(self.options["startingoffsets"]), ends)
+
+    class StreamReader(Client, DataSourceStreamReader):
+        """Spark does not tell a Python source how far it has read, so the broker remembers it."""
+
+        def saved(self, name):
+            file = self.broker / f"{self.topic}.{name}"
+            if not file.exists():
+                file.write_text(json.dumps(self.offsets(self.options["startingoffsets"])))
+            return json.loads(file.read_text())
 
-    class Writer(DataSourceWriter):
-        def __init__(self, file: Path):
-            self.file = file
+        def initialOffset(self):
+            return {self.topic: self.saved("start")}
 
+        def latestOffset(self):
+            self.initialOffset()
+            done, ends = self.saved("offered"), self.offsets("latest")
+            if waiting := sum(ends.values()) - sum(done.values()):
+                limit = min(waiting, int(self.options.get("maxoffsetspertrigger", waiting)))
+                done = {key: at - (at - ends[key]) * limit // waiting for key, at in done.items()}
+                (self.broker / f"{self.topic}.offered").write_text(json.dumps(done))
+            return {self.topic: done}
+
+        def partitions(self, start, end):
+            return self.ranges(start[self.topic], end[self.topic])
+
+    class Writer(Client, DataSourceWriter):
         def write(self, iterator):
-            with self.file.open("ab") as topic:
-                for row in iterator:
-                    assert list(row.asDict()) == ["value"]
-                    topic.write(f"{row.value}\n".encode())
+            for number, row in enumerate(iterator):
+                assert list(row.asDict()) == ["value"]
+                with (self.broker / f"{self.topic}-{number % PARTITIONS}").open("a") as log:
+                    log.write(json.dumps(["2025-04-03T12:00", row.value]) + "\n")
             return WriterCommitMessage()
 
     class KafkaStandIn(DataSource):
         def schema(self):
-            with Path(self.options["folder"], "options").open("a") as asked:
+            with (Client(self.options).broker / "options").open("a") as asked:
                 print(json.dumps(dict(self.options)), file=asked)
             return "key binary, value binary, partition int, offset long, timestamp timestamp"
 
         def reader(self, schema):
-            return Reader(Path(self.options["folder"], self.options["subscribe"]))
+            return Reader(self.options)
+
+        def streamReader(self, schema):
+            return StreamReader(self.options)
 
         def writer(self, schema, overwrite):
-            return Writer(Path(self.options["folder"], self.options["topic"]))
+            return Writer(self.options)
 
     spark.dataSource.register(KafkaStandIn)
     return KafkaStandIn.name()

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from dewline import schemas
 from dewline.operators.decode import decode
 from dewline.plans import messages, outputs, storage, totals, views, windows
+from dewline.plans.audit import audit_outputs
 from dewline.plans.device_types import database_dimension_sync, dimension_listing
 from dewline.sources.tables import Tables
 from dewline.sources.topics import FolderTopic
+from dewline.sources.versioned import VersionedTable
 from tests.builders import arriving, at, on_data, payload, rows
 
 
@@ -81,7 +83,7 @@ def test_restating_gives_the_new_aggregates_and_can_be_repeated(spark, make_tabl
     ]
     stored = storage.aggregate_table(spark, folder)
     storage.apply_changes(changes, stored)
-    assert storage.restate_after_type_loads(spark, data_dir, folder).isEmpty()
+    assert rows(storage.restate_after_type_loads(spark, data_dir, folder)) == rows(changes)
     assert rows(stored.latest(), "window_date", "device_type", "events_count") == [
         (date(2025, 4, 1), "Cellar", 1),
         (date(2025, 4, 3), "Loft", 2),
@@ -90,6 +92,48 @@ def test_restating_gives_the_new_aggregates_and_can_be_repeated(spark, make_tabl
     ]
 
 
+def test_restating_touches_only_its_keys_and_can_empty_a_date(spark, make_tables, folder):
+    def sent(*times):
+        return make_tables(messages=arriving(*[("12:00", payload(1, time)) for time in times]))
+
+    before = rows(storage.window_backfill(spark, sent("2025-04-02 10:00", "10:00"), folder))
+    assert storage.restate_after_type_loads(spark, sent("2025-04-02 23:59"), folder).isEmpty()
+    stored = storage.aggregate_table(spark, folder)
+    assert rows(stored.latest()) == before
+
+    deletes = stored.latest(partitions={"2025-04-02"}).withColumn("change_kind", F.lit("delete"))
+    storage.apply_changes(deletes, stored)
+    assert rows(stored.latest()) == before[1:]
+
+
+def test_rows_set_aside_are_kept_across_runs_and_not_doubled(spark, make_tables, folder):
+    one, other = [(1, None, 3.0, 4.0)] * 2, [(2, None, None, None)]
+    for readings in (one, one, other):
+        storage.archive_compaction(spark, make_tables(readings=readings), folder)
+    set_aside = VersionedTable(spark, f"{folder}/set_aside", schemas.READINGS)
+    assert rows(set_aside.latest()) == one + other
+
+
+def test_audit_pairs_texts_once_and_sets_unreadable_ones_aside(spark, folder):
+    def message(label, temperature):
+        values = label, " событий 1\n", temperature, 50.0
+        return json.dumps(dict(zip(["window_time", "device_type", *schemas.FIGURES], values)))
+
+    def line(label):
+        return f"окно {label} тип  событий 1\n событий 3 средняя темп -1.5 медиана влажн 50.0"
+
+    sent = [message("10:00", -1.5), message("10:00", None), *[message("10:01", -1.5)] * 2, "{"]
+    shown = [line("10:00"), line("10:01"), line("10:02"), "окно"]
+    messages = spark.createDataFrame(zip([*sent, message("10:02", -1.4)]), "payload string")
+    audit = audit_outputs(messages, spark.createDataFrame(zip(shown), "line string"), folder)
+    assert rows(audit) == [
+        ("10:00", " событий 1\n", 2, 1, 1, 1, 3, True),
+        ("10:01", " событий 1\n", 2, 1, 0, 1, 3, False),
+        ("10:02", " событий 1\n", 1, 1, 0, 0, 3, False),
+    ]
+    assert rows(spark.read.parquet(folder), "unreadable") == [("{",), ("окно",)]
+
+
 def test_compaction_merges_into_the_existing_archive(spark, make_tables, folder):
     stored = [
         (1, at("10:00"), 0.0, math.nan),
@@ -106,7 +150,7 @@ def test_compaction_merges_into_the_existing_archive(spark, make_tables, folder)
             (date(2025, 4, 3), 9, 1, 1),
         ]
     assert len(storage.reading_archive(spark, folder).latest().inputFiles()) == 2
-    assert rows(spark.read.parquet(f"{folder}/set_aside").drop("version")) == stored[2:]
+    assert rows(spark.read.parquet(f"{folder}/set_aside/version=3")) == stored[2:]
 
 
 def test_moving_the_cutoff_moves_whole_dates_between_tiers(spark, small_dir, folder):

@@ -26,6 +26,18 @@ def test_publish_then_run_then_consume(spark, make_tables, folder, monkeypatch,
 
     assert main(["consume"]) == 0
     assert json.loads(capsys.readouterr().out)["median_humidity"] == 50.2
+    assert main(["consume", "--save", f"{folder}/saved"]) == 0
+    assert rows(spark.read.parquet(f"{folder}/saved"), "median_humidity") == [(50.2,)]
+
+
+def test_an_unreachable_broker_ends_with_one_clear_line(spark, kafka, make_tables, folder, caplog):
+    places = ["--input=kafka://nowhere:9092/in", f"--folder={folder}"]
+    assert main(["run", *places, f"--output={folder}/out", f"--types={folder}/types"]) == 1
+    assert main(["publish", *places, "--data-dir", make_tables(readings=READINGS)]) == 1
+    errors = [record.message for record in caplog.records if record.name == "dewline.cli"]
+    for error, attempt in zip(errors, ("read", "publish to"), strict=True):
+        assert f"cannot {attempt} the topic in at nowhere:9092" in error
+        assert error.endswith("no broker answered") and "\n" not in error
 
 
 def test_run_with_its_own_publisher(spark, make_tables, folder, capsys, caplog):

@@ -44,6 +44,7 @@ def test_other_jobs_accept_empty_tables(spark, empty_dir, name):
         "stream_enrich_readings",
         "stream_latest_readings",
         "summary_every_ten_readings",
+        "window_close_latency",
     ],
 )
 def test_result_is_the_same_in_many_slices_without_broadcasts(
@@ -51,6 +52,7 @@ def test_result_is_the_same_in_many_slices_without_broadcasts(
 ):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(totals, "CHUNK_SIZE", 7)
+    monkeypatch.setattr(totals, "FAN_OUT", 9)
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
 
 
@@ -70,6 +72,7 @@ def test_result_is_the_same_when_groups_are_narrowed(spark, awkward_dir, monkeyp
         "sensor_window_job",
         "stream_window_upsert",
         "type_pair_correlation",
+        "window_close_latency",
     ],
 )
 def test_clocks_may_be_wrong_by_millennia(spark, make_tables, name):

@@ -7,16 +7,20 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.functions.clock import HOUR, floor_time
 from dewline.operators.decode import decode
 from dewline.operators.lookup import of_known_types
+from dewline.plans.senders import retry_horizon_sweep
 from dewline.plans.totals import reading_summary_line
+from dewline.sources import folders
 from dewline.sources.replay import Replay
 from dewline.sources.tables import Tables, stream_files
 from dewline.sources.topics import FolderTopic
+from dewline.sources.versioned import VersionedTable
 from dewline.streaming import (
     alerts,
     alerts_sql,
@@ -30,7 +34,7 @@ from dewline.streaming import (
     sessions,
     sessions_sql,
 )
-from dewline.streaming.publisher import RunningSummary, stream_running_summary
+from dewline.streaming.publisher import RunningSummary, publisher_job, stream_running_summary
 from tests.builders import arriving, at, on_data, payload, rows
 from tests.comparison import assert_matches_sql
 
@@ -103,6 +107,34 @@ def test_redone_deliveries_are_merged_once(spark, awkward_dir, folder, every_bat
         assert_matches_sql(result, current_state_sql.STREAM_WINDOW_UPSERT, awkward_dir)
 
 
+def test_an_upsert_lists_and_reads_no_more_after_many_deliveries(
+    spark, make_tables, folder, monkeypatch
+):
+    data_dir = make_tables(messages=arriving(*[("12:00", payload(1, "10:00"))] * 6))
+    replay, types = one_by_one(spark, data_dir, folder), Tables(spark, data_dir).device_types()
+    scan, listing, touched = VersionedTable._scan, folders.partition_values, []
+
+    def counted(call, size):
+        def counting(*arguments):
+            result = call(*arguments)
+            touched[-1] += size(result)
+            return result
+
+        return counting
+
+    running = current_state.keep_window_aggregates(replay.stream(), types, folder)
+    with monkeypatch.context() as patch, runner.stopping(running.query):
+        patch.setattr(VersionedTable, "_scan", counted(scan, lambda read: len(read.inputFiles())))
+        patch.setattr(folders, "partition_values", counted(listing, len))
+        for delivery in replay.deliveries:
+            touched.append(0)
+            replay.release(delivery)
+            runner.catch_up(running.query)
+    assert len(set(touched[1:])) == 1
+    assert rows(running.result(), "events_count", "revisions") == [(6, 6)]
+    assert len(list(Path(folder, "cells").glob("version=*"))) == 2
+
+
 def test_every_message_lands_exactly_once(spark, awkward_dir, folder, every_batch_twice):
     replay = half_days(spark, awkward_dir, folder)
     *_, archive = with_restarts(replay, lambda stream: readings.land_messages(stream, folder))
@@ -129,6 +161,22 @@ def test_retries_are_remembered_across_restarts_but_not_forever(spark, make_tabl
     assert [result.count() for result in results] == [1, 2, 2, 3, 4]
 
 
+@pytest.mark.parametrize(
+    ("copies", "others", "missed"),
+    [
+        (["10:00:00", "11:00:00", "11:00:01", "11:00:02"], [], 1),
+        (["10:00:00", "10:02:00", "10:02:01", "10:04:02"], ["10:01:59", "10:04:01"], 2),
+    ],
+)
+def test_the_sweep_agrees_with_the_real_filter(spark, make_tables, folder, copies, others, missed):
+    sent = [(time, payload(1, "10:00")) for time in copies]
+    data_dir = make_tables(messages=arriving(*sorted(sent + [(t, payload(2, t)) for t in others])))
+    replay = one_by_one(spark, data_dir, folder)
+    passed = runner.start_table(readings.without_retries(replay.stream(), "60 seconds"), folder)
+    assert passed.finish(replay).count() == 1 + len(others) + missed
+    assert rows(retry_horizon_sweep(spark, data_dir, [60])) == [(60, 3, missed, missed / 3)]
+
+
 def test_silence_is_reported_while_it_lasts(spark, make_tables, folder):
     messages = arriving(
         ("10:00", payload(1, "10:00")),
@@ -200,3 +248,25 @@ def test_streamed_summary_equals_that_of_the_table(spark, awkward_dir):
     streamed = stream_running_summary(spark, awkward_dir)
     whole = reading_summary_line(spark, awkward_dir)
     assert rows(streamed.drop("line")) == rows(whole.drop("line"))
+
+
+def test_the_publisher_reports_only_what_has_gone_out(spark, make_tables, folder):
+    stored = [(9, None, 30.0, None), (1, at("10:00"), 20.0, 40.0), (2, at("11:00"), 21.0, None)]
+    data_dir = make_tables(readings=[*stored, (1, at("0900-01-01 00:00"), 1.0, 50.0)])
+
+    class FailingOnUndated(FolderTopic):
+        def publish(self, messages, delivery=None):
+            if delivery.endswith("2"):
+                raise ConnectionError("no connection for the test")
+            super().publish(messages, delivery)
+
+    with pytest.raises(StreamingQueryException, match="no connection for the test"):
+        publisher_job(spark, data_dir, FailingOnUndated(f"{folder}/topic"), folder)
+    assert len(list(Path(folder, "reports").glob("delivery*"))) == 2
+
+    assert rows(publisher_job(spark, data_dir, out=folder).drop("line")) == [
+        (1, at("0900-01-01 00:00").date(), 1, 1, 1.0, 50.0, "id1 1 id2 0 id3 0"),
+        (2, at("10:00").date(), 2, 3, 14.0, 45.0, "id1 2 id2 1 id3 0"),
+        (3, None, 1, 4, 18.0, 45.0, "id1 2 id2 1 id3 0"),
+    ]
+    assert FolderTopic(f"{folder}/topic").read(spark).count() == 4

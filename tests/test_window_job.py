@@ -3,21 +3,29 @@
 import json
 import logging
 import threading
+import time
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dewline import schemas
+from dewline.operators import quantiles
+from dewline.plans.lateness import late_readings
+from dewline.plans.storage import window_backfill
+from dewline.plans.windows import window_aggregates
+from dewline.sources import folders
 from dewline.sources.tables import Tables
 from dewline.sources.topics import FolderTopic
 from dewline.sources.type_stores import FolderTypeStore
-from dewline.streaming import runner, window_job
+from dewline.streaming import runner, window_runs
 from dewline.streaming.progress import ProgressLog
 from dewline.streaming.window_job import JobSettings, WindowJob
 from dewline.streaming.window_runs import stream_progress_monitor
-from tests.builders import TYPES, at, payload, rows
+from tests.builders import TYPES, arriving, at, payload, rows
+from tests.kafka_stand_in import produce
 
 
 @pytest.fixture
@@ -91,12 +99,8 @@ def test_all_outputs_carry_the_same_values(spark, settings, send, capsys, caplog
         '{"window_time":"20:15","device_type":"Метеостанция",'
         '"avg_temperature":22.8,"median_humidity":50.2}'
     ]
-    assert "3 device types: 1 Loft, 2 Cellar, 3 Метеостанция" in caplog.text
-
-
-def test_a_long_listing_is_written_instead_of_logged(spark, settings, monkeypatch):
-    monkeypatch.setattr(window_job, "MAX_LOGGED_LISTING_BYTES", 0)
-    WindowJob(spark, settings).run()
+    assert "median_humidity: double" in caplog.text
+    assert f"3 device types, listed in {settings.folder}/listings/1" in caplog.text
     assert text_lines(f"{settings.folder}/listings") == ["1 Loft", "2 Cellar", "3 Метеостанция"]
 
 
@@ -120,7 +124,6 @@ def test_continuous_sql_on_the_stages_of_a_running_job(spark, settings, send, tm
     ]
     send((1, "10:00:00", 20, 40), (1, "10:00:30", 20, 50), (9, "10:02:00"))
     with WindowJob(spark, settings).running() as job:
-        job.register_views()
         job.catch_up()
         results = [
             rows(runner.start_table(spark.sql(statement), str(tmp_path / str(number))).finish())
@@ -157,6 +160,110 @@ def test_an_endless_run_stops_on_request(spark, settings, send):
     assert spark.streams.active == []
 
 
+def test_a_stop_waits_for_a_long_batch_and_begins_no_other(spark, folder):
+    topic, begun, done = FolderTopic(f"{folder}/input", max_batch_bytes=1), threading.Event(), []
+    for _ in range(3):
+        topic.publish(spark.sql("SELECT 'message' AS payload"))
+
+    def slowly(batch, batch_id):
+        begun.set()
+        time.sleep(2)
+        done.append(batch.count())
+
+    query = runner.start_batches(topic.stream(spark, "earliest", folder), folder, slowly)
+    with runner.stopping(query):
+        assert begun.wait(60)
+    assert (done, query.exception()) == ([1], None)
+    assert Path(folder, "checkpoint", "commits", "0").exists()
+
+
+def test_nothing_is_lost_on_a_topic_that_shows_a_delivery_in_pieces(spark, make_tables, folder):
+    class Piecemeal(FolderTopic):
+        def publish(self, messages, delivery=None):
+            is_late_hour = messages["payload"].contains("T11:")
+            super().publish(messages.where(is_late_hour), f"{delivery}-a")
+            time.sleep(4)
+            super().publish(messages.where(~is_late_hour), f"{delivery}-b")
+
+    times = ["10:00", "10:30", "11:00", "11:30"]
+    data_dir = make_tables(readings=[(1, at(time), 20.0, 40.0) for time in times])
+    result = window_runs.publish_and_aggregate_job(spark, data_dir, source=Piecemeal(folder))
+    assert rows(result) == rows(window_aggregates(spark, data_dir))[:-1]
+
+
+def test_bounded_batches_from_kafka_across_a_stop_and_a_restart(spark, settings, kafka):
+    source, output, stop = kafka("in", max_batch_messages=6), kafka("out"), threading.Event()
+    for minute in range(8):
+        for partition in range(3):
+            produce(source, partition, at(f"10:0{minute}"), payload(1, f"10:0{minute}:30"))
+
+    class StopAtFirstOutput(type(output)):
+        def publish(self, messages, delivery=None):
+            stop.set()
+            super().publish(messages, delivery)
+
+    settings = replace(settings, source=source, output=StopAtFirstOutput(output.servers, "out"))
+    assert WindowJob(spark, settings).run(stop).count() == 1
+    job = WindowJob(spark, replace(settings, output=output))
+    assert rows(job.run(), "events_count") == [(3,)] * 7
+    assert rows(output.read(spark), "payload") == rows(job.emitted(), "payload")
+    assert max(rows(job.progress.read(), "input_rows")) == (6,)
+
+
+def test_an_uneven_kafka_backlog_is_relayed_in_order_across_a_stop(spark, settings, kafka):
+    source, stop = kafka("in"), threading.Event()
+    for number in range(12):
+        moment = at("10:00:10") + timedelta(seconds=30 * number)
+        produce(source, (number > 7) + (number > 10), moment, payload(1, moment))
+
+    class StopAtFirstOutput(FolderTopic):
+        def publish(self, messages, delivery=None):
+            stop.set()
+            super().publish(messages, delivery)
+
+    settings = replace(settings, source=source, delivery_limit=4)
+    stopping = replace(settings, output=StopAtFirstOutput(settings.output.path))
+    assert WindowJob(spark, stopping).run(stop).count() == 1
+    assert rows(WindowJob(spark, settings).run(), "events_count") == [(2,)] * 5
+    assert len(text_lines(settings.output.path)) == 5
+    assert len(list(Path(settings.folder, "relay", "topic").glob("delivery=*"))) == 2
+
+
+def test_catching_up_loses_only_what_a_live_job_would(spark, small_dir):
+    result = window_runs.topic_catchup_job(spark, small_dir, deliveries=4)
+    key, figures = schemas.WINDOW_KEY, schemas.FIGURES
+    full = {row[:2]: row[2:] for row in rows(window_backfill(spark, small_dir), *key, *figures)}
+    late = rows(late_readings(spark, small_dir), "event_time", "device_type")
+    late = [(time.replace(second=0, microsecond=0), name) for time, name in late]
+    for start, name, received, *values, _ in rows(result):
+        assert full[start, name][-1] == received <= values[-1] + late.count((start, name))
+        assert (start, name) in late or tuple(values) == full[start, name]
+
+    read = [row[-1] for row in rows(result) if row[-1]]
+    limit = Tables(spark, small_dir).messages().count() // 4
+    assert read == sorted(read) and set(read) == {limit, 2 * limit, 3 * limit, 4 * limit}
+
+
+def test_the_live_job_emits_each_window_once_while_it_is_fed(spark, make_tables):
+    times = [f"2025-04-0{day} 10:0{minute}" for day in (3, 4, 5) for minute in (day, day + 3)]
+    data_dir = make_tables(messages=arriving(*[(time, payload(1, time)) for time in times]))
+    consumed = window_runs.live_topic_job(spark, data_dir, pause_seconds=0.3)
+    assert rows(consumed, "window_time") == sorted((time[-5:],) for time in times[:-1])
+    assert spark.streams.active == []
+
+
+def test_scratch_tables_do_not_pile_up(spark, settings, send, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_GROUP_CELLS", 1)
+    shared = Path(folders.shared_folder(spark).removeprefix("file:"))
+    with WindowJob(spark, settings).running() as job:
+        at_start = set(shared.glob("scratch-*"))
+        for minute in range(3):
+            send(*[(1, f"10:0{minute}:30", 20, humidity) for humidity in (40, 50, 90)])
+            job.catch_up()
+            assert set(shared.glob("scratch-*")) == at_start
+    assert rows(job.emitted(), "median_humidity") == [(50.0,)] * 2
+
+
 def test_a_failing_job_stops_its_publisher(spark, settings, make_tables):
     readings = [(1, at("10:00"), 20.0, 40.0), (1, at("10:02"), 20.0, 40.0)]
     failing = replace(
@@ -194,6 +301,22 @@ def test_progress_accounts_for_every_message(spark, small_dir):
     assert progress[-1].state_rows < progress[0].state_rows
 
 
+def test_equal_late_readings_are_counted_one_by_one(spark, make_tables):
+    stragglers = [("2025-04-04 09:00", payload(1, time)) for time in ["10:58"] * 1000 + ["10:59"]]
+    data_dir = make_tables(messages=arriving(("11:00", payload(1, "11:00")), *stragglers))
+    progress = stream_progress_monitor(spark, data_dir).where("input_rows > 0")
+    assert rows(progress, "input_rows", "late_rows_dropped") == [(1, 0), (1001, 1000)]
+
+
+def test_the_backlog_of_a_folder_is_recorded_as_it_is_worked_off(spark, settings):
+    source = replace(settings.source, max_batch_bytes=1)
+    for size in (1, 2, 3):
+        source.publish(spark.range(size, numPartitions=1).selectExpr("string(id) AS payload"))
+    job = WindowJob(spark, replace(settings, source=source))
+    job.run()
+    assert rows(job.progress.read(), "input_rows", "backlog_rows") == [(1, 5), (2, 3), (3, 0)]
+
+
 def test_backlog_comes_from_the_offsets_of_a_broker(spark, tmp_path):
     # A progress report in the form that a Kafka source gives, made up for the test.
     source = {"endOffset": {"in": {"0": 10, "1": 5}}, "latestOffset": {"in": {"0": 17, "1": 6}}}
