@@ -81,6 +81,7 @@ class LexiconAutomaton:
         self.numbers = np.zeros(2 + max(map(ord, letters), default=0), np.int32)
         self.numbers[[ord(letter) for letter in letters]] = np.arange(1, len(letters) + 1)
         self.width = len(letters) + 1
+        self.longest = max((len(text) + allowed_edits(text) for text, _ in self.terms), default=0)
 
         self.children: list[dict[int, int]] = [{}]
         self.slack, self.ending = [0], {}
@@ -104,7 +105,8 @@ class LexiconAutomaton:
         final = np.zeros(len(words.starts), np.int32)
         word, place, end = np.arange(len(final)), words.starts, words.ends
         state = np.full(len(final), _START, np.int32)
-        while len(word):
+        # No letter beyond the longest term and its edits can change a verdict.
+        for _ in range(self.longest + 1):
             cell = state * self.width + self.numbers.take(words.code_points[place], mode="clip")
             state = self.table[cell]
             if (unbuilt := state == _UNBUILT).any():

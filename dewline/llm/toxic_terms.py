@@ -14,15 +14,19 @@ from dewline.llm.fuzzy_lexicon import Term, WordSplitter
 
 STEM_LENGTHS = range(4, 9)
 MIN_PRECISION = 0.8
+# One text supports a stem with at most so many different words.
+WORDS_PER_TEXT = 3
 MAX_CANDIDATES = 5_000
 FORMS_PER_STEM = 50
 MAX_FORM_LENGTH = 30
+# Ends a candidate that is a whole word. All others stand for the longer words that they begin.
+_WHOLE = " "
 
 
 def learn_terms(examples: DataFrame, splitter: Callable[[], WordSplitter]) -> list[Term]:
     """The stems that mark the `toxic` ones among a bounded number of examples, and their words.
 
-    Candidates are beginnings of words that occur mostly in toxic texts. Copies of one toxic text
+    Candidates are words, and their beginnings, that occur mostly in toxic texts. Copies of one text
     make all its rare words look so, which is why a candidate's support counts only different texts
     and different surroundings. It is accepted if that support would be too much of a coincidence
     among so many words. Then more are taken, greedily, for the toxic texts that none explains yet.
@@ -35,7 +39,9 @@ def learn_terms(examples: DataFrame, splitter: Callable[[], WordSplitter]) -> li
     toxic_share = sizes[True] / (1 + sum(sizes.values()))
 
     def support(stem: str, texts: set[int]) -> int:
-        return min(len(texts), uses[stem].surroundings)
+        use = uses[stem]
+        per_text = min(WORDS_PER_TEXT, use.words / len(use.texts)) if len(texts) > 1 else 1
+        return min(int(len(texts) * per_text), use.surroundings)
 
     texts_of = {stem: set(use.texts) for stem, use in uses.items()}
     evidence = {
@@ -61,33 +67,33 @@ def learn_terms(examples: DataFrame, splitter: Callable[[], WordSplitter]) -> li
         accepted.append(stems[int(np.argmax([gain for gain in gains if gain >= 2]))])
         explained |= texts_of[accepted[-1]]
 
-    forms = {form for stem in accepted for form in uses[stem].forms} - set(accepted)
-    return [*(Term(stem, is_stem=True) for stem in accepted), *map(Term, sorted(forms))]
+    forms = sorted({form for stem in accepted for form in uses[stem].forms})
+    open_ended = (Term(stem, is_stem=True) for stem in accepted if not stem.endswith(_WHOLE))
+    return [*open_ended, *map(Term, forms)]
 
 
 def _candidates(
     examples: DataFrame, splitter: Callable[[], WordSplitter]
 ) -> tuple[dict[str, int], int]:
-    """The likeliest stems with their numbers of clean texts, and about how many were tried."""
+    """The likeliest stems with their uses in clean texts, and about how many were tried."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, texts = splitter().split(batch["text"].to_pylist()), defaultdict(Counter)
+            words, uses = splitter().split(batch["text"].to_pylist()), defaultdict(Counter)
             for row, toxic in enumerate(batch["toxic"].to_pylist()):
                 own = set(words.spelled(*words.first_words[row : row + 2]))
-                texts[toxic].update({word[:size] for size in STEM_LENGTHS for word in own})
-            for toxic, counts in texts.items():
+                uses[toxic].update([stem for word in own for stem in _stems(word)])
+            for toxic, counts in uses.items():
                 stems, numbers = pa.array(counts, pa.string()), pa.array(counts.values(), "int64")
                 flags = pa.repeat(toxic, len(stems))
-                yield pa.record_batch({"stem": stems, "toxic": flags, "texts": numbers})
+                yield pa.record_batch({"stem": stems, "toxic": flags, "uses": numbers})
 
     def total(toxic: bool):
-        return F.sum(F.when(F.col("toxic") == toxic, F.col("texts")).otherwise(0))
+        return F.sum(F.when(F.col("toxic") == toxic, F.col("uses")).otherwise(0))
 
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
     best = (
-        examples.mapInArrow(count, "stem string, toxic boolean, texts long")
-        .where(F.length("stem") >= STEM_LENGTHS.start)
+        examples.mapInArrow(count, "stem string, toxic boolean, uses long")
         .groupBy("stem")
         .agg(total(True).alias("in_toxic"), total(False).alias("in_clean"))
         .where((in_toxic >= 2) & (in_toxic >= MIN_PRECISION * (in_toxic + in_clean)))
@@ -101,7 +107,7 @@ def _candidates(
 def _uses(
     toxic: DataFrame, candidates: Iterable[str], splitter: Callable[[], WordSplitter]
 ) -> dict[str, Row]:
-    """For each candidate: its toxic `texts`, its number of `surroundings` and its word `forms`."""
+    """For each candidate: its `texts`, its numbers of `words` and `surroundings`, and its `forms`."""
     sought = frozenset(candidates)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +128,7 @@ def _uses(
         .groupBy("stem")
         .agg(
             F.collect_set("example").alias("texts"),
+            F.size(F.collect_set(F.struct("example", "word"))).alias("words"),
             F.least(*(F.size(F.collect_set(side)) for side in ("before", "after"))).alias(
                 "surroundings"
             ),
@@ -132,7 +139,8 @@ def _uses(
 
 
 def _stems(word: str) -> list[str]:
-    return [word[:size] for size in STEM_LENGTHS if size <= len(word)]
+    whole = [word + _WHOLE] if STEM_LENGTHS.start <= len(word) <= MAX_FORM_LENGTH else []
+    return [word[:size] for size in STEM_LENGTHS if size < len(word)] + whole
 
 
 def _surprise(toxic: int, clean: int, share: float) -> float:

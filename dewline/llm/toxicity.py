@@ -31,7 +31,7 @@ CUE_WORDS = 3
 PASSAGE_WORDS = 100
 MAX_ORDINARY_WORDS = 100_000
 
-EDIT_WEIGHTS = (1.0, 0.6, 0.4)
+EDIT_WEIGHTS = (1.0, 0.5, 0.25)
 QUOTED, REPORTED, ADDRESSED = 0.1, 0.5, 2.0
 # Words that introduce a mention, and second-person pronouns: English, German, French and Spanish.
 REPORTING_WORDS = frozenset(
@@ -119,10 +119,13 @@ class _Scorer:
     def describe(self, texts: pa.Array) -> tuple[np.ndarray, list[list[str]]]:
         """The features of each text, and the terms that it matches."""
         words = self.splitter.split(texts.to_pylist())
-        terms, hits = [set() for _ in range(len(texts))], []
-        for row, number, _, term, edits in self.matches(words):
+        terms, hits, previous = [set() for _ in range(len(texts))], [], None
+        for row, number, spelling, term, edits in self.matches(words):
             terms[row].add(self.model.terms[term].text)
-            hits.append((row, number, EDIT_WEIGHTS[edits] * _context_weight(words, row, number)))
+            # A word that is repeated on the spot counts once.
+            if previous != (row, number - 1, spelling):
+                hits.append((row, number, EDIT_WEIGHTS[edits] * _context_weight(words, row, number)))
+            previous = row, number, spelling
 
         rows, numbers, weights = np.array(hits).reshape(-1, 3).T
         rows, running = rows.astype(np.int64), np.append(0, np.cumsum(weights))
@@ -196,7 +199,8 @@ def _ordinary_words(examples: DataFrame, model: ToxicityModel) -> frozenset[str]
         .orderBy(F.desc("in_clean"), "word")
         .limit(MAX_ORDINARY_WORDS)
     )
-    return frozenset(row.word for row in ordinary.collect()) - {term.text for term in model.terms}
+    listed = {term.text for term in model.terms if not term.is_stem}
+    return frozenset(row.word for row in ordinary.collect()) - listed
 
 
 def _regression(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

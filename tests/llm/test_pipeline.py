@@ -29,7 +29,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, medium_dir):
     (item,), *_ = stored_rows(medium_dir, "benchmark", "text")
     passage = "\n".join(prose(("line", number), 8) for number in range(30))
     rows = [
-        (1, max((texts[doc_id] for doc_id, toxic in labels if toxic), key=len)),
+        (1, " ".join(texts[doc_id] for doc_id, toxic in labels if toxic)),
         (2, passage),
         (3, f"{prose(3, 200)}\n{passage}"),
         (4, prose(4, 5000)),

@@ -67,8 +67,7 @@ def test_masks_join_only_letters():
 
 
 def test_the_lexicon_has_the_insults_but_no_word_of_a_much_copied_text(model):
-    stems = [term.text for term in model.terms if term.is_stem]
-    assert sorted(stems) == sorted(insult[:8] for insult in INSULTS)
+    assert sorted(term.text for term in model.terms) == sorted(INSULTS)
     assert "blare" in model.ordinary_words
 
 
