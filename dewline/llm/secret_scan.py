@@ -20,8 +20,10 @@ from dewline.llm.batches import map_texts, per_worker
 from dewline.llm.checksums import has_crc32_suffix, passes_base58check, passes_luhn, passes_mod97
 from dewline.llm.columns import doc_id, unpack
 
-_SECRETS = "secrets array<struct<kind: string, start: long, end: long>>"
-_SECRETS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SECRETS = "secrets array<struct<kind: string, start: long, end: long, value_start: long>>"
+_SECRETS_TYPE = pa.list_(
+    pa.struct({"kind": pa.string(), **dict.fromkeys(["start", "end", "value_start"], pa.int64())})
+)
 # Keywords are sought in lower case and with every hexadecimal digit written as 0, so that a run of
 # digits can be a keyword too.
 _FOLD = bytes(48 if chr(byte) in string.hexdigits else byte for byte in bytes(range(256)).lower())
@@ -31,7 +33,8 @@ _FOLD = bytes(48 if chr(byte) in string.hexdigits else byte for byte in bytes(ra
 class Rule:
     """A kind of secret. Every match of `pattern` that `is_valid` must begin with a keyword.
 
-    The secret is the pattern's group `secret` if it has one, and else the whole match.
+    What is tested and masked is the group `value`, with which the pattern may end, or else the
+    whole match.
     """
 
     kind: str
@@ -50,7 +53,7 @@ BASE_RULES = (
         "assign",
         ("password", "passwd", "secret", "token", "apikey", "api_key"),
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
-        r"(?P<secret>[A-Za-z0-9+/_.=-]+)",
+        r"(?P<value>[A-Za-z0-9+/_.=-]+)",
         at_least(12),
     ),
     Rule("access", ("AKIA",), r"AKIA[A-Z0-9]+", at_least(18)),
@@ -72,7 +75,7 @@ CHECKSUM_RULES = (
     Rule(
         "iban",
         ("iban",),
-        r"(?i:iban)[:= ]{1,3}(?P<secret>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?)\b",
+        r"(?i:iban)[:= ]{1,3}(?P<value>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?)\b",
         passes_mod97,
     ),
     Rule("wallet_key", ("xprv",), r"\bxprv[1-9A-HJ-NP-Za-km-z]{107}\b", passes_base58check),
@@ -83,9 +86,10 @@ RULES = BASE_RULES + CHECKSUM_RULES
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For each row, its `doc_id` and its `secrets`, ordered by start and then as the rules are.
 
-    Each has a `kind`, a `start` and an exclusive `end`, in code points. Matches of one rule are
-    leftmost and do not overlap; those of different rules may. Null and empty texts have none. Every
-    row is scanned whole and on its own, whatever its id. Other columns are ignored.
+    Each has a `kind`, the `start` and exclusive `end` of its match, and the `value_start` after any
+    label such as "token=", all in code points. Matches of one rule are leftmost and do not overlap;
+    those of different rules may. Null and empty texts have none. Every row is scanned whole and on
+    its own, whatever its id. Other columns are ignored, and no rows give no rows.
     """
     scanner = per_worker(docs.sparkSession, lambda: _Scanner(rules))
 
@@ -104,7 +108,7 @@ def redact_secrets(
 
     def masked(text: str) -> str | None:
         kept, done = [], 0
-        for _, start, end in scanner().scan(text):
+        for start, end in sorted((value, end) for _, _, end, value in scanner().scan(text)):
             if start >= done:
                 kept.append(text[done:start])
             done = max(done, end)
@@ -131,7 +135,7 @@ class _Scanner:
             self.keywords.add_word(keyword, (len(keyword), numbers))
         self.keywords.make_automaton()
 
-    def scan(self, text: str) -> list[tuple[str, int, int]]:
+    def scan(self, text: str) -> list[tuple[str, int, int, int]]:
         found, resume_at = [], [0] * len(self.rules)
         for last, (length, numbers) in self.keywords.iter(_folded(text)) if self.rules else ():
             start = last + 1 - length
@@ -140,10 +144,10 @@ class _Scanner:
                     continue
                 if match := self.patterns[number].match(text, start):
                     resume_at[number] = match.end()
-                    group = match.re.groupindex.get("secret", 0)
+                    group = match.re.groupindex.get("value", 0)
                     if self.rules[number].is_valid(match[group]):
-                        found.append((match.start(group), number, match.end(group)))
-        return [(self.rules[number].kind, start, end) for start, number, end in sorted(found)]
+                        found.append((start, number, match.end(), match.start(group)))
+        return [(self.rules[number].kind, start, *rest) for start, number, *rest in sorted(found)]
 
 
 def _folded(text: str) -> str:

@@ -16,7 +16,7 @@ PLAIN = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex
 
 def brute_force(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -37,7 +37,7 @@ def test_the_prefilter_loses_no_match_of_the_plain_expressions(spark):
     rows += [(3000, "f" * 300_000), (3001, "a" * 15), (3002, "token=secret= abcdefghijklm")]
     found = find_secrets(documents(spark, rows), BASE_RULES).collect()
     assert {secret.kind for row in found for secret in row.secrets} == set(PLAIN)
-    assert unordered((row.doc_id, [*map(tuple, row.secrets)]) for row in found) == unordered(
+    assert unordered((row.doc_id, [one[:3] for one in row.secrets]) for row in found) == unordered(
         (doc_id, brute_force(text)) for doc_id, text in rows
     )
 
@@ -59,7 +59,7 @@ def test_a_secret_counts_only_with_the_right_checksum(spark):
     texts = [f"🙂 IBAN: {value}, etc." for value in [*(value for _, value in secrets), *spoiled]]
     found = sorted(find_secrets(documents(spark, [*enumerate(texts)]), CHECKSUM_RULES).collect())
     assert [
-        (secret.kind, texts[row.doc_id][secret.start : secret.end])
+        (secret.kind, texts[row.doc_id][secret.value_start : secret.end])
         for row in found
         for secret in row.secrets
     ] == secrets
