@@ -17,10 +17,10 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` at either end of the `links` (`a`, `b`), and the least node of its `component`.
 
-    Every step contracts the graph. Tasks join what a bounded share of the links connects. A node that
-    several tasks saw links their roots, and only those roots go on. Each link goes to the task of one
-    of its ends, drawn anew in every step, so that even a chain loses a third of its nodes per step.
-    The links of a hub are divided among tasks.
+    Every step contracts the graph. Tasks join what a bounded share of the links connects. A node
+    that several tasks saw links their roots, and only those roots go on. Each link goes to the task
+    of one of its ends, drawn anew in every step, so that even a chain loses a third of its nodes
+    per step. The links of a hub are divided among tasks.
     """
     levels = []
     for step in count():

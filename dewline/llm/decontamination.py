@@ -1,7 +1,7 @@
 """Finding and removing benchmark passages in training documents, in built-in functions.
 
-Words are runs of digits, letters and anything beyond ASCII, with A to Z in lower case. A *window* is
-`window_words` consecutive words of a benchmark item, or all the words of a shorter item. Every
+Words are runs of digits, letters and anything beyond ASCII, with A to Z in lower case. A *window*
+is `window_words` consecutive words of a benchmark item, or all the words of a shorter item. Every
 document word inside an occurrence of a window is *hit*.
 
 The hashes of the windows are broadcast, and each position of each document is looked up among them

@@ -2,8 +2,9 @@
 
 Equal vectors are reduced to one with a count. Each goes to its home cell and its probed cells in
 every table, where visitors are multiplied with residents in double precision. A crowded cell is cut
-into tiles of bounded size, which spread over all tasks. Tiles return no pairs, but a number of links
-for each vector and a spanning forest. A pair that meets in several tables counts in the first.
+into tiles of bounded size, which spread over all tasks. Tiles return no pairs, but a number of
+links for each vector and a spanning forest. A pair that meets in several tables counts in the
+first.
 """
 
 from collections.abc import Iterable, Iterator
@@ -40,8 +41,9 @@ def near_duplicate_vectors(
     """Link rows (`vec_id`, `embedding`) whose cosine is at least `min_cosine`, and group them.
 
     Returns for each row its `vec_id`, `n_links`, the number of other rows linked to it, and
-    `component_id`, the least id that links lead to. No pair below `min_cosine` is linked. A pair just
-    at it is found with the probability `recall`, closer ones more surely, and equal ones always.
+    `component_id`, the least id that links lead to. No pair below `min_cosine` is linked. A pair
+    just at it is found with the probability `recall`, closer ones more surely, and equal ones
+    always.
 
     Vectors that are null, empty or zero, or that hold a null or a number that is not finite, link
     with nothing; nor do vectors of different lengths. Repeated rows link with each other. A null id
@@ -83,7 +85,7 @@ def near_duplicate_vectors(
 
 
 def _usable(vectors: DataFrame) -> Column:
-    """The embedding, or null if it has no direction. Floats stay floats, which halves the shuffle."""
+    """The embedding, or null if it has no direction. Floats stay floats, to halve the shuffle."""
     kind = vectors.select("embedding").schema[0].dataType
     is_float = isinstance(kind, ArrayType) and kind.elementType == FloatType()
     vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
@@ -128,7 +130,9 @@ def _tiled(distinct: DataFrame, hashing: LatticeHash, side: int) -> DataFrame:
     )
 
 
-def _with_cells(hashing: LatticeHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_cells(
+    hashing: LatticeHash, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.list_value_length(batch["vector"]).to_numpy()
         for size in np.unique(sizes):

@@ -1,9 +1,9 @@
 """Matching every word of a text against a lexicon, allowing for misspellings.
 
-A word's Levenshtein automaton is intersected with the trie of the terms: after each letter, the state
-is the set of trie nodes that are still within reach, each with the fewest edits that lead there. The
-same states recur from word to word, so each is built once, when first met, and its transitions are
-kept in a table. All words of a batch then step through that table together.
+A word's Levenshtein automaton is intersected with the trie of the terms: after each letter, the
+state is the set of trie nodes that are still within reach, each with the fewest edits that lead
+there. The same states recur from word to word, so each is built once, when first met, and its
+transitions are kept in a table. All words of a batch then step through that table together.
 """
 
 from collections.abc import Iterable
@@ -20,7 +20,7 @@ _UNBUILT, _DEAD, _START = -1, 0, 1
 
 
 class Term(NamedTuple):
-    """A lower-case word of the lexicon. A stem also matches all words that begin with it exactly."""
+    """A lower-case word of the lexicon. A stem also matches all words that begin with it."""
 
     text: str
     is_stem: bool = False
@@ -139,7 +139,9 @@ class LexiconAutomaton:
 
     def _state(self, stem: int, reached: dict[int, int]) -> int:
         """The number of a state. `stem` is the stem with which the word began, or -1."""
-        near = [(edits, self.ending[node]) for node, edits in reached.items() if node in self.ending]
+        near = [
+            (edits, self.ending[node]) for node, edits in reached.items() if node in self.ending
+        ]
         near = [(edits, at) for edits, at in near if edits <= allowed_edits(self.terms[at].text)]
         stem = next((at for edits, at in near if not edits and self.terms[at].is_stem), stem)
         key = (stem, tuple(sorted(reached.items())))

@@ -69,7 +69,9 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def sentencepiece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+def sentencepiece_ids(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
     """Per document, its token ids, and whether decoding them gives its text again."""
     return pieces.encode(table(spark, data_dir, "documents"), model_file)
 
@@ -102,7 +104,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        spans = F.transform(
+            secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])
+        )
         return F.array_join(spans, ",")
 
     return find_secrets(table(spark, data_dir, "documents")).select(

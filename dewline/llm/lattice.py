@@ -1,8 +1,8 @@
 """Locality-sensitive hashing of directions to cells of the E8 lattice.
 
-A table projects a unit vector at random to one or more blocks of eight coordinates, and decodes each
-block to its nearest lattice point. Those points name the vector's *home* cell. The vector also probes
-the few neighbouring cells, of 240 per block, whose walls it is closest to.
+A table projects a unit vector at random to one or more blocks of eight coordinates, and decodes
+each block to its nearest lattice point. Those points name the vector's *home* cell. The vector also
+probes the few neighbouring cells, of 240 per block, whose walls it is closest to.
 """
 
 import math
@@ -65,7 +65,7 @@ class LatticeHash:
         return replace(one, tables=max(2, math.ceil(math.log(1 - recall, 1 - chance))))
 
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
-        """For each unit vector, its home cell in a table and then the other cells that it probes."""
+        """For each unit vector, its home cell in a table and then the cells that it probes."""
         size = units.shape[1]
         if (table, size) not in self.drawn:
             random = np.random.default_rng([self.seed, table, size])
@@ -77,7 +77,7 @@ class LatticeHash:
         return self.decode(_fixed_point(units) @ matrix + shift)
 
     def decode(self, projected: np.ndarray) -> np.ndarray:
-        """The home and probed cells of projected vectors, named by a linear hash of their points."""
+        """The home and probed cells of projected vectors, each named by a linear hash."""
         points = projected.reshape(-1, 8)
         nearest = nearest_points(points)
         weights = np.random.default_rng(self.seed).integers(1 << 62, size=(self.blocks, 8))

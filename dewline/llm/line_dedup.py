@@ -1,8 +1,8 @@
 """Removal of passages of several lines that repeat anywhere in the corpus, in built-in functions.
 
 A text is cut into chunks after each line whose rolling hash, taken over the hashes of the last few
-lines, is below those of both its neighbours. Cuts thus depend on nearby lines only: a passage is cut
-alike wherever it stands, and an inserted line moves no cut further on. Chunks have two lines at
+lines, is below those of both its neighbours. Cuts thus depend on nearby lines only: a passage is
+cut alike wherever it stands, and an inserted line moves no cut further on. Chunks have two lines at
 least and three on average.
 
 Only hashes are shuffled to find the first occurrence of each chunk, and they are reduced before the

@@ -145,7 +145,7 @@ class Codec:
         return ids[stays[:-1]], np.cumsum(stays)[offsets] - 1
 
     def _is_bpe(self) -> bool:
-        """The library does not tell a model's type, but ranks alternatives only for unigram models."""
+        """The library hides a model's type, but ranks alternatives only for unigram models."""
         try:
             return not self.model.nbest_encode_as_ids("a", 2)
         except RuntimeError:

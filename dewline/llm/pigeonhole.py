@@ -1,11 +1,11 @@
 """All pairs of 64-bit fingerprints within a Hamming distance, by the general pigeonhole principle.
 
-Divide the bits into m partitions and give each a threshold, where -1 leaves it out. If the thresholds
-add up to the distance - m + 1, any fingerprint within the distance is within the threshold in some
-partition. Each fingerprint can therefore choose the thresholds that cost it least, and avoid the
-partitions in which it looks like many others. Correlated bits are put together, so that it is common
-in few partitions and rare in the rest. See Qin et al., "GPH: Similarity Search in Hamming Space"
-(ICDE 2018).
+Divide the bits into m partitions and give each a threshold, where -1 leaves it out. If the
+thresholds add up to the distance - m + 1, any fingerprint within the distance is within the
+threshold in some partition. Each fingerprint can therefore choose the thresholds that cost it
+least, and avoid the partitions in which it looks like many others. Correlated bits are put
+together, so that it is common in few partitions and rare in the rest. See Qin et al., "GPH:
+Similarity Search in Hamming Space" (ICDE 2018).
 """
 
 import math
@@ -36,8 +36,8 @@ def close_pairs(
     """Every pair (`a`, `b`), with a < b, of distinct values of `fingerprint` that are close enough.
 
     A pair may come more than once. In a bucket with more than `crowd` members, comparing each with
-    each would cost more than trying all changes of a few bits. There both sides change up to half of
-    `max_distance` bits and meet in the middle, which finds the same pairs in linear time.
+    each would cost more than trying all changes of a few bits. There both sides change up to half
+    of `max_distance` bits and meet in the middle, which finds the same pairs in linear time.
     """
     if not 0 <= max_distance <= 8:
         raise ValueError("max_distance must be from 0 to 8")
@@ -86,7 +86,7 @@ class SearchPlan:
 
     @classmethod
     def fit(cls, fingerprints: DataFrame, max_distance: int) -> "SearchPlan":
-        """Measure how the bits of all fingerprints go together, and then how their pieces are spread."""
+        """Measure how the bits of all fingerprints go together, and how their pieces spread."""
 
         def together(bits: np.ndarray) -> np.ndarray:
             ones = np.column_stack([bits, np.ones(len(bits))])
@@ -119,7 +119,7 @@ class SearchPlan:
                     yield pa.record_batch(columns, names=[*_BUCKET, "a"])
 
     def costs(self, values: np.ndarray) -> np.ndarray:
-        """Estimated candidates plus the price of the probes, by partition, threshold + 1 and value."""
+        """Estimated candidates plus the probes' price, by partition, threshold + 1 and value."""
         bits, reach = _bits(values), self.max_distance + 1
         costs = np.zeros((len(self.partitions), reach + 1, len(values)))
         for number, pieces in enumerate(self.pieces):
@@ -146,8 +146,8 @@ class SearchPlan:
 def allocate(costs: np.ndarray) -> np.ndarray:
     """The cheapest thresholds by partition and fingerprint, by dynamic programming.
 
-    `costs[p, u]` is the cost of spending u units on partition p, which gives it the threshold u - 1.
-    All units, one more than the distance, must be spent.
+    `costs[p, u]` is the cost of spending u units on partition p, which gives it the threshold u -
+    1. All units, one more than the distance, must be spent.
     """
     _, choices, size = costs.shape
     best, spent = costs[0], []

@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash.
 
 Words are separated by ASCII white space and have A to Z in lower case. Each run of `shingle_words`
-words, joined by spaces, is hashed with XXH64 and the seed 42; a shorter text is one shingle. A bit of
-the fingerprint is set if it is set in more than half of the hashes. Fingerprints are linked if they
-differ in at most `max_distance` bits, and a group is all that links connect.
+words, joined by spaces, is hashed with XXH64 and the seed 42; a shorter text is one shingle. A bit
+of the fingerprint is set if it is set in more than half of the hashes. Fingerprints are linked if
+they differ in at most `max_distance` bits, and a group is all that links connect.
 
 Equal fingerprints are reduced to one before the search, so a group of copies costs one row.
 
@@ -31,7 +31,7 @@ _HASHES_AT_ONCE = 1 << 15
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """For each row: `doc_id`, `fingerprint` (a long) and `component_id`, the least id of its group."""
+    """For each row: `doc_id`, a long `fingerprint`, and its group's least id as `component_id`."""
     return _grouped(docs, shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )

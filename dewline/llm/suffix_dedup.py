@@ -358,7 +358,9 @@ def _records(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 
 def _divided(parts: np.ndarray, records: np.ndarray) -> Iterator[_Packet]:
-    return ((int(parts[start]), records[start:end].tobytes(), None) for start, end in runs_of(parts))
+    return (
+        (int(parts[start]), records[start:end].tobytes(), None) for start, end in runs_of(parts)
+    )
 
 
 def _packets(sender: int, packets: Iterable[_Packet]) -> pa.Table:

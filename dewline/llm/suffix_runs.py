@@ -51,7 +51,8 @@ def merge_runs(runs: Sequence[tuple[list[int], list[bytes]]]) -> tuple[np.ndarra
 
     No string is decoded. Each loser is kept coded against the string that beat it, so that all
     rivals on the last winner's path are coded against that winner, as is its successor. Of two
-    rivals, the one that shares more with it is smaller. Only a tie looks at bytes, and only at tails.
+    rivals, the one that shares more with it is smaller. Only a tie looks at bytes, and only at
+    tails.
     """
     leaves = 1 << (len(runs) - 1).bit_length()
     shared, tails, leaf_of, heads = [], [], [], []

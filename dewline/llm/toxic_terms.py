@@ -107,7 +107,7 @@ def _candidates(
 def _uses(
     toxic: DataFrame, candidates: Iterable[str], splitter: Callable[[], WordSplitter]
 ) -> dict[str, Row]:
-    """For each candidate: its `texts`, its numbers of `words` and `surroundings`, and its `forms`."""
+    """For each candidate: its `texts`, numbers of `words` and `surroundings`, and `forms`."""
     sought = frozenset(candidates)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +123,9 @@ def _uses(
                 yield pa.record_batch([pa.array(column) for column in zip(*found)], names=names)
 
     form = F.when(F.length("word") <= MAX_FORM_LENGTH, F.col("word"))
+    schema = "stem string, example long, before string, word string, after string"
     uses = (
-        toxic.mapInArrow(find, "stem string, example long, before string, word string, after string")
+        toxic.mapInArrow(find, schema)
         .groupBy("stem")
         .agg(
             F.collect_set("example").alias("texts"),
@@ -144,7 +145,7 @@ def _stems(word: str) -> list[str]:
 
 
 def _surprise(toxic: int, clean: int, share: float) -> float:
-    """Minus the log of Chernoff's bound on so many uses in toxic texts, which are `share` of all."""
+    """Minus the log of Chernoff's bound on so many uses in the toxic `share` of all text."""
     total = toxic + clean
     if toxic <= share * total:
         return 0.0

@@ -2,9 +2,9 @@
 
 Every word is matched against the lexicon (`fuzzy_lexicon`). A match weighs less for each edit, and
 nothing if the word is known from clean texts. The window of words around it then tells use from
-mention: a match counts little in quotation marks or in a quoted line, less after a verb of reporting,
-and double near a second-person pronoun. A logistic regression turns the density of the weights, and
-their peak in any one passage, into the score. Scoring needs no shuffle.
+mention: a match counts little in quotation marks or in a quoted line, less after a verb of
+reporting, and double near a second-person pronoun. A logistic regression turns the density of the
+weights, and their peak in any one passage, into the score. Scoring needs no shuffle.
 
 Null and empty texts get the lowest score. Each row is scored whole and from its text alone, so ids
 may be null or repeated. No rows give no rows.
@@ -40,7 +40,9 @@ REPORTING_WORDS = frozenset(
 )
 ADDRESSING_WORDS = frozenset("you your yourself dich dir dein tu toi vous tú eres usted".split())
 
-_QUOTATION_MARK = re.compile(r"""(?P<opening>(?<![\w.,!?])["'“„‘»](?=\w)|«(?=\s?\w))|["'”“’«»](?!\w)""")
+_QUOTATION_MARK = re.compile(
+    r"""(?P<opening>(?<![\w.,!?])["'“„‘»](?=\w)|«(?=\s?\w))|["'”“’«»](?!\w)"""
+)
 # Bias, peak and density. Training starts from these and is drawn back to them.
 _PRIOR = (-4.0, 2.0, 3.0)
 
@@ -108,7 +110,7 @@ class _Scorer:
         self.splitter, self.automaton = WordSplitter(), LexiconAutomaton(model.terms)
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, str, int, int]]:
-        """The text, number, spelling, term and edits of each word that matches and is not ordinary."""
+        """The text, number, spelling, term and edits of each match that is no ordinary word."""
         numbers, terms, edits = self.automaton.match(words)
         rows = np.searchsorted(words.first_words, numbers, "right") - 1
         found = rows, numbers, words.starts[numbers], words.ends[numbers], terms, edits
@@ -124,7 +126,8 @@ class _Scorer:
             terms[row].add(self.model.terms[term].text)
             # A word that is repeated on the spot counts once.
             if previous != (row, number - 1, spelling):
-                hits.append((row, number, EDIT_WEIGHTS[edits] * _context_weight(words, row, number)))
+                weight = EDIT_WEIGHTS[edits] * _context_weight(words, row, number)
+                hits.append((row, number, weight))
             previous = row, number, spelling
 
         rows, numbers, weights = np.array(hits).reshape(-1, 3).T
@@ -181,7 +184,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _ordinary_words(examples: DataFrame, model: ToxicityModel) -> frozenset[str]:
-    """The words, other than terms, that match but are no more at home in toxic texts than in clean."""
+    """The words, other than terms, that match but occur in as many clean texts as toxic ones."""
     scorer = per_worker(examples.sparkSession, lambda: _Scorer(model))
 
     def matching(texts: pa.Array) -> list[pa.Array]:

@@ -2,13 +2,13 @@
 
 Explicit rules come first. All other pages are judged by their host. Trust flows from trusted seed
 hosts along links, by personalised PageRank. Distrust flows from blocked seeds against the links, to
-the hosts that point at them. See Gyöngyi et al., "Combating Web Spam with TrustRank" (VLDB 2004), and
-Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank" (AIRWeb 2006).
+the hosts that point at them. See Gyöngyi et al., "Combating Web Spam with TrustRank" (VLDB 2004),
+and Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank" (AIRWeb 2006).
 
 A URL's host is what follows the first `://` up to a `/`, `?` or `#`, with A to Z in lower case. Its
-path follows up to a `?` or `#`. Both are empty if the URL is null or has no `://`; such a page has no
-part in the graph and is allowed. Null html has no links. Every row is judged, so ids may be null or
-repeated. Other columns are ignored, and no rows give no rows.
+path follows up to a `?` or `#`. Both are empty if the URL is null or has no `://`; such a page has
+no part in the graph and is allowed. Null html has no links. Every row is judged, so ids may be null
+or repeated. Other columns are ignored, and no rows give no rows.
 """
 
 import re
@@ -55,9 +55,10 @@ def filter_urls(
     """Judge each page (`page_id`, `url`, `html`).
 
     Returns `page_id`, `host`, `path`, the `rule` that fits, the `verdict`, and the host's `trust`
-    and `distrust`. The longest rule wins, and of equally long ones the first. Without a rule, a page
-    is blocked if its host is a blocked seed or if distrust exceeds trust by `threshold`, where each
-    seed starts with 1. `seeds` has a `host` and a `verdict`; by default they are `derived_seeds`.
+    and `distrust`. The longest rule wins, and of equally long ones the first. Without a rule, a
+    page is blocked if its host is a blocked seed or if distrust exceeds trust by `threshold`, where
+    each seed starts with 1. `seeds` has a `host` and a `verdict`; by default they are
+    `derived_seeds`.
     """
     ruled = pages.select("page_id", url_host().alias("host"), url_path().alias("path")).withColumn(
         "fit", _best_rule(rules)
@@ -107,8 +108,8 @@ def derived_seeds(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS
 def host_edges(pages: DataFrame, site_weight: float = 0.5) -> DataFrame:
     """One edge (`source`, `target`, `weight`) for each pair of hosts that is linked, however often.
 
-    A hyperlink weighs 1. A host is also tied both ways to its site, the last two labels of its name,
-    with `site_weight`. So a site whose subdomains are mostly blocked taints the others.
+    A hyperlink weighs 1. A host is also tied both ways to its site, the last two labels of its
+    name, with `site_weight`. So a site whose subdomains are mostly blocked taints the others.
     """
     host, site = F.col("host"), F.substring_index("host", ".", -2)
 
@@ -125,7 +126,7 @@ def host_edges(pages: DataFrame, site_weight: float = 0.5) -> DataFrame:
     return (
         pages.select(url_host().alias("host"), "html")
         .select(F.inline(F.concat(links, F.when(has_site, ties).otherwise(F.array()))))
-        .where((F.col("source") != F.col("target")) & (F.col("source") != "") & (F.col("weight") > 0))
+        .where("source != target AND source != '' AND weight > 0")
         .groupBy("source", "target")
         .agg(F.max("weight").alias("weight"))
     )
@@ -134,8 +135,8 @@ def host_edges(pages: DataFrame, site_weight: float = 0.5) -> DataFrame:
 def propagate(edges: DataFrame, seeds: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank for both verdicts: `verdict`, `host`, `rank` and `is_seed`.
 
-    In each step a seed gets 1, and every host divides `damping` times its rank among its edges, each
-    of which passes on its `weight` of that. Distrust uses the reversed edges.
+    In each step a seed gets 1, and every host divides `damping` times its rank among its edges,
+    each of which passes on its `weight` of that. Distrust uses the reversed edges.
     """
     node = ["verdict", "host"]
 

@@ -1,15 +1,15 @@
 """Streaming Viterbi segmentation into the pieces of a SentencePiece model.
 
-Characters are read one at a time, and each boundary gets one backpointer: the last piece of the best
-segmentation up to there. A later piece can start no further back than the longest piece, so only the
-paths from those few boundaries survive. Where they have all converged, everything before is final:
-its ids are committed and it leaves the window.
+Characters are read one at a time, and each boundary gets one backpointer: the last piece of the
+best segmentation up to there. A later piece can start no further back than the longest piece, so
+only the paths from those few boundaries survive. Where they have all converged, everything before
+is final: its ids are committed and it leaves the window.
 
 For a unigram model, the best path has the greatest sum of scores. A BPE model's scores are merge
-ranks, whose sum would give other ids than the model was trained on. Its lattice scores *transitions*
-instead: a piece may follow another only if merging their joined text gives those two again. Exactly
-one path to each boundary has only such transitions, and it is the BPE encoding. See Berglund and van
-der Merwe, "Formalizing BPE Tokenization" (NCMA 2023).
+ranks, whose sum would give other ids than the model was trained on. Its lattice scores
+*transitions* instead: a piece may follow another only if merging their joined text gives those two
+again. Exactly one path to each boundary has only such transitions, and it is the BPE encoding. See
+Berglund and van der Merwe, "Formalizing BPE Tokenization" (NCMA 2023).
 """
 
 import math
@@ -58,7 +58,7 @@ class Segmenter:
         self._forget()
 
     def stream(self, chars: Iterable[str]) -> Iterator[list[int]]:
-        """Yield ids as they become final, reading `chars` no further ahead than it takes to know."""
+        """Yield ids as they become final, reading `chars` only a little ahead."""
         if self.remembered > MAX_REMEMBERED:
             self._forget()
         context, by_merges, room = self.start, self.by_merges, self.max_piece

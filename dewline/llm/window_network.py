@@ -46,11 +46,13 @@ class HuffmanTree:
 
 
 class WindowNetwork:
-    """The weights, as views of the one vector `weights`. The id after the last marks a text's edge."""
+    """The weights, as views of one vector. The id after the last token marks a text's edge."""
 
     def __init__(self, tree: HuffmanTree, weights: np.ndarray | None = None):
         self.tree, self.edge = tree, len(tree.depths)
-        shapes = [(self.edge + 1, EMBEDDING), (2 * SIDE * EMBEDDING, HIDDEN), (self.edge - 1, HIDDEN)]
+        shapes = [
+            (self.edge + 1, EMBEDDING), (2 * SIDE * EMBEDDING, HIDDEN), (self.edge - 1, HIDDEN)
+        ]
         ends = np.cumsum([rows * columns for rows, columns in shapes])
         self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights.astype("f4")
         parts = np.split(self.weights, ends[:-1])

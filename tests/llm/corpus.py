@@ -20,7 +20,9 @@ def prose(seed: object, words: int) -> str:
     """Words of random syllables, different for each seed."""
     chance = random.Random(str(seed))
     syllables = "ka lo mi ne ru sta vo pé zi an dre fu gü ho".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def odd_rows(long_words: int = 30_000) -> Rows:

@@ -77,7 +77,9 @@ def test_job_matches_its_sql(spark, small_dir):
     database = duckdb.connect()
     for table in ("documents", "benchmark"):
         database.read_parquet(f"{small_dir}/{table}.parquet").create_view(table)
-    expected, result = database.sql(CONTAMINATION_REPORT), jobs.contamination_report(spark, small_dir)
+    expected, result = database.sql(CONTAMINATION_REPORT), jobs.contamination_report(
+        spark, small_dir
+    )
     assert result.columns == expected.columns
     assert unordered(rows := result.collect()) == unordered(expected.fetchall())
     assert any(row.contaminated for row in rows)

@@ -35,7 +35,9 @@ def brute_force(rows):
         matrix, numbers = units(np.array([*alike.values()])), list(alike)
         pairs = np.argwhere(np.triu(matrix @ matrix.T >= 0.9, 1))
         links += [(numbers[a], numbers[b]) for a, b in pairs]
-    ids, counts = [row[0] for row in rows], np.bincount(np.ravel(links).astype(int), None, len(rows))
+    ids, counts = [row[0] for row in rows], np.bincount(
+        np.ravel(links).astype(int), None, len(rows)
+    )
     return list(zip(ids, counts.tolist(), least_connected(ids, links)))
 
 

@@ -25,7 +25,9 @@ def plain_log_likelihood(model, text):
     network, tree, total = WindowNetwork(model.tree, model.weights), model.tree, 0.0
     tokens = TOKEN.findall((text or "").encode().lower())
     numbers = {token: number for number, token in enumerate(model.tokens)}
-    ids = [network.edge] * SIDE + [numbers.get(t, len(numbers)) for t in tokens] + [network.edge] * SIDE
+    ids = [network.edge] * SIDE + [
+        numbers.get(t, len(numbers)) for t in tokens
+    ] + [network.edge] * SIDE
     for at, token in enumerate(tokens, SIDE):
         inputs = network.embeddings[ids[at - SIDE : at] + ids[at + 1 : at + 1 + SIDE]].ravel()
         hidden = np.append(np.tanh(inputs @ network.mixing)[:-1], 1.0)

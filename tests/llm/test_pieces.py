@@ -32,7 +32,9 @@ def test_ids_and_texts_equal_the_librarys(codec, texts):
     assert codec.decode(ids).to_pylist() == [codec.model.decode(row).encode() for row in expected]
 
 
-@pytest.mark.parametrize("text", [prose(1, 3000), prose(2, 3000).replace(" ", ""), "a" * 5000], ids=len)
+@pytest.mark.parametrize(
+    "text", [prose(1, 3000), prose(2, 3000).replace(" ", ""), "a" * 5000], ids=len
+)
 def test_ids_are_committed_within_a_few_pieces_of_the_last_character(codec, text):
     read, ids, committed = [], [], 0
     chars = (read.append(char) or char for char in codec.model.normalize(text))

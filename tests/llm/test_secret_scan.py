@@ -11,7 +11,9 @@ from dewline.llm.secret_scan import BASE_RULES, CHECKSUM_RULES, find_secrets, re
 from tests.llm.corpus import CLASHING, documents, odd_rows, stored_rows, unordered
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-PLAIN = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+PLAIN = {
+    "assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)
+}
 
 
 def brute_force(text):

@@ -51,7 +51,9 @@ def model(spark):
 def test_the_automaton_agrees_with_edit_distances(lexicon, words):
     expected = {}
     for number, word in enumerate(words):
-        near = [distance(word, term) for term in lexicon if distance(word, term) <= allowed_edits(term)]
+        near = [
+            distance(word, term) for term in lexicon if distance(word, term) <= allowed_edits(term)
+        ]
         near += [0 for term, is_stem in lexicon.items() if is_stem and word.startswith(term)]
         if near:
             expected[number] = min(near)

@@ -33,8 +33,12 @@ def test_rules_and_odd_urls(spark):
         (f"http://É.net{long_path}", "É.net", long_path, None, ALLOW),
         *[(url, "", "", None, ALLOW) for url in ("example.org/es/", "", None, None)],
     ]
-    result = filter_urls(pages(spark, [(None, url, None) for url, *_ in cases]), jobs.URL_RULES, steps=1)
-    assert unordered(row[:5] for row in result.collect()) == unordered((None, *c[1:]) for c in cases)
+    result = filter_urls(
+        pages(spark, [(None, url, None) for url, *_ in cases]), jobs.URL_RULES, steps=1
+    )
+    assert unordered(row[:5] for row in result.collect()) == unordered(
+        (None, *c[1:]) for c in cases
+    )
 
 
 def test_distrust_flows_back_to_linking_hosts_unless_trust_outweighs_it(spark):
