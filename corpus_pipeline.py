@@ -5,8 +5,8 @@ documents for the toxicity model, and the benchmark. All stages but the last ret
 they were given, whatever their names.
 
 A null text counts as empty, and other columns may be null too. Empty texts, among them those that
-lost all their lines, are near duplicates of each other, so one of them reaches the end, without ids.
-Of repeated rows one stays. No documents give no rows.
+lost all their lines, are near duplicates of each other, so one of them reaches the end, without
+ids. Of repeated rows one stays. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to a folder's documents. Each result is written as Parquet and reread."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
