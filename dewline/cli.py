@@ -184,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     _option(run, "watermark-seconds", "wait for stragglers", type=int, default=WATERMARK_SECONDS)
     _option(run, "trigger-seconds", "time between micro-batches", type=float, default=1)
     _option(run, "start", "where a first run begins: latest or earliest", default="latest")
-    _option(run, "delivery-limit", "read so many at a time, in arrival order", type=int, default=None)
+    _option(
+        run, "delivery-limit", "read so many at a time, in arrival order", type=int, default=None
+    )
     _option(run, "stop-deadline-seconds", "cut a batch short at a stop", type=float, default=None)
     run.add_argument("--one-delivery", action="store_true", help="read all that waits at once")
     run.add_argument("--standard-types", action="store_true", help="upsert the five standard types")

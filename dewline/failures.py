@@ -11,6 +11,6 @@ _CAUSE = re.compile(r"\b\w+(?:Error|Exception): (?!An (?:error|exception) )\S.*"
 
 
 def root_cause(error: Exception) -> str:
-    """The last error named in a trace that has passed through Java and Python, or its first line."""
+    """The last error named in a trace that passed through Java and Python, or its first line."""
     text = str(error).strip()
     return [text.partition("\n")[0], *_CAUSE.findall(text)][-1]

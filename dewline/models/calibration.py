@@ -16,8 +16,8 @@ _FINE = 10**10
 def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type, the median change per day between its hourly medians at the same hour of day.
 
-    Comparing like hours cancels the daily cycle. Readings are reduced to hourly medians first, so the
-    number of slopes depends on the days covered and not on the readings.
+    Comparing like hours cancels the daily cycle. Readings are reduced to hourly medians first, so
+    the number of slopes depends on the days covered and not on the readings.
     """
     hours = hourly_medians(plausible_temperatures(Tables(spark, data_dir)))
     point = F.struct(floor_div(F.col("hour"), 24).alias("day"), F.col("middle_sum").alias("level"))
@@ -28,8 +28,8 @@ def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rise, days = (F.col("later")[name] - F.col("earlier")[name] for name in ("level", "day"))
     slope = F.col("value")
-    cells = pairs.withColumn("value", nearest_div(rise * _FINE, days)).groupBy("device_type_id", slope)
-    cells = cells.agg(
+    slopes = pairs.withColumn("value", nearest_div(rise * _FINE, days))
+    cells = slopes.groupBy("device_type_id", slope).agg(
         F.count(slope).alias("weight"),
         F.count_if(slope > 0).alias("rising_pairs"),
         F.count_if(slope < 0).alias("falling_pairs"),

@@ -12,7 +12,8 @@ CALIBRATION_DRIFT = f"""
     slopes AS (
         SELECT a.device_type_id, (a.level - b.level) / 2e6 / (a.day - b.day) AS slope
         FROM series a LEFT JOIN series b
-          ON a.device_type_id = b.device_type_id AND a.hour_of_day = b.hour_of_day AND a.day > b.day)
+          ON a.device_type_id = b.device_type_id
+         AND a.hour_of_day = b.hour_of_day AND a.day > b.day)
     SELECT device_type_id, count(slope) AS pair_count, count(*) FILTER (slope > 0) AS rising_pairs,
            count(*) FILTER (slope < 0) AS falling_pairs, median(slope) AS drift_per_day
     FROM slopes

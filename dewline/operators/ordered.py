@@ -170,7 +170,9 @@ def with_lookback(rows: DataFrame, time: str, period: int, lookback: int) -> Dat
 def _even_bounds(positions: DataFrame, slices: int) -> Column:
     """A constant, sorted array of the positions that cut a sample into equal `slices`."""
     share = min(1.0, slices * SAMPLES_PER_SLICE / max(1, positions.count()))
-    sample = positions.sample(share, seed=0).agg(F.sort_array(F.collect_list("position")).alias("all"))
+    sample = positions.sample(share, seed=0).agg(
+        F.sort_array(F.collect_list("position")).alias("all")
+    )
     cuts = F.transform(
         F.array_repeat(F.size("all").cast("long"), slices - 1),
         lambda size, number: F.get("all", (size * (number + 1) / slices).cast("int")),

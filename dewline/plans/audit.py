@@ -30,9 +30,9 @@ def audit_outputs(
 ) -> DataFrame:
     """Per window label and type name, how many messages (`payload`) and lines (`line`) agree.
 
-    The texts carry no date, so days pool. A message and a line match if both measures are equal, and
-    each is used once. A message with a null measure rightly has no line. Texts that cannot be read
-    are written to `unreadable_folder` and counted in the log.
+    The texts carry no date, so days pool. A message and a line match if both measures are equal,
+    and each is used once. A message with a null measure rightly has no line. Texts that cannot be
+    read are written to `unreadable_folder` and counted in the log.
     """
     texts = materialize(_from_messages(messages).unionByName(_from_lines(lines, template)))
     unreadable = texts.where(F.col("unreadable").isNotNull()).select("is_line", "unreadable")
@@ -73,7 +73,9 @@ def _from_messages(messages: DataFrame) -> DataFrame:
 
 def _from_lines(lines: DataFrame, template: str) -> DataFrame:
     parts = [(text, name) for text, name, _, _ in Formatter().parse(template)]
-    groups = (re.escape(text) + (f"({_LINE_FIELDS[name][0]})" if name else "") for text, name in parts)
+    groups = (
+        re.escape(text) + (f"({_LINE_FIELDS[name][0]})" if name else "") for text, name in parts
+    )
     pattern = rf"(?s)\A{''.join(groups)}\z"
     values = [
         F.regexp_extract("line", pattern, number).try_cast(_LINE_FIELDS[name][1]).alias(name)

@@ -31,7 +31,10 @@ def arrivals(
     decoded = decode(messages).where(F.col("event_time").isNotNull())
     kept = [*ARRIVAL_ORDER, "device_type_id", "event_time", *(MEASURES if measures else ())]
     readings = materialize(decoded.select(*kept)).withColumns(
-        {"window_start": floor_time("event_time", MINUTE), "second": floor_time("broker_time", SECOND)}
+        {
+            "window_start": floor_time("event_time", MINUTE),
+            "second": floor_time("broker_time", SECOND),
+        }
     )
     seconds = readings.groupBy("second").agg(F.max("event_time").alias("within"))
     bounds = OrderedRows(seconds, [], ["second"]).with_preceding(before=peak(F.col("within")))

@@ -58,16 +58,18 @@ def retry_horizon_sweep(
     """For each candidate memory of the retry filter, in seconds, how many retries it would miss.
 
     A retry is any arrival of a reading but its first. The filter `without_retries` is replayed with
-    a micro-batch every `trigger_seconds`: it forgets a reading once an earlier batch held an arrival
-    two horizons after it, and remembers a missed retry anew. A reading has one entry per batch,
-    however many copies come.
+    a micro-batch every `trigger_seconds`: it forgets a reading once an earlier batch held an
+    arrival two horizons after it, and remembers a missed retry anew. A reading has one entry per
+    batch, however many copies come.
     """
     decoded = decode(Tables(spark, data_dir).messages()).where(has_id_and_time())
     arrival = F.unix_micros("broker_time")
     batch = floor_div(arrival, trigger_seconds * SECOND).alias("batch")
     arrivals = materialize(
         decoded.groupBy(*READING_FIELDS, batch).agg(
-            F.count("*").alias("copies"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+            F.count("*").alias("copies"),
+            F.min(arrival).alias("first"),
+            F.max(arrival).alias("last"),
         )
     )
     batches = OrderedRows(arrivals.groupBy("batch").agg(F.max("last").alias("last")), [], ["batch"])
@@ -103,8 +105,8 @@ def retry_horizon_sweep(
 def type_availability(spark: SparkSession, data_dir: str, longest_gap_days: int = 31) -> DataFrame:
     """Per known type and date of the archive, its share of minutes reported and longest outage.
 
-    A silent day has the share 0 and an outage of 1,440 minutes. The archive's dates are those with a
-    reading of any id, and gaps of up to `longest_gap_days` between them; a longer gap is taken to
+    A silent day has the share 0 and an outage of 1,440 minutes. The archive's dates are those with
+    a reading of any id, and gaps of up to `longest_gap_days` between them; a longer gap is taken to
     come from a broken clock.
     """
     tables = Tables(spark, data_dir)

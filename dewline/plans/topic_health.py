@@ -64,12 +64,14 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def window_close_latency(spark: SparkSession, data_dir: str, watermark_seconds: int = 2) -> DataFrame:
+def window_close_latency(
+    spark: SparkSession, data_dir: str, watermark_seconds: int = 2
+) -> DataFrame:
     """Per minute with known readings, how long until the first partition passes it, and the last.
 
     A partition passes a window when it first delivers a reading from `watermark_seconds` after the
-    window's end. The first wait is that of Spark's watermark, and the other that of one which waited
-    for all partitions. Messages are reduced to a row per partition and minute in one pass.
+    window's end. The first wait is that of Spark's watermark, and the other that of one which
+    waited for all partitions. Messages are reduced to a row per partition and minute in one pass.
     """
     tables = Tables(spark, data_dir)
     readings = type_names(tables.device_types()).join(decode(tables.messages()), "left")
@@ -83,7 +85,8 @@ def window_close_latency(spark: SparkSession, data_dir: str, watermark_seconds:
 
     # The windows are numbered, so that a partition's gap of years spans only those that exist.
     minutes = cells.select("window_start", "events_count").union(cells.select("passed", F.lit(0)))
-    counts = minutes.dropna().groupBy("window_start").agg(F.sum("events_count").alias("events_count"))
+    by_minute = minutes.dropna().groupBy("window_start")
+    counts = by_minute.agg(F.sum("events_count").alias("events_count"))
     is_window = F.col("events_count") > 0
     in_time = OrderedRows(counts, [], ["window_start"])
     numbered = materialize(in_time.with_running(number=total(is_window.cast("int"))))

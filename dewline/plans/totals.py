@@ -94,7 +94,8 @@ def opening_counts(chunks: DataFrame, chunk_count: int, device_types: DataFrame)
     """For every type and `chunk`, the `count` of its rows in all earlier chunks.
 
     A prefix sum in levels, from the top: a row holds a type's count before a run of chunks, and
-    divides into at most `FAN_OUT` rows for the parts of that run. No row or task grows with the data.
+    divides into at most `FAN_OUT` rows for the parts of that run. No row or task grows with the
+    data.
     """
     keys = ["device_type_id", "chunk"]
     sizes = materialize(chunks.groupBy(*keys).agg(F.count("*").alias("size")))

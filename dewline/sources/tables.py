@@ -67,7 +67,9 @@ def stream_files(
     reader = spark.readStream.format(file_format).schema(schema)
     if not at_once:
         cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes or cores * BATCH_BYTES_PER_CORE)
+        reader = reader.option(
+            "maxBytesPerTrigger", max_batch_bytes or cores * BATCH_BYTES_PER_CORE
+        )
     if not folders.is_file(spark, path):
         return reader.option("recursiveFileLookup", "true").load(path)
     # The file source takes a folder or a pattern, so one file is named by a pattern.

@@ -111,8 +111,8 @@ class FolderTopic:
     """A folder with a subfolder per delivery, which appears whole and only once.
 
     As "text" it holds one payload per line. As "parquet" it holds retained messages with their
-    partition, offset and broker time. A file's position in the topic is its modification time, which
-    streamed rows carry as `position`, in milliseconds.
+    partition, offset and broker time. A file's position in the topic is its modification time,
+    which streamed rows carry as `position`, in milliseconds.
     """
 
     path: str
@@ -137,7 +137,7 @@ class FolderTopic:
         path, limit = self._opened(spark), self.max_batch_bytes
         rows = stream_files(spark, path, self._schema(), at_once, True, self.file_format, limit)
         first = self._first_position(spark, start, state_folder)
-        # Spark applies a filter on a file's metadata to the listing, and opens no file that fails it.
+        # Spark applies a filter on metadata to the listing, and opens no file that fails it.
         return _positioned(self._messages(rows)).where(F.col("position") >= first)
 
     def require_reachable(self, spark: SparkSession) -> None:
@@ -181,7 +181,7 @@ class FolderTopic:
         if start == "latest":
             files = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
             first = _positioned(files).agg(F.max("position") + 1).first()[0] or 0
-            # Some file systems keep whole seconds; no new file may get the time of the last old one.
+            # Some file systems keep whole seconds; no new file may get an old one's time.
             time.sleep(min(1.0, max(0.0, first / 1000 + 1 - time.time())))
         folders.ensure(spark, f"{state_folder}/first_position={first}")
         return first

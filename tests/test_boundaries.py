@@ -86,7 +86,9 @@ def test_a_load_at_the_instant_of_arrival_already_applies(run):
     sent = arriving(*[(time, payload(type_id, "08:00")) for type_id in (1, 8) for time in times])
     loads = [*LOADS, (5, at("10:50"), 8, "Newer"), (6, at("10:50:01"), 8, "Newest")]
     named = run("enrich_as_of_arrival", "topic_offset", "device_type", messages=sent, loads=loads)
-    assert [name for _, name in named] == "Loft attic attic attic Loft New Newer Newest Newest".split()
+    assert [
+        name for _, name in named
+    ] == "Loft attic attic attic Loft New Newer Newest Newest".split()
 
 
 def test_a_load_at_midnight_waits_for_the_next_refresh(run):
@@ -97,7 +99,9 @@ def test_a_load_at_midnight_waits_for_the_next_refresh(run):
 
 def test_only_an_accepted_load_cures_an_unknown_type(run):
     times = ["10:00", "10:00:59.999", "10:01"]
-    sent = arriving(*[(time, payload(8, time)) for time in times], ("11:00", '{"device_type_id": 9}'))
+    sent = arriving(
+        *[(time, payload(8, time)) for time in times], ("11:00", '{"device_type_id": 9}')
+    )
     assert run("unknown_type_report", messages=sent, loads=LOADS) == [
         (8, 3, at("10:00"), at("10:01"), 2, "New"),
         (9, 1, at("11:00"), at("11:00"), 0, None),
@@ -183,7 +187,9 @@ def test_totals_count_every_row_but_only_usable_values(run):
 def test_an_outlier_is_more_than_five_deviations_away(run):
     spread = series(*[("10:00", value) for value in (19.5, 19.9, 20.0, 20.1, 20.500001)])
     stuck = series(*[("10:00", value) for value in (20.0, 20.0, 85.0)], type_id=2)
-    assert run("robust_outliers", readings=spread + stuck) == [(1, at("10:00"), 20.500001, 20.0, 0.1)]
+    assert run("robust_outliers", readings=spread + stuck) == [
+        (1, at("10:00"), 20.500001, 20.0, 0.1)
+    ]
 
 
 def test_drift_compares_only_successive_days(run):
@@ -215,7 +221,9 @@ def test_a_correlation_needs_twenty_four_shared_hours(run):
 
 
 def test_exposure_counts_minutes_beyond_the_limits(run):
-    stored = series(("10:00", 18.0), ("10:01", 17.9), ("10:02", 28.0), ("10:02", 85.0), humidity=100)
+    stored = series(
+        ("10:00", 18.0), ("10:01", 17.9), ("10:02", 28.0), ("10:02", 85.0), humidity=100
+    )
     ((*counts, kinetic, margin),) = run("daily_climate_exposure", readings=stored)
     assert counts == [1, TODAY, 3, 1, 0]
     assert (kinetic, margin) == pytest.approx((22.6, 0), abs=0.05)
