@@ -19,7 +19,9 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny plans, which these settings start up faster.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -Xms4g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:ReservedCodeCacheSize=512m -Xms4g -Djdk.lang.Process.launchMechanism=vfork"
+        ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
