@@ -22,6 +22,7 @@ def spark():
         "spark.driver.extraJavaOptions": (
             "-XX:ReservedCodeCacheSize=512m -Xms4g -Djdk.lang.Process.launchMechanism=vfork"
         ),
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
@@ -31,6 +32,9 @@ def spark():
     }
     session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("ERROR")
+    # Without its native library, Hadoop starts a process for every file, checksum files included.
+    files = session._jvm.org.apache.hadoop.fs.FileSystem
+    files.getLocal(session._jsc.hadoopConfiguration()).setWriteChecksum(False)
     return session
 
 
