@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 
 from dewline.sources.folders import materialize
 
+PARTITIONS_PER_FILE = 32
+
 
 def store_slim(rows: DataFrame) -> DataFrame:
     """Store rows that are far smaller than the corpus, such as hashes or links, in few files.
 
     Shuffle partitions are sized for whole texts, and a file for each would hold next to nothing.
     """
-    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+    spark = rows.sparkSession
+    # A cluster that is still growing has few cores, so the shuffle sets a lower bound too.
+    by_shuffle = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_FILE
+    return materialize(rows.coalesce(max(by_shuffle, spark.sparkContext.defaultParallelism)))
