@@ -25,7 +25,7 @@ from dewline.llm.viterbi import Segmenter
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Each worker remembers the ids of so many words, of up to so many bytes.
-CACHED_WORDS, CACHED_LENGTH = 600_000, 48
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 48
 _DECODED_AT_ONCE = 512
 
 
@@ -117,9 +117,11 @@ class Codec:
         stretches = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         stretches = stretches.dictionary_encode()
 
-        different = stretches.dictionary.to_numpy(zero_copy_only=False)
+        # In sorted order, successive searches use the same parts of the lattice.
+        order = pc.sort_indices(stretches.dictionary).to_numpy()
+        different = stretches.dictionary.take(order).to_numpy(zero_copy_only=False)
         found = pa.array(map(self.stretches.__getitem__, different), pa.large_binary())
-        raw, ends = flat_bytes(found.take(stretches.indices))
+        raw, ends = flat_bytes(found.take(np.argsort(order)).take(stretches.indices))
         ids, offsets = raw.view(np.int32), ends[np.searchsorted(edges, offsets)] // 4
         if not self.segmenter.byte_ids:
             ids, offsets = self._with_unknowns_joined(ids, offsets)

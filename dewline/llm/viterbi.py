@@ -26,7 +26,7 @@ class Piece:
     """An edge of the lattice. A character outside the vocabulary may stand for several ids."""
 
     def __init__(self, text: str, ids: Sequence[int], score: float):
-        self.text, self.size, self.ids, self.score = text, len(text), ids, score
+        self.text, self.size, self.backwards, self.score = text, len(text), ids[::-1], score
         self.may_follow: dict[Piece, bool] = {}
 
 
@@ -135,8 +135,9 @@ def _convergence(window: list[Piece], open_length: int) -> int:
 
 
 def _path_ids(window: list[Piece], boundary: int) -> list[int]:
-    path = []
+    ids = []
     while boundary:
-        path.append(piece := window[boundary])
+        piece = window[boundary]
+        ids += piece.backwards
         boundary -= piece.size
-    return [number for piece in reversed(path) for number in piece.ids]
+    return ids[::-1]
