@@ -15,12 +15,14 @@ from dewline.llm.columns import utf8_text
 
 SLICE_BYTES = 1 << 20
 SUM_SLICE = 1 << 14
+SUM_FAN_IN = 256
+SUMMANDS = "start long, values binary"
 # An odd multiplier that spreads the bits of a 64-bit word: 2**64 over the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
-    """Broadcast a model of bounded size. Each Python worker calls `build` once for all its tasks."""
+    """Broadcast a model of bounded size. Each Python worker calls `build` only once."""
     slot = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
 
     def get() -> T:
@@ -92,22 +94,29 @@ def summands(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"start": pa.array(starts, pa.int64()), "values": values})
 
 
-SUMMANDS = "start long, values binary"
-
-
 def add_up(rows: DataFrame, size: int, dtype: type) -> np.ndarray:
-    """The sum of the vectors that tasks returned as `summands`. Executors add them, slice by slice."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
-        for batch in batches:
-            for values in batch["values"]:
-                total = total + np.frombuffer(values.as_buffer(), dtype).astype(np.float64)
-        yield pa.record_batch({"start": batch["start"][:1], "values": [total.tobytes()]})
-
+    """The sum of the vectors that tasks returned as `summands`.
+
+    Executors add them slice by slice, first those of every `SUM_FAN_IN` tasks and then the
+    subtotals.
+    """
+
+    def adder(kind: type):
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = 0.0
+            for batch in batches:
+                for values in batch["values"]:
+                    total = total + np.frombuffer(values.as_buffer(), kind).astype(np.float64)
+            yield pa.record_batch({"start": batch["start"][:1], "values": [total.tobytes()]})
+
+        return add
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    teams = rows.withColumn("team", F.floor(F.spark_partition_id() / SUM_FAN_IN))
+    subtotals = teams.groupBy("start", "team").applyInArrow(adder(dtype), SUMMANDS).coalesce(cores)
+    totals = subtotals.groupBy("start").applyInArrow(adder(np.float64), SUMMANDS).coalesce(cores)
     result = np.zeros(size)
-    sums = rows.groupBy("start").applyInArrow(add, SUMMANDS).coalesce(1 + size // SUM_SLICE)
-    for start, values in sums.collect():
+    for start, values in totals.collect():
         result[start : start + SUM_SLICE] = np.frombuffer(values)
     return result
 

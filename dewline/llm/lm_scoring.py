@@ -4,9 +4,9 @@ Each token is hidden in turn and predicted from both sides (`window_network`). T
 conditional log-probabilities scores the document: fluent, typical text scores high per token, and
 junk low. See Salazar et al., "Masked Language Model Scoring" (ACL 2020).
 
-A token is a run of letters, digits and bytes beyond ASCII, or a run of other visible signs, with A to
-Z in lower case. A token outside the vocabulary is predicted as unknown and then spelled out by the
-corpus's byte frequencies, so rare strings are never cheap.
+A token is a run of letters, digits and bytes beyond ASCII, or a run of other visible signs, with A
+to Z in lower case. A token outside the vocabulary is predicted as unknown and then spelled out by
+the corpus's byte frequencies, so rare strings are never cheap.
 
 Null, empty and blank texts have no tokens. Ids are not looked at, so they may be null or repeated,
 and other columns are ignored. No rows give no rows, and train a model that knows nothing.
@@ -36,6 +36,7 @@ from dewline.llm.batches import (
     text_slices,
 )
 from dewline.llm.columns import doc_id, utf8_text
+from dewline.llm.scratch import store_slim
 from dewline.llm.window_network import HuffmanTree, WindowNetwork
 
 MASK_RATE = 0.15
@@ -53,7 +54,7 @@ _KINDS = bytes(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vocabulary, the tree over it and the unknown token, the spelling model and the weights."""
+    """The vocabulary, the tree over it and the unknown token, the spelling odds and weights."""
 
     tokens: tuple[bytes, ...]
     tree: HuffmanTree
@@ -89,13 +90,12 @@ def train(
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
 
-    The log-likelihood is the sum over all tokens, in nats. The perplexity is e to the power of minus
-    its mean. A text without tokens has the log-likelihood 0 and a null perplexity.
+    The log-likelihood is the sum over all tokens, in nats. The perplexity is e to the power of
+    minus its mean. A text without tokens has the log-likelihood 0 and a null perplexity.
     """
     reader = per_worker(docs.sparkSession, lambda: _Reader(model))
-    scored = map_texts(
-        docs, [doc_id()], lambda texts: reader().score(texts), "n_tokens long, log_likelihood double"
-    )
+    schema = "n_tokens long, log_likelihood double"
+    scored = map_texts(docs, [doc_id()], lambda texts: reader().score(texts), schema)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -178,21 +178,28 @@ def _counted(docs: DataFrame, vocabulary_size: int) -> LanguageModel:
 
     if vocabulary_size < 1:
         raise ValueError("vocabulary_size must be at least 1")
-    top = (
+    counts = store_slim(
         docs.select(utf8_text())
         .mapInArrow(count, "is_byte boolean, token binary, uses long")
         .where(F.octet_length("token") <= MAX_TOKEN_BYTES)
         .groupBy("is_byte", "token")
         .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("is_byte"), F.desc("uses"), "token")
-        .limit(256 + vocabulary_size)
-        .collect()
     )
     byte_counts = np.ones(256)
-    for row in top[:256]:
+    for row in counts.where("is_byte").collect():
         byte_counts[row.token[0]] += row.uses
     # A tree needs two leaves, so an empty vocabulary gets a token that never occurs.
-    uses = {bytes(row.token): row.uses for row in top[256:]} or {b" ": 1}
+    uses = _most_used(counts.where(~F.col("is_byte")), vocabulary_size) or {b" ": 1}
     tree = HuffmanTree(np.array([*uses.values(), max(1, byte_counts[_END] - sum(uses.values()))]))
     spelling = np.log(byte_counts / byte_counts.sum())
     return LanguageModel(tuple(uses), tree, spelling, WindowNetwork(tree).weights)
+
+
+def _most_used(counts: DataFrame, wanted: int) -> dict[bytes, int]:
+    """The top of the counts. A histogram finds the cut first, so that no task sends its own top."""
+    band, reached, cut = F.floor(4 * F.log2("uses")), 0, 0
+    for cut, tokens in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        if (reached := reached + tokens) >= wanted:
+            break
+    top = counts.where(band >= cut).orderBy(F.desc("uses"), "token").limit(wanted)
+    return {bytes(row.token): row.uses for row in top.collect()}
