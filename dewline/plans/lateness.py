@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import MILLISECOND, MINUTE, SECOND, elapsed, floor_time, shifted
+from dewline.functions.clock import HOUR, MILLISECOND, MINUTE, SECOND, elapsed, floor_time, shifted
 from dewline.functions.measures import floor_div
 from dewline.operators.aggregates import reading_cells, summarize
 from dewline.operators.decode import decode
@@ -36,9 +36,7 @@ def arrivals(
             "second": floor_time("broker_time", SECOND),
         }
     )
-    seconds = readings.groupBy("second").agg(F.max("event_time").alias("within"))
-    bounds = OrderedRows(seconds, [], ["second"]).with_preceding(before=peak(F.col("within")))
-    bounded = Lookup(materialize(bounds), ["second"]).join(readings)
+    bounded = Lookup(materialize(_newest_by_second(readings)), ["second"]).join(readings)
 
     may_be_late = _late_by(least_delay, F.greatest("before", "within")) >= 0
     matters = may_be_late | F.coalesce(F.col("event_time") > F.col("before"), F.lit(True))
@@ -120,6 +118,18 @@ def live_backfill_reconcile(
     return compared.where(F.col("live_count") < F.col("full_count"))
 
 
+def _newest_by_second(readings: DataFrame) -> DataFrame:
+    """For each `second` of arrival, the newest event time `within` it and `before` it."""
+    seconds = readings.groupBy("second").agg(F.max("event_time").alias("within"))
+    seconds = seconds.withColumn("hour", floor_time("second", HOUR))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.groupBy("hour").agg(F.max("within").alias("within"))
+    carried = hours.select("hour", F.max("within").over(earlier.orderBy("hour")).alias("carried"))
+    in_hour = F.max("within").over(earlier.partitionBy("hour").orderBy("second"))
+    before = F.greatest(in_hour, "carried").alias("before")
+    return seconds.join(carried, "hour").select("second", "within", before)
+
+
 def _late_by(watermark_seconds: int, newest: Column | str = "newest_seen") -> Column:
     """Microseconds from the end of the reading's window to the watermark that it met."""
     return elapsed("window_start", newest) - (MINUTE + watermark_seconds * SECOND)
