@@ -8,8 +8,8 @@ A token is a run of letters, digits and bytes beyond ASCII, or a run of other vi
 to Z in lower case. A token outside the vocabulary is predicted as unknown and then spelled out by
 the corpus's byte frequencies, so rare strings are never cheap.
 
-Null, empty and blank texts have no tokens. Ids are not looked at, so they may be null or repeated,
-and other columns are ignored. No rows give no rows, and train a model that knows nothing.
+Null, empty and blank texts have no tokens. Ids only spread the training, so they may be null or
+repeated. Other columns are ignored. No rows give no rows, and train a model that knows nothing.
 """
 
 import math
@@ -31,11 +31,10 @@ from dewline.llm.batches import (
     opens_run,
     per_worker,
     summands,
-    task_count,
     text_bytes,
     text_slices,
 )
-from dewline.llm.columns import doc_id, utf8_text
+from dewline.llm.columns import doc_id, utf8_text, whole_text
 from dewline.llm.scratch import store_slim
 from dewline.llm.window_network import HuffmanTree, WindowNetwork
 
@@ -67,26 +66,34 @@ def train(
 ) -> LanguageModel:
     """Count all tokens of all documents, and train the network in one pass over all of them.
 
-    Documents are dealt by a hash into shards of about `shard_bytes`. In each of `steps` steps, the
-    tasks train copies of the network on their shards, each masking `MASK_RATE` of the tokens, and
-    the copies are averaged. With no steps, the model predicts from the counts alone.
+    Documents are dealt into shards of about `shard_bytes`. In each of `steps` steps, every task
+    trains a copy of the network on one shard, masking `MASK_RATE` of the tokens, and the copies
+    are averaged. With no steps, the model predicts from the counts alone.
     """
     spark, model = docs.sparkSession, _counted(docs, vocabulary_size)
     shards = max(1, math.ceil(text_bytes(docs) / max(1, steps) / shard_bytes))
-    dealt = docs.select(utf8_text()).withColumn("lot", F.xxhash64("text"))
     for step in range(steps):
-        changes = (
-            dealt.withColumn("shard", F.pmod("lot", F.lit(shards * steps)))
-            .where(F.col("shard") % steps == step)
-            .repartition(task_count(spark, shards), "shard")
-            .sortWithinPartitions("shard", "lot")
-            .mapInArrow(_trainer(per_worker(spark, lambda now=model: _Reader(now))), SUMMANDS)
-        )
+        trainer = _trainer(per_worker(spark, lambda now=model: _Reader(now)))
+        changes = training_shards(docs, shards, step, steps).mapInArrow(trainer, SUMMANDS)
         total = add_up(changes, len(model.weights) + 1, np.float16).astype(np.float32)
         model = replace(model, weights=model.weights + total[:-1] / max(1, total[-1]))
     return model
 
 
+def training_shards(docs: DataFrame, shards: int, step: int, steps: int) -> DataFrame:
+    """The texts of one step, a shard per partition, in an order that a redone task repeats.
+
+    The id takes part in the draw, so the copies of a text spread over all shards.
+    """
+    return (
+        docs.select(utf8_text(), F.xxhash64(doc_id(), whole_text()).alias("lot"))
+        .withColumn("shard", F.pmod("lot", F.lit(shards * steps)).cast("int"))
+        .where(F.floor(F.col("shard") / shards) == step)
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("lot")
+    )
+
+
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`.
 
@@ -143,7 +150,7 @@ class _Reader:
 
 def _trainer(reader: Callable[[], _Reader]):
     def train_copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Train on a task's shards. Returns the change in the weights, and a 1 that counts it."""
+        """Train on a task's shard. Returns the change in the weights, and a 1 that counts it."""
         network = random = None
         for batch in text_slices(batches):
             network = network or WindowNetwork(reader().model.tree, reader().model.weights)

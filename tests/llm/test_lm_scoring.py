@@ -1,12 +1,14 @@
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dewline.llm import jobs, lm_scoring
 from dewline.llm.window_network import SIDE, WindowNetwork
@@ -97,6 +99,17 @@ def test_odd_rows_against_the_plain_sum(spark, model):
         assert found == (doc_id, count, pytest.approx(total, rel=1e-4), perplexity)
 
 
+def test_training_meets_every_row_once_and_spreads_a_large_group_of_copies(spark):
+    rows = [(n, "copied" if n % 3 == 0 else f"text {n}") for n in range(2400)]
+    docs, dealt = documents(spark, rows), []
+    for step in range(3):
+        shards = lm_scoring.training_shards(docs, shards=4, step=step, steps=3)
+        dealt += shards.select(F.lit(step), F.spark_partition_id(), "text").collect()
+    assert sorted(text.decode() for *_, text in dealt) == sorted(text for _, text in rows)
+    by_task = Counter(row[:2] for row in dealt)
+    assert len(by_task) == 12 and max(by_task.values()) < 1.3 * len(rows) / 12
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_text_at_all(spark, rows):
     docs = documents(spark, rows)
