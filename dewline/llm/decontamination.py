@@ -35,7 +35,7 @@ from dewline.sources.folders import materialize
 
 WINDOW_WORDS = 10
 # About 200 MB of broadcast. A benchmark with more windows is looked for in several scans.
-WINDOWS_PER_SCAN = 4_000_000
+WINDOWS_PER_SCAN = 2_000_000
 # Long documents are scanned in overlapping segments, which keeps rows small.
 SEGMENT_WORDS = 2048
 
@@ -85,20 +85,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int) -> Data
         raise ValueError("window_words must be at least 1")
     windows = materialize(_windows(benchmark, window_words))
     count, shortest = windows.agg(F.count("*"), F.min(F.size("words"))).first()
-    # The first words are enough to find windows of every length with one lookup.
-    opening = F.xxhash64(F.slice("words", 1, shortest or window_words)).alias("opening")
-    openings = windows.select(opening, F.size("words").alias("length")).distinct()
-    positions = _positions(docs.select(doc_key(), "text"), "key", window_words).select("*", opening)
+    positions = _positions(docs.select(doc_key(), "text"), "key", window_words)
     phrases = windows.groupBy(F.array_join("words", " ").alias("phrase"))
     items = Lookup(store_slim(phrases.agg(F.collect_set("item_id").alias("item_ids"))), ["phrase"])
     scans = max(1, math.ceil(count / WINDOWS_PER_SCAN))
 
     def scan(number: int) -> DataFrame:
-        sought = openings.where(F.pmod("opening", F.lit(scans)) == number)
-        phrase = F.array_join(F.slice("words", 1, F.col("length")), " ")
-        candidates = positions.join(F.broadcast(sought), "opening").select(
-            "key", "position", "length", phrase.alias("phrase")
-        )
+        sought = windows.where(F.pmod(F.xxhash64("words"), F.lit(scans)) == number)
+        candidates = _hash_hits(positions, sought, shortest or window_words)
         return materialize(items.join(candidates).drop("phrase"))
 
     hits = reduce(DataFrame.unionByName, map(scan, range(scans)))
@@ -116,6 +110,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     )
 
 
+def _hash_hits(positions: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
+    """The `key`, `position`, `length` and `phrase` of the word runs that hash like a window.
+
+    One lookup of its first `shortest` words tells which lengths to try at a position. Those may be
+    a single common word, so the whole run's hash is looked up too before a row leaves its task.
+    """
+    opening = F.xxhash64(F.slice("words", 1, shortest)).alias("opening")
+    lengths = windows.select(opening, F.size("words").alias("length")).distinct()
+    hashes = windows.select(F.xxhash64("words").alias("hash")).distinct()
+    return (
+        positions.select("*", opening)
+        .join(F.broadcast(lengths), "opening")
+        .withColumn("words", F.slice("words", 1, F.col("length")))
+        .withColumn("hash", F.xxhash64("words"))
+        .join(F.broadcast(hashes), "hash", "left_semi")
+        .select(
+            "key",
+            "position",
+            F.size("words").alias("length"),
+            F.array_join("words", " ").alias("phrase"),
+        )
+    )
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The `item_id` and the `words` of every window."""
     is_window = (F.size("words") == window_words) | (F.col("position") == 0)

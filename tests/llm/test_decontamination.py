@@ -58,6 +58,14 @@ def test_against_brute_force(spark, monkeypatch, windows_per_scan):
     assert unordered(result.collect()) == unordered(brute_force(rows, items))
 
 
+def test_a_short_item_that_begins_a_long_one_hits_only_its_own_words(spark):
+    items = [(1, QUESTION), (2, "one two three"), (3, "twelve")]
+    rows = [(1, "it ends with one two three"), (2, "one two three and on"), (3, "one two twelve")]
+    result = contamination(documents(spark, rows), benchmark(spark, items))
+    expected = [(1, 6, [3, 4, 5], [2]), (2, 5, [0, 1, 2], [2]), (3, 3, [2], [3])]
+    assert unordered(result.collect()) == expected == unordered(brute_force(rows, items))
+
+
 def test_removing_documents_or_spans(spark):
     rows = [(1, f"  Before. {QUESTION.title()}! After."), (2, "clean"), (None, None)]
     docs, items = documents(spark, rows), benchmark(spark, [(1, QUESTION)])
