@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.llm.hot_keys import join_in_slices
 from dewline.llm.scratch import store_slim
 
 LINKS_PER_TASK = 500_000
@@ -45,19 +46,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     result = levels.pop()
     for level in reversed(levels):
         above = result.toDF("component", "final")
-        result = level.join(above, "component", "left").select(
+        sizes = store_slim(level.groupBy("component").agg(F.count("*").alias("copies")))
+        result = join_in_slices(level, above, "component", sizes, "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return store_slim(result) if levels else result
+        result = store_slim(result)
+    return result
 
 
 def least_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For those `nodes` (`node`, `value`) that have links, the `least` value in their component."""
     members = connected_components(links)
     least = store_slim(
-        members.join(nodes, "node").groupBy("component").agg(F.min("value").alias("least"))
+        members.join(nodes, "node")
+        .groupBy("component")
+        .agg(F.min("value").alias("least"), F.count("*").alias("copies"))
     )
-    return members.join(least, "component").select("node", "least")
+    return join_in_slices(members, least, "component", sizes=least).select("node", "least")
 
 
 def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -6,8 +6,8 @@ cut alike wherever it stands, and an inserted line moves no cut further on. Chun
 least and three on average.
 
 Only hashes are shuffled to find the first occurrence of each chunk, and they are reduced before the
-shuffle. Its bytes then go to the later occurrences, which are removed if they are the same. A very
-frequent chunk meets them in a plain join, which adaptive execution splits.
+shuffle. Its bytes then go to the later occurrences, which are removed if they are the same. Those
+of a very frequent chunk are dealt over many tasks (`hot_keys`).
 """
 
 from collections.abc import Callable
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.columns import doc_key, keyed, let, packed_row, unpack, whole_text, without
+from dewline.llm.hot_keys import join_in_slices
 from dewline.sources.folders import materialize
 
 MIN_LINES = 2
@@ -47,16 +48,16 @@ def remove_repeated_chunks(
     place = F.struct("key", "span")
     firsts = materialize(
         chunks.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .select("hash", "first.*")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("hash", "copies", "first.*")
     )
 
     rows, text = keyed(docs), packed_row()["text"].cast("string")
     wanted = firsts.groupBy("key").agg(F.collect_list(F.struct("hash", "span")).alias("wanted"))
     originals = rows.join(wanted, "key").select(F.inline(let(_lines(text), _quoted)))
     suspects = (
-        chunks.join(originals, "hash")
+        join_in_slices(chunks, originals, "hash", sizes=firsts)
         .where(place != F.col("first"))
         .groupBy("key")
         .agg(F.collect_set(F.struct("span", "original")).alias("suspects"))

@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 from dewline.llm.batches import map_texts
 from dewline.llm.columns import doc_key, keyed, packed_row, unpack
 from dewline.llm.components import least_reachable
+from dewline.llm.hot_keys import join_in_slices
 from dewline.llm.pigeonhole import close_pairs
 from dewline.llm.scratch import store_slim
 from dewline.sources.folders import materialize
@@ -69,11 +70,12 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         return [pa.array(values, pa.int64())]
 
     prints = materialize(map_texts(docs, [doc_key()], hashed, "fingerprint long"))
-    distinct = store_slim(prints.groupBy("fingerprint").agg(F.min("key").alias("value")))
+    distinct = store_slim(
+        prints.groupBy("fingerprint").agg(F.min("key").alias("value"), F.count("*").alias("copies"))
+    )
     links = store_slim(close_pairs(distinct, max_distance))
     nodes = distinct.withColumnRenamed("fingerprint", "node")
     firsts = nodes.join(least_reachable(nodes, links), "node", "left").select(
         F.col("node").alias("fingerprint"), F.coalesce("least", "value").alias("first")
     )
-    # Between two stored tables, adaptive execution can split the join of a very frequent value.
-    return prints.join(store_slim(firsts), "fingerprint")
+    return join_in_slices(prints, firsts, "fingerprint", sizes=distinct)

@@ -34,7 +34,7 @@ def brute_force(rows):
     return [(doc_id, cleaned[doc_id, text]) for doc_id, text in rows]
 
 
-def test_shifted_passages_copies_and_odd_rows(spark, many_slices):
+def test_shifted_passages_copies_and_odd_rows(spark, many_slices, tiny_slices):
     passage = lines("passage", 40)
     rows = [(n, "\n".join(lines(n, n % 7) + passage + lines(-n, n % 3))) for n in range(1, 60)]
     rows += [(n, "header\nfooter") for n in (100, 101)] + [(n, "one line") for n in (102, 103)]

@@ -108,7 +108,7 @@ def test_partitions_widen_for_a_huge_corpus():
     assert [partition_count(total, 2) for total in (1e5, 1e10)] == [3, 2]
 
 
-def test_components_of_chains_and_hubs_over_many_tasks(spark, monkeypatch):
+def test_components_of_chains_and_hubs_over_many_tasks(spark, monkeypatch, tiny_slices):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 60)
     links = [*pairwise(range(120)), *((299, spoke) for spoke in range(130, 250)), (260, 261)]
     table = spark.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"]))
