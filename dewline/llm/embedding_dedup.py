@@ -4,7 +4,7 @@ Equal vectors are reduced to one with a count. Each goes to its home cell and it
 every table, where visitors are multiplied with residents in double precision. A crowded cell is cut
 into tiles of bounded size, which spread over all tasks. Tiles return no pairs, but a number of
 links for each vector and a spanning forest. A pair that meets in several tables counts in the
-first.
+first. Near copies that crowd a cell are known to link (`clumps`), so they meet only the others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,23 +12,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from dewline.llm.batches import runs_of, task_count
+from dewline.llm.clumps import NO_CLUMP, clump_links, with_clumps
 from dewline.llm.columns import indices
 from dewline.llm.components import least_reachable, roots
+from dewline.llm.hot_keys import join_in_slices
 from dewline.llm.lattice import PROBES, LatticeHash, probes
 from dewline.llm.scratch import store_slim
+from dewline.llm.vectors import of_equal_size, scaled_rows, unit_rows
 from dewline.operators.lookup import Lookup
 from dewline.sources.folders import materialize
 
 NUMBERS_PER_TASK = 16_000_000
+# Clumps are sought in so many of the fullest cells. Any others are compared in full, in tiles.
+CELLS_WITH_CLUMPS = 1000
 _CELL = ["size", "table", "cell"]
 _TILE = [*_CELL, "tile"]
-_HASHED_AT_ONCE = 2048
 
 
 def near_duplicate_vectors(
@@ -62,7 +65,8 @@ def near_duplicate_vectors(
     # Only a scan numbers the rows alike when a lost task is redone.
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     schema = numbered.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    distinct = materialize(numbered.mapInArrow(partial(_with_cells, hashing), schema))
+    hashed = materialize(numbered.mapInArrow(partial(_with_cells, hashing), schema))
+    distinct = with_clumps(hashed, _crowd_examples(hashed, hashing, tile_side), min_cosine)
 
     sent = numbers * hashing.tables * (1 + PROBES * hashing.blocks)
     found = materialize(
@@ -70,6 +74,7 @@ def near_duplicate_vectors(
         .repartition(task_count(vectors.sparkSession, sent // NUMBERS_PER_TASK), *_TILE)
         .sortWithinPartitions("cell", *_TILE)
         .mapInArrow(partial(_verify, hashing, min_cosine), "a long, b long, links long")
+        .unionByName(clump_links(distinct))
     )
     forest = found.where(F.col("a") != F.col("b")).select("a", "b")
     linked = store_slim(
@@ -77,7 +82,8 @@ def near_duplicate_vectors(
         .agg(F.sum("links").alias("links"))
         .join(least_reachable(distinct.select("node", "value"), forest), "node")
     )
-    return rows.join(distinct.join(linked, "node", "left"), "vector", "left").select(
+    judged = distinct.join(linked, "node", "left")
+    return join_in_slices(rows, judged, "vector", sizes=distinct, how="left").select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         F.coalesce("least", "value", "vec_id").alias("component_id"),
@@ -93,57 +99,107 @@ def _usable(vectors: DataFrame) -> Column:
     return F.when(finite & F.exists(vector, lambda number: number != 0), vector)
 
 
-def _tiled(distinct: DataFrame, hashing: LatticeHash, side: int) -> DataFrame:
-    """A row for each vector in each tile, where it is a `visitor`, a `resident` or both.
-
-    A cell's tiles form a grid. Its residents are dealt to the rows and its visitors to the columns.
-    """
-    carried = ["node", "copies", "vector"]
+def _entries(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """A row for each vector in each of its cells, which is its `home` or one that it probes."""
     per_table = 1 + PROBES * hashing.blocks
-    entries = distinct.select(*carried, F.posexplode("cells").alias("place", "cell")).withColumns(
+    return distinct.select("*", F.posexplode("cells").alias("place", "cell")).withColumns(
         {
             "size": F.size("vector"),
             "table": F.floor(F.col("place") / per_table),
             "home": F.col("place") % per_table == 0,
         }
     )
-    grids = entries.groupBy(_CELL).agg(
-        F.greatest(F.ceil(F.count_if("home") / side), F.lit(1)).alias("rows"),
-        F.ceil(F.count("*") / side).alias("columns"),
+
+
+def _crowd_examples(distinct: DataFrame, hashing: LatticeHash, crowd: int) -> list[list[float]]:
+    """One resident, drawn by a hash, of each of the fullest cells that have more than `crowd`."""
+    drawn = F.min_by("node", F.xxhash64("vector", "table")).alias("node")
+    fullest_first = [F.desc("residents"), *_CELL]
+    crowded = (
+        _entries(distinct, hashing)
+        .where("home")
+        .groupBy(_CELL)
+        .agg(F.count("*").alias("residents"), drawn)
+        .where(F.col("residents") > crowd)
     )
-    crowded = Lookup(store_slim(grids.where(F.col("columns") > 1)), _CELL)
+    nodes = [row.node for row in crowded.orderBy(fullest_first).limit(CELLS_WITH_CLUMPS).collect()]
+    vectors = dict(distinct.where(F.col("node").isin(nodes)).select("node", "vector").collect())
+    return [vectors[node] for node in nodes]
+
+
+def _tiled(distinct: DataFrame, hashing: LatticeHash, side: int) -> DataFrame:
+    """A row for each vector in each tile, where it is a `visitor`, a `resident` or both.
 
-    height, width = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
-    row, column = (F.pmod(F.xxhash64("node"), extent) for extent in (height, width))
-    visited = F.transform(indices(height), lambda at: at * width + column)
-    inhabited = F.transform(indices(F.when(F.col("home"), width)), lambda at: row * width + at)
+    A cell's tiles form a grid. Its residents are dealt to the rows and its visitors to the columns.
+    Its largest clump has the last rows and columns to itself, and no tiles where these cross.
+    """
+    entries = _entries(distinct, hashing)
+    crowded = Lookup(store_slim(_grids(entries, side)), _CELL)
+    inside = F.col("clump") == F.col("largest_clump")
+
+    def axis(name: str) -> tuple[Column, Column, Column]:
+        """The number of rows or columns, the vector's own, and how many of them it must meet."""
+        loose, clumped = F.coalesce(name, F.lit(1)), F.zeroifnull(f"clump_{name}")
+        among = F.greatest(F.when(inside, clumped).otherwise(loose), F.lit(1))
+        own = F.when(inside, loose).otherwise(0) + F.pmod(F.xxhash64("node"), among)
+        return loose + clumped, own, loose + F.when(inside, 0).otherwise(clumped)
+
+    (_, row, rows_met), (width, column, columns_met) = axis("rows"), axis("columns")
+    visited = F.transform(indices(rows_met), lambda at: at * width + column)
+    hosted = indices(F.when(F.col("home"), columns_met))
+    inhabited = F.transform(hosted, lambda at: row * width + at)
     tile = F.col("tile")
     return (
         crowded.join(entries, "left")
         .withColumn("tile", F.explode(F.array_union(visited, inhabited)))
         .select(
             *_TILE,
-            *carried,
+            "node",
+            "copies",
+            "clump",
+            "vector",
             (tile % width == column).alias("visitor"),
             (F.col("home") & (F.floor(tile / width) == row)).alias("resident"),
         )
     )
 
 
+def _grids(entries: DataFrame, side: int) -> DataFrame:
+    """For each crowded cell, the rows and columns of its largest clump and of the rest."""
+    counts = F.count("*").alias("visitors"), F.count_if("home").alias("residents")
+    clump = F.when(F.col("clump") != NO_CLUMP, F.struct("visitors", "residents", "clump"))
+    cells = (
+        entries.groupBy(*_CELL, "clump")
+        .agg(*counts)
+        .groupBy(_CELL)
+        .agg(
+            F.sum("visitors").alias("visitors"),
+            F.sum("residents").alias("residents"),
+            F.max(clump).alias("largest"),
+        )
+    )
+
+    def axis(name: str, role: str) -> list[Column]:
+        clumped = F.zeroifnull(f"largest.{role}")
+        loose = F.ceil((F.col(role) - clumped) / side)
+        return [loose.alias(name), F.ceil(clumped / side).alias(f"clump_{name}")]
+
+    return cells.where(F.col("visitors") > side).select(
+        *_CELL,
+        F.col("largest.clump").alias("largest_clump"),
+        *axis("rows", "residents"),
+        *axis("columns", "visitors"),
+    )
+
+
 def _with_cells(
     hashing: LatticeHash, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pc.list_value_length(batch["vector"]).to_numpy()
-        for size in np.unique(sizes):
-            alike = batch.filter(sizes == size)
-            for start in range(0, alike.num_rows, _HASHED_AT_ONCE):
-                rows = alike.slice(start, _HASHED_AT_ONCE)
-                matrix, norms = _matrix(rows["vector"])
-                units = matrix / norms[:, None]
-                cells = np.hstack([hashing.cells(units, table) for table in range(hashing.tables)])
-                offsets = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
-                yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+    for rows in of_equal_size(batches):
+        units = unit_rows(rows["vector"])
+        cells = np.hstack([hashing.cells(units, table) for table in range(hashing.tables)])
+        offsets = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
+        yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
 
 def _verify(
@@ -157,12 +213,13 @@ def _verify(
         )
         if not len(residents):
             continue
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        matrix, norms = _matrix(tile["vector"])
+        nodes, copies, clumps = (tile[name].to_numpy() for name in ("node", "copies", "clump"))
+        matrix, norms = scaled_rows(tile["vector"])
         products = matrix[visitors] @ matrix[residents].T
         a, b = np.nonzero(products / np.outer(norms[visitors], norms[residents]) >= min_cosine)
         a, b = visitors[a], residents[b]
-        a, b = a[a != b], b[a != b]
+        counted = (a == b) | ((clumps[a] == clumps[b]) & (clumps[a] != NO_CLUMP))
+        a, b = a[~counted], b[~counted]
 
         own_table = tile["table"][0].as_py()
         for table in range(own_table + 1):
@@ -193,11 +250,3 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, end - start) for start, end in whole if end - start > 1)
         rest = [batch.slice(last)]
     yield from rest
-
-
-def _matrix(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as rows, each scaled by a power of two so that squares stay finite, and norms."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    if vectors.type.value_type == pa.float64():
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.sqrt((matrix * matrix).sum(axis=1))

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from dewline.llm import jobs
+from dewline.llm import embedding_dedup, jobs
 from dewline.llm.embedding_dedup import near_duplicate_vectors
 from dewline.llm.lattice import LatticeHash, nearest_points, probes, shortest_vectors
 from tests.llm.corpus import frame, least_connected, stored_rows, unordered
@@ -67,7 +67,7 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert not any(row.n_links for row in result[1000:])
 
 
-def test_crowded_cells_copies_chains_and_odd_rows(spark, many_slices):
+def test_crowded_cells_copies_chains_and_odd_rows(spark, many_slices, tiny_slices):
     random = np.random.default_rng(4)
     crowd = random.normal(size=16) + random.normal(0, 0.05, (150, 16))
     chain = [[math.cos(0.3 * step), math.sin(0.3 * step)] for step in range(6)]
@@ -79,6 +79,34 @@ def test_crowded_cells_copies_chains_and_odd_rows(spark, many_slices):
     assert unordered(result.collect()) == unordered(brute_force(rows))
 
 
+def test_clumps_that_touch_each_other_and_a_loose_halo(spark, many_slices):
+    random, (here, there) = np.random.default_rng(5), pairs_at(0.92, 1, seed=6, size=16)
+    groups = [(here, 0.01, 120), (there, 0.03, 80), (here, 0.09, 60), (-here, 0.02, 50)]
+    crowds = [centre + random.normal(0, spread, (size, 16)) for centre, spread, size in groups]
+    matrix = np.vstack([*crowds, crowds[0][:10], crowds[2][:5]])
+    rows = list(enumerate([*matrix.tolist(), *(1 + random.normal(0, 0.01, (60, 3))).tolist()]))
+    result = near_duplicate_vectors(vectors(spark, rows), recall=1 - 1e-9, tile_side=20)
+    assert unordered(result.collect()) == unordered(brute_force(rows))
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+    tiled, sent = embedding_dedup._tiled, []
+
+    def counted(distinct, hashing, side):
+        rows = tiled(distinct, hashing, side)
+        sent.append(rows.count() / hashing.tables)
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_tiled", counted)
+    random, size = np.random.default_rng(7), 3000
+    crowd = random.normal(size=64) + random.normal(0, 0.1, (size, 64))
+    rows = list(enumerate(np.vstack([crowd, random.normal(size=(40, 64))]).tolist()))
+    result = sorted(near_duplicate_vectors(vectors(spark, rows), tile_side=50).collect())
+    assert result == [(n, size - 1, 0) if n < size else (n, 0, n) for n, _ in rows]
+    # Comparing each with each would send every vector to 2 * size / 50 tiles of a table.
+    assert sent[0] < 10 * size
+
+
 def test_no_rows(spark):
     assert near_duplicate_vectors(vectors(spark, [])).collect() == []
 
