@@ -1,9 +1,8 @@
 """Removal of passages of several lines that repeat anywhere in the corpus, in built-in functions.
 
-A text is cut into chunks after each line whose rolling hash, taken over the hashes of the last few
-lines, is below those of both its neighbours. Cuts thus depend on nearby lines only: a passage is
-cut alike wherever it stands, and an inserted line moves no cut further on. Chunks have two lines at
-least and three on average.
+A chunk of a few lines begins at every line, and is known by a rolling hash over the hashes of its
+lines. Chunks thus overlap and depend on no line around them: a repeated passage is covered by
+repeated chunks from its first line to its last, wherever it stands, and their union is removed.
 
 Only hashes are shuffled to find the first occurrence of each chunk, and they are reduced before the
 shuffle. Its bytes then go to the later occurrences, which are removed if they are the same. Those
@@ -32,13 +31,15 @@ def remove_repeated_chunks(
     """`docs` with each chunk of lines removed from `text` if the same bytes came earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at line
-    feeds, and the rolling hash covers `window` of them. If `report` names a column, it is set to
-    the removed line ranges, counted from 0 with the end exclusive. `chunk_hash` only proposes
-    repeats: a collision can spare a chunk but never remove one.
+    feeds, and a chunk has `window` of them, but `MIN_LINES` at least. If `report` names a column,
+    it is set to the removed line ranges, which neither overlap nor touch, counted from 0 with the
+    end exclusive. `chunk_hash` is rolled over a chunk's lines and only proposes repeats: a
+    collision can spare a chunk but never remove one.
 
     Every row and all other columns stay, even where no line is left. Null and empty texts, texts of
-    one line and chunks of white space are unchanged. Rows that are equal in id and text count as
-    one document and get the same result. Rows without an id come last. No rows give no rows.
+    one line and repeats of nothing but white space are unchanged. Rows that are equal in id and
+    text count as one document and get the same result. Rows without an id come last. No rows give
+    no rows.
     """
     if not 1 <= window <= 64:
         raise ValueError("window must be from 1 to 64")
@@ -78,19 +79,16 @@ def remove_repeated_chunks(
 def line_chunks(
     text: Column, window: int = 2, chunk_hash: Callable[[Column], Column] = F.xxhash64
 ) -> Column:
-    """The `span` of lines and the `hash` of each chunk of a text that is not all white space."""
+    """The `span` of lines and the `hash` of each chunk of a text."""
+    size = max(window, MIN_LINES)
 
-    def hashed(lines: Column) -> Column:
-        def describe(span: Column) -> Column:
-            code = let(_chunk(lines, span), lambda it: F.when(it.rlike(r"\S"), chunk_hash(it)))
-            return F.struct(span.alias("span"), code.alias("hash"))
+    def describe(code: Column, last: Column) -> Column:
+        span = F.struct((last + 1 - size).alias("start"), (last + 1).alias("end"))
+        return F.struct(span.alias("span"), code.alias("hash"))
 
-        line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        spans = let(let(line_hashes, lambda hashes: _rolled(hashes, window)), _spans)
-        chunks = F.filter(F.transform(spans, describe), lambda chunk: chunk["hash"].isNotNull())
-        return F.when(F.size(lines) >= MIN_LINES, chunks).otherwise(F.array())
-
-    return let(_lines(text), hashed)
+    line_hashes = F.transform(_lines(text), lambda line: F.xxhash64(chunk_hash(line)))
+    rolled = let(line_hashes, lambda hashes: _rolled(hashes, size))
+    return F.filter(F.transform(rolled, describe), lambda chunk: chunk["span"]["start"] >= 0)
 
 
 def _rolled(hashes: Column, window: int) -> Column:
@@ -106,24 +104,6 @@ def _rolled(hashes: Column, window: int) -> Column:
     return F.transform(hashes, at_line)
 
 
-def _spans(rolled: Column) -> Column:
-    """The line ranges between the local minima of the rolling hash."""
-    count = F.size(rolled)
-
-    def is_cut(line: Column) -> Column:
-        before, own, after = (F.get(rolled, line + shift) for shift in (-2, -1, 0))
-        return line.between(MIN_LINES, count - MIN_LINES) & (own < before) & (own < after)
-
-    return let(
-        F.filter(F.sequence(F.lit(0), count), is_cut),
-        lambda cuts: F.zip_with(
-            F.array_prepend(cuts, 0),
-            F.array_append(cuts, count),
-            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-        ),
-    )
-
-
 def _quoted(lines: Column) -> Column:
     """The hash, place and bytes of each `wanted` chunk."""
     return F.transform(
@@ -137,9 +117,23 @@ def _quoted(lines: Column) -> Column:
 
 
 def _confirmed(lines: Column) -> Column:
-    """The spans of those `suspects` that equal their originals."""
+    """The ranges covered by those `suspects` that equal their originals, unless they are blank."""
     equal = F.filter("suspects", lambda chunk: _chunk(lines, chunk["span"]) == chunk["original"])
-    return F.sort_array(F.transform(equal, lambda chunk: chunk["span"]))
+    united = let(F.sort_array(F.transform(equal, lambda chunk: chunk["span"])), _united)
+    return F.filter(united, lambda span: _chunk(lines, span).rlike(r"\S"))
+
+
+def _united(spans: Column) -> Column:
+    """The union of sorted spans of one length, as ranges with gaps between them."""
+
+    def gap_before(at: Column) -> Column:
+        return F.coalesce(F.get(spans, at - 1)["end"] < F.get(spans, at)["start"], F.lit(True))
+
+    return F.zip_with(
+        F.filter(spans, lambda _, at: gap_before(at)),
+        F.filter(spans, lambda _, at: gap_before(at + 1)),
+        lambda first, last: F.struct(first["start"].alias("start"), last["end"].alias("end")),
+    )
 
 
 def _lines(text: Column) -> Column:

@@ -1,7 +1,6 @@
-from itertools import pairwise
+from itertools import groupby, pairwise, product
 
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from dewline.llm import jobs
 from dewline.llm.line_dedup import remove_repeated_chunks
@@ -12,28 +11,27 @@ def lines(seed, count):
     return [prose((seed, number), 5) for number in range(count)]
 
 
-def chunks_of(text):
-    own = text.split("\n")
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in own]
-    rolled = [
-        now ^ (before << 1 | before >> 63) % 2**64 ^ 2**63 for before, now in pairwise([0, *hashes])
-    ]
-    cuts = [at for at in range(2, len(own) - 1) if rolled[at - 2] > rolled[at - 1] < rolled[at]]
-    return ["\n".join(own[start:end]) for start, end in pairwise([0, *cuts, len(own)])]
-
-
 def brute_force(rows):
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: id_order(row[0])):
-        kept = []
-        for chunk in chunks_of(text or ""):
-            if chunk not in seen or "\n" not in chunk or not chunk.strip():
-                kept.append(chunk)
-            seen.add(chunk)
+        own, repeated, kept = (text or "").split("\n"), set(), []
+        for at, pair in enumerate(pairwise(own)):
+            if pair in seen:
+                repeated |= {at, at + 1}
+            seen.add(pair)
+        for is_repeat, numbers in groupby(range(len(own)), repeated.__contains__):
+            passage = [own[at] for at in numbers]
+            if not is_repeat or not "".join(passage).strip():
+                kept += passage
         cleaned[doc_id, text] = text and "\n".join(kept)
     return [(doc_id, cleaned[doc_id, text]) for doc_id, text in rows]
 
 
+def cleaned_with_ranges(spark, rows):
+    result = remove_repeated_chunks(documents(spark, rows), report="removed")
+    return sorted((row.doc_id, row.text, [*map(tuple, row.removed)]) for row in result.collect())
+
+
 def test_shifted_passages_copies_and_odd_rows(spark, many_slices, tiny_slices):
     passage = lines("passage", 40)
     rows = [(n, "\n".join(lines(n, n % 7) + passage + lines(-n, n % 3))) for n in range(1, 60)]
@@ -50,10 +48,28 @@ def test_shifted_passages_copies_and_odd_rows(spark, many_slices, tiny_slices):
 
     texts = {row.doc_id: row.text for row in cleaned}
     assert texts[1] == rows[0][1]
-    assert all(set(passage[10:30]).isdisjoint(texts[n].split("\n")) for n in range(2, 60))
+    assert all(set(passage).isdisjoint(texts[n].split("\n")) for n in range(2, 60))
     assert [texts[n] for n in range(100, 104)] == ["header\nfooter", "", "one line", "one line"]
 
 
+def test_short_passages_go_whole_whatever_surrounds_them(spark):
+    rows, expected = [], []
+    for n, (count, above, below) in enumerate(product(range(2, 9), range(4), range(4))):
+        passage = [prose(("passage", n, number), 27) for number in range(count)]
+        source = "\n".join(lines(("head", n), 3) + passage + lines(("foot", n), 3))
+        before, after = lines(("before", n), above), lines(("after", n), below)
+        rows += [(n, source), (1000 + n, "\n".join(before + passage + after))]
+        removed = [(above, above + count)]
+        expected += [(n, source, []), (1000 + n, "\n".join(before + after), removed)]
+    assert cleaned_with_ranges(spark, rows) == sorted(expected)
+
+
+def test_blank_lines_go_only_with_a_passage(spark):
+    rows = [(1, "a\n\n\n\nb"), (2, "c\na\n\n\n\nb\nd"), (3, "e\n\n\n\nf")]
+    expected = [(*rows[0], []), (2, "c\nd", [(1, 6)]), (*rows[2], [])]
+    assert cleaned_with_ranges(spark, rows) == expected
+
+
 def test_a_hash_collision_removes_nothing(spark):
     rows = [(1, "aa\nbb"), (2, "cc\ndd"), (3, "aa\nbb")]
     result = remove_repeated_chunks(documents(spark, rows), report="removed", chunk_hash=F.length)
