@@ -3,6 +3,7 @@
 A chunk of a few lines begins at every line, and is known by a rolling hash over the hashes of its
 lines. Chunks thus overlap and depend on no line around them: a repeated passage is covered by
 repeated chunks from its first line to its last, wherever it stands, and their union is removed.
+A passage may also overlap its earlier copy, so three or more equal lines in a row shrink to one.
 
 Only hashes are shuffled to find the first occurrence of each chunk, and they are reduced before the
 shuffle. Its bytes then go to the later occurrences, which are removed if they are the same. Those

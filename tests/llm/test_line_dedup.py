@@ -64,6 +64,12 @@ def test_short_passages_go_whole_whatever_surrounds_them(spark):
     assert cleaned_with_ranges(spark, rows) == sorted(expected)
 
 
+def test_a_run_of_equal_lines_shrinks_to_its_first(spark):
+    rows = [(1, "\n".join(["again"] * 100)), (2, "\n".join(["top", *["more"] * 7, "end"]))]
+    expected = [(1, "again", [(1, 100)]), (2, "top\nmore\nend", [(2, 8)])]
+    assert cleaned_with_ranges(spark, rows) == expected
+
+
 def test_blank_lines_go_only_with_a_passage(spark):
     rows = [(1, "a\n\n\n\nb"), (2, "c\na\n\n\n\nb\nd"), (3, "e\n\n\n\nf")]
     expected = [(*rows[0], []), (2, "c\nd", [(1, 6)]), (*rows[2], [])]
