@@ -5,8 +5,10 @@ conditional log-probabilities scores the document: fluent, typical text scores h
 junk low. See Salazar et al., "Masked Language Model Scoring" (ACL 2020).
 
 A token is a run of letters, digits and bytes beyond ASCII, or a run of other visible signs, with A
-to Z in lower case. A token outside the vocabulary is predicted as unknown and then spelled out by
-the corpus's byte frequencies, so rare strings are never cheap.
+to Z in lower case. Every token of the corpus keeps its exact count. The network predicts the most
+frequent ones directly, and each of the others by its hashed class. Such a rare token then takes its
+share of the class by its count, which is joined from a table that stays in Spark and grows with the
+corpus. Only a token that training never met is spelled out by the corpus's byte frequencies.
 
 Null, empty and blank texts have no tokens. Ids only spread the training, so they may be null or
 repeated. Other columns are ignored. No rows give no rows, and train a model that knows nothing.
@@ -14,6 +16,7 @@ repeated. Other columns are ignored. No rows give no rows, and train a model tha
 
 import math
 import string
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -35,13 +38,19 @@ from dewline.llm.batches import (
     text_slices,
 )
 from dewline.llm.columns import doc_id, utf8_text, whole_text
+from dewline.llm.hot_keys import join_in_slices
 from dewline.llm.scratch import store_slim
 from dewline.llm.window_network import HuffmanTree, WindowNetwork
+from dewline.sources.folders import materialize
 
 MASK_RATE = 0.15
 MINIBATCH = 1024
+RARE_CLASSES = 4096
+# Longer tokens count as rare, which keeps them out of the broadcast.
 MAX_TOKEN_BYTES = 32
 _SCORED_AT_ONCE = 1024
+# Spark adds logarithms as whole numbers, so that the order of the rows cannot change a score.
+_UNITS_PER_NAT = 1 << 24
 
 _END = ord(" ")
 _BLANK, _SIGN, _LETTER = range(3)
@@ -52,15 +61,29 @@ _KINDS = bytes(
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The vocabulary, the tree over it and the unknown token, the spelling odds and weights."""
+class Predictor:
+    """The part of a model that every task holds.
+
+    The leaves of the tree are the frequent `tokens`, then the classes of all others. `class_uses`
+    has the counts of the classes, each with `unseen_uses` set aside for tokens that were never met.
+    """
 
     tokens: tuple[bytes, ...]
+    class_uses: np.ndarray
+    unseen_uses: float
     tree: HuffmanTree
     byte_log_probabilities: np.ndarray
     weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The predictor, and each `rare` `token` with its `uses`, kept while the application runs."""
+
+    predictor: Predictor
+    rare: DataFrame
+
+
 def train(
     docs: DataFrame, vocabulary_size: int = 30_000, steps: int = 3, shard_bytes: int = 8 << 20
 ) -> LanguageModel:
@@ -69,15 +92,18 @@ def train(
     Documents are dealt into shards of about `shard_bytes`. In each of `steps` steps, every task
     trains a copy of the network on one shard, masking `MASK_RATE` of the tokens, and the copies
     are averaged. With no steps, the model predicts from the counts alone.
+
+    `vocabulary_size` tokens are predicted directly, and all others by class and count.
     """
-    spark, model = docs.sparkSession, _counted(docs, vocabulary_size)
+    spark, counted = docs.sparkSession, _counted(docs, vocabulary_size)
+    model = counted.predictor
     shards = max(1, math.ceil(text_bytes(docs) / max(1, steps) / shard_bytes))
     for step in range(steps):
         trainer = _trainer(per_worker(spark, lambda now=model: _Reader(now)))
         changes = training_shards(docs, shards, step, steps).mapInArrow(trainer, SUMMANDS)
         total = add_up(changes, len(model.weights) + 1, np.float16).astype(np.float32)
         model = replace(model, weights=model.weights + total[:-1] / max(1, total[-1]))
-    return model
+    return replace(counted, predictor=model)
 
 
 def training_shards(docs: DataFrame, shards: int, step: int, steps: int) -> DataFrame:
@@ -100,9 +126,23 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The log-likelihood is the sum over all tokens, in nats. The perplexity is e to the power of
     minus its mean. A text without tokens has the log-likelihood 0 and a null perplexity.
     """
-    reader = per_worker(docs.sparkSession, lambda: _Reader(model))
-    schema = "n_tokens long, log_likelihood double"
-    scored = map_texts(docs, [doc_id()], lambda texts: reader().score(texts), schema)
+    predictor = model.predictor
+    reader = per_worker(docs.sparkSession, lambda: _Reader(predictor))
+    schema = "n_tokens long, predicted double, rare array<struct<token: binary, if_unseen: float>>"
+    read = map_texts(docs, [doc_id()], lambda texts: reader().score(texts), schema)
+    rows = materialize(read.withColumn("row", F.monotonically_increasing_id()))
+
+    sizes = model.rare.withColumnRenamed("uses", "copies")
+    log_uses = F.coalesce(F.log("uses"), F.col("if_unseen").cast("double"))
+    shares = (
+        join_in_slices(rows.select("row", F.inline("rare")), model.rare, "token", sizes, "left")
+        .groupBy("row")
+        .agg(F.sum(F.rint(log_uses * _UNITS_PER_NAT).cast("long")).alias("units"))
+    )
+    total = F.col("predicted") + F.zeroifnull("units") / _UNITS_PER_NAT
+    scored = rows.join(shares, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood")
+    )
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -124,16 +164,24 @@ def tokenize(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
 
 
 class _Reader:
-    def __init__(self, model: LanguageModel):
+    def __init__(self, model: Predictor):
         self.model = model
         self.vocabulary = pa.array(model.tokens, pa.large_binary())
         self.network = WindowNetwork(model.tree, model.weights)
 
     def ids(self, tokens: pa.Array) -> np.ndarray:
-        """Ranks in the vocabulary. The next number stands for unknown tokens."""
-        return pc.index_in(tokens, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
+        """Ranks in the vocabulary. The next numbers stand for the classes of other tokens."""
+        ids = pc.index_in(tokens, self.vocabulary).fill_null(-1).to_numpy().copy()
+        rare = tokens.filter(is_rare := ids < 0).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(zlib.crc32, rare), np.uint32, len(rare))
+        ids[is_rare] = len(self.vocabulary) + hashes % RARE_CLASSES
+        return ids
 
     def score(self, texts: pa.Array) -> list[pa.Array]:
+        """Per text: how many tokens, its score if each rare token had one use, and those tokens.
+
+        Each comes with the logarithm of the uses that its spelling earns it if it has no count.
+        """
         tokens, offsets = tokenize(texts)
         ids, logs = self.ids(tokens), np.zeros(len(tokens))
         for start in range(0, len(ids), _SCORED_AT_ONCE):
@@ -141,11 +189,21 @@ class _Reader:
             windows = self.network.windows(ids, offsets, places)
             logs[places] = self.network.log_probabilities(windows, ids[places])
 
-        unknown, costs = ids == len(self.vocabulary), self.model.byte_log_probabilities
-        spelling, starts = flat_bytes(tokens.filter(unknown))
-        logs[unknown] += np.add.reduceat(costs[spelling], starts[:-1]) + costs[_END]
+        classes, costs = ids - len(self.vocabulary), self.model.byte_log_probabilities
+        rare = tokens.take(places := np.flatnonzero(classes >= 0))
+        logs[places] -= np.log(self.model.class_uses)[classes[places]]
+        spelling, starts = flat_bytes(rare)
+        spelled = np.add.reduceat(costs[spelling], starts[:-1]) + costs[_END]
+        if_unseen = (spelled + math.log(self.model.unseen_uses)).astype(np.float32)
+        entries = pa.StructArray.from_arrays(
+            [rare.cast(pa.binary()), pa.array(if_unseen)], ["token", "if_unseen"]
+        )
         rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        return [pa.array(np.diff(offsets)), pa.array(np.bincount(rows, logs, len(texts)), "double")]
+        return [
+            pa.array(np.diff(offsets)),
+            pa.array(np.bincount(rows, logs, len(texts)), "double"),
+            pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), entries),
+        ]
 
 
 def _trainer(reader: Callable[[], _Reader]):
@@ -168,7 +226,7 @@ def _trainer(reader: Callable[[], _Reader]):
 
 
 def _counted(docs: DataFrame, vocabulary_size: int) -> LanguageModel:
-    """The untrained model: the most frequent tokens, and how often each byte occurs in tokens."""
+    """The untrained model: how often each token occurs, and each byte in tokens."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(is_byte: bool, tokens: pa.Array, counts) -> pa.RecordBatch:
@@ -188,18 +246,28 @@ def _counted(docs: DataFrame, vocabulary_size: int) -> LanguageModel:
     counts = store_slim(
         docs.select(utf8_text())
         .mapInArrow(count, "is_byte boolean, token binary, uses long")
-        .where(F.octet_length("token") <= MAX_TOKEN_BYTES)
         .groupBy("is_byte", "token")
         .agg(F.sum("uses").alias("uses"))
     )
     byte_counts = np.ones(256)
     for row in counts.where("is_byte").collect():
         byte_counts[row.token[0]] += row.uses
-    # A tree needs two leaves, so an empty vocabulary gets a token that never occurs.
-    uses = _most_used(counts.where(~F.col("is_byte")), vocabulary_size) or {b" ": 1}
-    tree = HuffmanTree(np.array([*uses.values(), max(1, byte_counts[_END] - sum(uses.values()))]))
-    spelling = np.log(byte_counts / byte_counts.sum())
-    return LanguageModel(tuple(uses), tree, spelling, WindowNetwork(tree).weights)
+    words = counts.where(~F.col("is_byte")).select("token", "uses")
+    frequent = F.octet_length("token") <= MAX_TOKEN_BYTES
+    if uses := _most_used(words.where(frequent), vocabulary_size):
+        last, least = next(reversed(uses.items()))
+        frequent &= (F.col("uses") > least) | (F.col("uses") == least) & (F.col("token") <= last)
+    rare = words.where(~frequent)
+
+    # The tokens that were met only once tell how often to expect a new one (Good and Turing).
+    unseen_uses = max(1, words.where(F.col("uses") == 1).count()) / RARE_CLASSES
+    class_uses = np.full(RARE_CLASSES, unseen_uses)
+    for number, total in rare.groupBy(F.crc32("token") % RARE_CLASSES).sum("uses").collect():
+        class_uses[number] += total
+    tree = HuffmanTree(np.array([*uses.values(), *class_uses]))
+    spelling, weights = np.log(byte_counts / byte_counts.sum()), WindowNetwork(tree).weights
+    predictor = Predictor(tuple(uses), class_uses, unseen_uses, tree, spelling, weights)
+    return LanguageModel(predictor, rare)
 
 
 def _most_used(counts: DataFrame, wanted: int) -> dict[bytes, int]:

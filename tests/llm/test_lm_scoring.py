@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -22,20 +23,29 @@ def story(seed, sentences=150):
     return " ".join(random.Random(seed).choices(SENTENCES, k=sentences))
 
 
+def class_of(token):
+    return zlib.crc32(token) % lm_scoring.RARE_CLASSES
+
+
 def plain_log_likelihood(model, text):
     """Token by token and choice by choice, in double precision."""
+    rare, model = dict(model.rare.collect()), model.predictor
     network, tree, total = WindowNetwork(model.tree, model.weights), model.tree, 0.0
     tokens = TOKEN.findall((text or "").encode().lower())
     numbers = {token: number for number, token in enumerate(model.tokens)}
     ids = [network.edge] * SIDE + [
-        numbers.get(t, len(numbers)) for t in tokens
+        numbers.get(t, len(numbers) + class_of(t)) for t in tokens
     ] + [network.edge] * SIDE
+    class_uses = Counter(map(class_of, Counter(rare).elements()))
     for at, token in enumerate(tokens, SIDE):
         inputs = network.embeddings[ids[at - SIDE : at] + ids[at + 1 : at + 1 + SIDE]].ravel()
         hidden = np.append(np.tanh(inputs @ network.mixing)[:-1], 1.0)
         for step in range(tree.starts[ids[at]], tree.starts[ids[at]] + tree.depths[ids[at]]):
             total -= np.logaddexp(0, -tree.turns[step] * hidden @ network.choices[tree.nodes[step]])
         if token not in numbers:
+            share = rare.get(token, model.unseen_uses)
+            total += math.log(share / (class_uses[class_of(token)] + model.unseen_uses))
+        if token not in numbers and token not in rare:
             total += model.byte_log_probabilities[list(token + b" ")].sum()
     return len(tokens), total
 
@@ -63,6 +73,7 @@ def test_tokens(texts):
 
 
 def test_the_predictions_for_a_window_add_up_to_one(model):
+    model = model.predictor
     network = WindowNetwork(model.tree, model.weights)
     windows = np.tile([0, 3, network.edge, 5], (network.edge, 1))
     logs = network.log_probabilities(windows, np.arange(network.edge))
@@ -70,6 +81,7 @@ def test_the_predictions_for_a_window_add_up_to_one(model):
 
 
 def test_both_sides_inform_a_prediction(model):
+    model = model.predictor
     network, number = WindowNetwork(model.tree, model.weights), model.tokens.index
 
     def likeliest(*window):
@@ -99,6 +111,19 @@ def test_odd_rows_against_the_plain_sum(spark, model):
         assert found == (doc_id, count, pytest.approx(total, rel=1e-4), perplexity)
 
 
+def test_tokens_beyond_the_vocabulary_are_scored_by_their_exact_counts(spark, tiny_slices):
+    uses = {"the": 900, "cat": 800, "dog": 800, "garden": 7, "danger": 2, "long" * 10: 3000}
+    uses |= {f"word{n}": 1 + n % 3 for n in range(500)}
+    corpus = documents(spark, [(None, f"{word} " * count) for word, count in uses.items()])
+    model = lm_scoring.train(corpus, vocabulary_size=2, steps=0)
+
+    # The shuffle of "garden" is made up for the test.
+    *found, shuffled = perplexities(spark, model, [*uses, "rdnega"])
+    total = sum(uses.values()) + list(uses.values()).count(1)
+    assert found == pytest.approx([total / count for count in uses.values()], rel=1e-4)
+    assert shuffled > 1000 * max(found)
+
+
 def test_training_meets_every_row_once_and_spreads_a_large_group_of_copies(spark):
     rows = [(n, "copied" if n % 3 == 0 else f"text {n}") for n in range(2400)]
     docs, dealt = documents(spark, rows), []
