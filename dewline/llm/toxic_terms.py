@@ -16,8 +16,6 @@ STEM_LENGTHS = range(4, 9)
 MIN_PRECISION = 0.8
 # One text supports a stem with at most so many different words.
 WORDS_PER_TEXT = 3
-MAX_CANDIDATES = 5_000
-FORMS_PER_STEM = 50
 MAX_FORM_LENGTH = 30
 # Ends a candidate that is a whole word. All others stand for the longer words that they begin.
 _WHOLE = " "
@@ -75,7 +73,7 @@ def learn_terms(examples: DataFrame, splitter: Callable[[], WordSplitter]) -> li
 def _candidates(
     examples: DataFrame, splitter: Callable[[], WordSplitter]
 ) -> tuple[dict[str, int], int]:
-    """The likeliest stems with their uses in clean texts, and about how many were tried."""
+    """All mostly toxic stems with their uses in clean texts, and about how many were tried."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -92,16 +90,14 @@ def _candidates(
         return F.sum(F.when(F.col("toxic") == toxic, F.col("uses")).otherwise(0))
 
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    best = (
+    likely = (
         examples.mapInArrow(count, "stem string, toxic boolean, uses long")
         .groupBy("stem")
         .agg(total(True).alias("in_toxic"), total(False).alias("in_clean"))
         .where((in_toxic >= 2) & (in_toxic >= MIN_PRECISION * (in_toxic + in_clean)))
-        .orderBy((in_toxic - in_clean).desc(), "stem")
-        .limit(MAX_CANDIDATES)
     )
     toxic_bytes = examples.where("toxic").agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return {row.stem: row.in_clean for row in best.collect()}, max(100, toxic_bytes // 10)
+    return {row.stem: row.in_clean for row in likely.collect()}, max(100, toxic_bytes // 10)
 
 
 def _uses(
@@ -133,14 +129,14 @@ def _uses(
             F.least(*(F.size(F.collect_set(side)) for side in ("before", "after"))).alias(
                 "surroundings"
             ),
-            F.slice(F.sort_array(F.collect_set(form)), 1, FORMS_PER_STEM).alias("forms"),
+            F.collect_set(form).alias("forms"),
         )
     )
     return {row.stem: row for row in uses.collect()}
 
 
 def _stems(word: str) -> list[str]:
-    whole = [word + _WHOLE] if STEM_LENGTHS.start <= len(word) <= MAX_FORM_LENGTH else []
+    whole = [word + _WHOLE] if len(word) <= MAX_FORM_LENGTH else []
     return [word[:size] for size in STEM_LENGTHS if size < len(word)] + whole
 
 

@@ -73,6 +73,32 @@ def test_the_lexicon_has_the_insults_but_no_word_of_a_much_copied_text(model):
     assert "blare" in model.ordinary_words
 
 
+def trained_on(spark, toxic):
+    texts = [*toxic, *(prose(("clean", n), 400) for n in range(200))]
+    known = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    return toxicity.train(documents(spark, [*enumerate(texts)]), labels(spark, known))
+
+
+def test_a_short_insult_is_learned_and_matches_only_itself(spark):
+    model = trained_on(spark, [f"{prose(n, 9)} zyx {prose(~n, 9)}" for n in range(30)])
+    scored = toxicity.score(documents(spark, [(1, "you zyx"), (2, "you zyq zy zyxa")]), model)
+    found = [(row.score >= 0.5, row.terms) for row in sorted(scored.collect())]
+    assert found == [(True, ["zyx"]), (False, [])]
+
+
+def test_every_form_of_a_stem_becomes_a_term(spark):
+    forms = [f"quibtoad{n}" for n in range(80)]
+    model = trained_on(spark, [f"{prose(form, 9)} {form} {prose([form], 9)}" for form in forms])
+    assert {term.text for term in model.terms} >= set(forms)
+
+
+def test_thousands_of_more_frequent_candidates_crowd_out_no_insult(spark):
+    copied = " ".join(f"w{n}" for n in range(10_000, 16_000))
+    toxic = [f"{copied} {n}" for n in range(9)]
+    toxic += [f"{prose(n, 9)} snerkish {prose(~n, 9)}" for n in range(8)]
+    assert Term("snerkish") in trained_on(spark, toxic).terms
+
+
 def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     texts = {
         "what a snerkish blarg": True,
