@@ -6,6 +6,7 @@ import threading
 import time
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -244,6 +245,23 @@ def test_catching_up_loses_only_what_a_live_job_would(spark, small_dir):
     assert read == sorted(read) and set(read) == {limit, 2 * limit, 3 * limit, 4 * limit}
 
 
+def test_small_deliveries_keep_a_state_partition_per_core(spark, make_tables, folder, request):
+    option = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, option, spark.conf.get(option)))
+    spark.conf.set(option, "16")
+    times = ["10:00", "10:02"]
+    data_dir = make_tables(messages=arriving(*[(time, payload(1, time)) for time in times]))
+    result = window_runs.topic_catchup_job(spark, data_dir, deliveries=1, out=folder)
+
+    assert rows(result) == [(at("10:00"), "Loft", 1, 20.0, 50.0, 1, 2)]
+    partitions = list(Path(folder, "checkpoint", "state", "0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    for batch_rows, expected in [(None, "16"), (5_000_000, "8"), (10**9, "16")]:
+        with runner.sized_for(spark, batch_rows):
+            assert spark.conf.get(option) == expected
+        assert spark.conf.get(option) == "16"
+
+
 def test_the_live_job_emits_each_window_once_while_it_is_fed(spark, make_tables):
     times = [f"2025-04-0{day} 10:0{minute}" for day in (3, 4, 5) for minute in (day, day + 3)]
     data_dir = make_tables(messages=arriving(*[(time, payload(1, time)) for time in times]))
