@@ -262,6 +262,25 @@ def test_small_deliveries_keep_a_state_partition_per_core(spark, make_tables, fo
         assert spark.conf.get(option) == "16"
 
 
+def test_no_delivery_goes_while_the_stream_may_list_it(spark, make_tables, folder, monkeypatch):
+    discard, within_a_batch = folders.discard, {}
+
+    def watched_discard(session, own_folder):
+        if (name := Path(own_folder).name).startswith("delivery="):
+            query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+            within_a_batch[name] = query_id is not None
+        discard(session, own_folder)
+
+    monkeypatch.setattr(folders, "discard", watched_discard)
+    times = ["10:00:00", "10:00:30", "10:02:00"]
+    data_dir = make_tables(messages=arriving(*[(time, payload(1, time)) for time in times]))
+    result = window_runs.topic_catchup_job(spark, data_dir, deliveries=3, out=folder)
+
+    assert rows(result, "events_count") == [(2,)]
+    assert within_a_batch == {"delivery=0": True, "delivery=1": True}
+    assert [path.name for path in Path(folder, "relay", "topic").iterdir()] == ["delivery=2"]
+
+
 def test_the_live_job_emits_each_window_once_while_it_is_fed(spark, make_tables):
     times = [f"2025-04-0{day} 10:0{minute}" for day in (3, 4, 5) for minute in (day, day + 3)]
     data_dir = make_tables(messages=arriving(*[(time, payload(1, time)) for time in times]))
