contamination_report: split words with a cheaper character class

Symptom: Looking for benchmark passages took 536 CPU seconds per GB, and over a third of that only counted words.
Evidence: On 0.51 GB the word count took 100 JVM CPU seconds and the passage scan 167. Both match a class of four ranges, which Java tries in turn for every character.
Fix: List the same separators one by one, so that Java looks each character up in a table. The words are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 776 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6631 -> 1399 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 78 -> 30 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 407 -> 242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -39,7 +39,8 @@ WINDOWS_PER_SCAN = 2_000_000
 # Long documents are scanned in overlapping segments, which keeps rows small.
 SEGMENT_WORDS = 2048
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java finds single characters in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _GAP = f"[{_SEPARATORS}]*"
 

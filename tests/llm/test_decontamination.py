@@ -66,6 +66,18 @@ def test_a_short_item_that_begins_a_long_one_hits_only_its_own_words(spark):
     assert unordered(result.collect()) == expected == unordered(brute_force(rows, items))
 
 
+def test_words_are_split_without_character_ranges(spark):
+    characters = map(chr, [*range(0x180), 0x2003, 0x1F642])
+    rows = [*((ord(one), f"left{one}right") for one in characters), *odd_rows(long_words=20)]
+    items = [(1, "left right")]
+    result = contamination(documents(spark, rows), benchmark(spark, items))
+    assert unordered(result.collect()) == unordered(brute_force(rows, items))
+
+    plan = result._jdf.queryExecution().analyzed().toString()
+    classes = re.findall(r"\[\^(.*?)\]", plan)
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_removing_documents_or_spans(spark):
     rows = [(1, f"  Before. {QUESTION.title()}! After."), (2, "clean"), (None, None)]
     docs, items = documents(spark, rows), benchmark(spark, [(1, QUESTION)])
