@@ -34,7 +34,12 @@ from dewline.streaming import (
     sessions,
     sessions_sql,
 )
-from dewline.streaming.publisher import RunningSummary, publisher_job, stream_running_summary
+from dewline.streaming.publisher import (
+    Publisher,
+    RunningSummary,
+    publisher_job,
+    stream_running_summary,
+)
 from tests.builders import arriving, at, on_data, payload, rows
 from tests.comparison import assert_matches_sql
 
@@ -250,6 +255,26 @@ def test_streamed_summary_equals_that_of_the_table(spark, awkward_dir):
     assert rows(streamed.drop("line")) == rows(whole.drop("line"))
 
 
+@pytest.mark.parametrize(
+    ("copies", "summary"),
+    [(2, (8, 22.0, 45.0, "id1 2 id2 0 id3 0")), (0, (0, 0.0, 0.0, "id1 0 id2 0 id3 0"))],
+)
+def test_the_publisher_reads_each_reading_once(spark, make_tables, folder, copies, summary):
+    odd = [(9, None, 24.0, math.nan), (None, at("11:00"), math.inf, 50.0), (None,) * 4]
+    stored = [(1, at("10:00"), 20.0, 40.0), *odd] * copies
+    tables, topic = Tables(spark, make_tables(readings=stored)), FolderTopic(f"{folder}/topic")
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    publisher = Publisher(tables.reading_stream(), topic, tables.device_types(), folder)
+    runner.drain(publisher.query)
+
+    assert sum(batch.numInputRows for batch in publisher.query.recentProgress) == len(stored)
+    assert topic.read(spark).count() == len(stored)
+    figures = ("total", "avg_temperature", "avg_humidity", "by_type")
+    assert rows(publisher.reports(), *figures) == [summary]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_the_publisher_reports_only_what_has_gone_out(spark, make_tables, folder):
     stored = [(9, None, 30.0, None), (1, at("10:00"), 20.0, 40.0), (2, at("11:00"), 21.0, None)]
     data_dir = make_tables(readings=[*stored, (1, at("0900-01-01 00:00"), 1.0, 50.0)])
