contamination_report: let neighbouring words share one lookup

Symptom: The scan for benchmark passages still took four fifths of the job's 283 CPU seconds per GB.
Evidence: On 0.51 GB it took 115 JVM CPU seconds. It translated every character and sliced and hashed ten words at every position.
Fix: Look up only the words that all windows of a few neighbouring starts have in common, and try those starts only on a match. Candidates are still compared word for word.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 776 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6631 -> 1399 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 78 -> 30 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 407 -> 242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -5,7 +5,8 @@ is `window_words` consecutive words of a benchmark item, or all the words of a s
 document word inside an occurrence of a window is *hit*.
 
 The hashes of the windows are broadcast, and each position of each document is looked up among them
-where the document lies, without a shuffle. The few that match are then compared word for word.
+where the document lies, without a shuffle. Neighbouring positions share a first lookup, which rules
+most of them out together. The few that match are then compared word for word.
 
 In all functions here, null and empty texts have no words and are clean. Rows that are equal in id
 and text get the same result, and an id may be null. An item without an `item_id` hits words but is
@@ -85,15 +86,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     windows = materialize(_windows(benchmark, window_words))
-    count, shortest = windows.agg(F.count("*"), F.min(F.size("words"))).first()
-    positions = _positions(docs.select(doc_key(), "text"), "key", window_words)
+    count, segments, shortest = windows.agg(
+        F.count("*"),
+        F.count_if(F.col("position") % SEGMENT_WORDS == 0),
+        F.coalesce(F.min(F.size("words")), F.lit(window_words)),
+    ).first()
+    # The windows that start at so many positions in a row all hold half of the shortest one.
+    stride = shortest // 2 + 1
+    positions = _positions(docs.select(doc_key(), "text"), "key", window_words + stride - 1, stride)
     phrases = windows.groupBy(F.array_join("words", " ").alias("phrase"))
     items = Lookup(store_slim(phrases.agg(F.collect_set("item_id").alias("item_ids"))), ["phrase"])
-    scans = max(1, math.ceil(count / WINDOWS_PER_SCAN))
+    probes = count + segments * (stride - 1)
+    scans = max(1, math.ceil(probes / WINDOWS_PER_SCAN))
 
     def scan(number: int) -> DataFrame:
-        sought = windows.where(F.pmod(F.xxhash64("words"), F.lit(scans)) == number)
-        candidates = _hash_hits(positions, sought, shortest or window_words)
+        # The windows of a segment share their probes, so they are kept in one scan.
+        sought = windows.where(F.pmod("segment_hash", F.lit(scans)) == number)
+        candidates = _hash_hits(positions, sought, shortest, stride)
         return materialize(items.join(candidates).drop("phrase"))
 
     hits = reduce(DataFrame.unionByName, map(scan, range(scans)))
@@ -111,55 +120,74 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     )
 
 
-def _hash_hits(positions: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
+def _hash_hits(positions: DataFrame, windows: DataFrame, shortest: int, stride: int) -> DataFrame:
     """The `key`, `position`, `length` and `phrase` of the word runs that hash like a window.
 
-    One lookup of its first `shortest` words tells which lengths to try at a position. Those may be
-    a single common word, so the whole run's hash is looked up too before a row leaves its task.
+    A row of `positions` stands for `stride` starts. Its *probe* is the words that a window holds at
+    whichever of them it starts, and one lookup of it tells which lengths to try there. It may be a
+    single common word, so the whole run's hash is looked up too before a row leaves its task.
     """
-    opening = F.xxhash64(F.slice("words", 1, shortest)).alias("opening")
-    lengths = windows.select(opening, F.size("words").alias("length")).distinct()
-    hashes = windows.select(F.xxhash64("words").alias("hash")).distinct()
+
+    def probe(start: Column | int) -> Column:
+        return _caseless_hash(F.slice("words", start, shortest - stride + 1)).alias("probe")
+
+    shift, shifts = F.col("shift"), F.explode(indices(F.lit(stride)))
+    shifted = windows.withColumn("shift", shifts)
+    lengths = shifted.select(probe(shift + 1), F.size("words").alias("length")).distinct()
+    hashes = windows.select(_caseless_hash("words").alias("hash")).distinct()
+    phrase = F.translate(F.concat_ws(" ", "words"), string.ascii_uppercase, string.ascii_lowercase)
     return (
-        positions.select("*", opening)
-        .join(F.broadcast(lengths), "opening")
-        .withColumn("words", F.slice("words", 1, F.col("length")))
-        .withColumn("hash", F.xxhash64("words"))
+        positions.select("*", probe(stride))
+        .join(F.broadcast(lengths), "probe")
+        .withColumn("shift", shifts)
+        .withColumn("words", F.slice("words", shift + 1, F.col("length")))
+        .withColumn("hash", _caseless_hash("words"))
         .join(F.broadcast(hashes), "hash", "left_semi")
         .select(
             "key",
-            "position",
+            (F.col("position") + shift).alias("position"),
             F.size("words").alias("length"),
-            F.array_join("words", " ").alias("phrase"),
+            phrase.alias("phrase"),
         )
     )
 
 
+def _caseless_hash(words: Column | str) -> Column:
+    """A hash that is equal for equal runs of words, whatever the case of their A to Z.
+
+    `lower` is far cheaper than `translate`, but folds other letters too, so it only finds
+    candidates. The collation makes it independent of the machine's language.
+    """
+    return F.xxhash64(F.lower(F.collate(F.concat_ws(" ", words), "UNICODE")).cast("binary"))
+
+
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The `item_id` and the `words` of every window."""
+    """The `item_id`, `segment_hash`, `position` and lower-case `words` of every window."""
     is_window = (F.size("words") == window_words) | (F.col("position") == 0)
-    positions = _positions(benchmark.select("item_id", "text"), "item_id", window_words)
-    return positions.where(is_window).drop("position")
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    items = benchmark.select("item_id", lowered.alias("text"))
+    return _positions(items, "item_id", window_words).where(is_window)
 
 
-def _positions(rows: DataFrame, owner: str, window_words: int) -> DataFrame:
-    """For each word: its text's `owner`, its `position`, and a window of `words` from there on."""
+def _positions(rows: DataFrame, owner: str, length: int, stride: int = 1) -> DataFrame:
+    """Every `stride` words: the `owner`, `segment_hash`, `position` and next `length` `words`."""
 
     def segments(words: Column) -> Column:
         return F.transform(
             indices(F.ceil(F.size(words) / SEGMENT_WORDS).cast("int")),
-            lambda at: F.slice(words, at * SEGMENT_WORDS + 1, SEGMENT_WORDS + window_words - 1),
+            lambda at: F.slice(words, at * SEGMENT_WORDS + 1, SEGMENT_WORDS + length - 1),
         )
 
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
-    own_words = indices(F.least(F.size("segment"), F.lit(SEGMENT_WORDS)))
+    words = F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
+    last_own_word = F.least(F.size("segment"), F.lit(SEGMENT_WORDS)) - 1
     return (
         rows.select(owner, F.posexplode(let(words, segments)).alias("number", "segment"))
-        .select("*", F.explode(own_words).alias("offset"))
+        .withColumn("segment_hash", F.xxhash64("segment"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), last_own_word, F.lit(stride))))
         .select(
             owner,
+            "segment_hash",
             (F.col("number") * SEGMENT_WORDS + F.col("offset")).alias("position"),
-            F.slice("segment", F.col("offset") + 1, window_words).alias("words"),
+            F.slice("segment", F.col("offset") + 1, length).alias("words"),
         )
     )

@@ -78,6 +78,28 @@ def test_words_are_split_without_character_ranges(spark):
     assert classes and not any("-" in listed for listed in classes)
 
 
+@pytest.mark.parametrize(("short_item", "stride"), [(None, 6), ("ΟΔΟΣ Iş Été", 2)])
+def test_neighbouring_starts_share_a_lookup_and_none_is_missed(
+    spark, monkeypatch, short_item, stride
+):
+    hash_hits, lookups = decontamination._hash_hits, []
+
+    def counting(positions, *rest):
+        lookups.append(positions.count())
+        return hash_hits(positions, *rest)
+
+    monkeypatch.setattr(decontamination, "_hash_hits", counting)
+    passage = " ".join(QUESTION.split()[:10])
+    endings = [passage.upper(), f"{QUESTION} on", "ΟΔΟΣ.iş ÉTé", "οδος iş été"]
+    starts = [*range(7), *range(2036, 2050)]
+    rows = [(start, "pad " * start + ending) for start in starts for ending in endings]
+    rows += odd_rows(long_words=20)
+    items = [(1, passage), (2, short_item)]
+    result = contamination(documents(spark, rows), benchmark(spark, items)).collect()
+    assert unordered(result) == unordered(brute_force(rows, items))
+    assert sum(lookups) <= sum(row.n_words / stride + 2 for row in result)
+
+
 def test_removing_documents_or_spans(spark):
     rows = [(1, f"  Before. {QUESTION.title()}! After."), (2, "clean"), (None, None)]
     docs, items = documents(spark, rows), benchmark(spark, [(1, QUESTION)])
